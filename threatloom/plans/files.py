@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threatloom.operators import files as fo
 from threatloom.operators import intel as it
 from threatloom.session import warehouse_dir
-from threatloom.sources import schemas
+from threatloom.sources import schemas, sinks
 from threatloom.sources.logs import read_log_tables, read_table
 
 
@@ -45,11 +45,9 @@ def content_store(spark: SparkSession, tables: str, out_dir: str | None = None)
     root = out_dir or warehouse_dir(spark)
     store = f"{root}/content_store"
     distinct = fo.content_store(_carved(spark, tables)).persist()
-    try:
-        stored = spark.read.parquet(store).select("sha256")
-        new = distinct.join(stored, "sha256", "left_anti")
-    except Exception:  # first run: no store yet
-        new = distinct
+    new = distinct
+    if sinks.path_exists(spark, store):
+        new = distinct.join(spark.read.parquet(store).select("sha256"), "sha256", "left_anti")
     new.select("sha256", "blob_name", "size", "content").write.mode("append").parquet(store)
     return distinct
 

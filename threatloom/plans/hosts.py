@@ -156,3 +156,13 @@ def windowed_host_scores(spark: SparkSession, tables: str, out_dir: str | None =
     scored = an.score_with_model(windows, model, keep=["ip", "time_window_start"])
     return scored.select("ip", "time_window_start", "anomaly_score", "severity", "cluster")
 
+
+
+def isolation_forest(spark: SparkSession, tables: str, trees: int = 100, sample_size: int = 256,
+                     seed: int = 42) -> DataFrame:
+    """Isolation-forest anomaly score of every host on its six features."""
+    from threatloom.operators import iforest
+
+    feats = _checkpointed_features(spark, tables)
+    forest = iforest.fit_forest(feats, ops.FEATURE_COLUMNS, trees=trees, sample_size=sample_size, seed=seed)
+    return iforest.score_forest(feats, forest, ops.FEATURE_COLUMNS)

@@ -78,3 +78,9 @@ def replace_unless_empty(df: DataFrame, path: str) -> str | None:
     if df.isEmpty():
         return None
     return write_snapshot(df, path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
