@@ -78,7 +78,12 @@ def correlated_alerts(files_log: DataFrame, probs: DataFrame, latest: DataFrame,
     probabilities one per hash, scores one per host), so the joins never
     multiply rows.
     """
-    pairs = host_file_pairs(files_log, side)
+    return correlated_alerts_for_pairs(host_file_pairs(files_log, side), probs, latest, intel, min_score, run_ts)
+
+
+def correlated_alerts_for_pairs(pairs: DataFrame, probs: DataFrame, latest: DataFrame, intel: DataFrame,
+                                min_score: float = 0.5, run_ts: float = 0.0) -> DataFrame:
+    """Threat scores of given (ip, sha256) pairs, kept above ``min_score``."""
     a = F.col("a_score")
     scores = latest.select("ip", F.when(_is_number(F.col("anomaly_score")), F.col("anomaly_score")).alias("a_score"))
     bad = intel_malicious_hashes(intel).withColumn("intel_flag", F.lit(True))

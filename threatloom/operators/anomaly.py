@@ -161,7 +161,7 @@ def label_centroid_distance(z: DataFrame, vec_cols: Sequence[str], centres: Mapp
     """Distance to the centre of the row's own label, and the nearer label.
 
     ``centres`` maps a label to a centre.  The nearest label goes to the
-    smaller label on a tie.
+    smaller label on a tie, and is 0 when only one label has a centre.
     """
     vec = [F.col(c) for c in vec_cols]
     labels = sorted(centres)
@@ -170,11 +170,14 @@ def label_centroid_distance(z: DataFrame, vec_cols: Sequence[str], centres: Mapp
     for lab in labels:
         cond = F.col(label_col) == F.lit(lab)
         own = F.when(cond, d2[lab]) if own is None else own.when(cond, d2[lab])
-    best = F.least(*d2.values()) if len(labels) > 1 else d2[labels[0]]
-    nearest = None
-    for lab in labels:
-        cond = d2[lab] == best
-        nearest = F.when(cond, F.lit(lab)) if nearest is None else nearest.when(cond, F.lit(lab))
+    if len(labels) > 1:
+        best = F.least(*d2.values())
+        nearest = None
+        for lab in labels:
+            cond = d2[lab] == best
+            nearest = F.when(cond, F.lit(lab)) if nearest is None else nearest.when(cond, F.lit(lab))
+    else:
+        nearest = F.lit(0)
     return z.select("ip", F.col(label_col).cast("int").alias("label"), F.sqrt(own).alias("distance"),
                     nearest.cast("int").alias("nearest_label"))
 

@@ -88,17 +88,20 @@ def stratified_split(samples: DataFrame, fraction: float = TEST_FRACTION, seed:
                     F.when(F.col("group_rank") <= quota, F.lit("test")).otherwise(F.lit("train")).alias("side")))
 
 
-def exact_auc(df: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ()) -> DataFrame:
+def exact_auc(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
     """Exact ROC AUC per group (ties count half), with class counts.
 
     Groups by (by, score) first, so the cumulative count of negatives runs
-    over distinct scores only.
+    over distinct scores only; each group is one window partition, so this
+    suits many moderate groups (one per tree count, say).  A single global
+    AUC uses :func:`threatloom.operators.reports.roc_auc`.
     """
     keys = list(by)
+    if not keys:
+        raise ValueError("exact_auc needs grouping columns")
     g = df.groupBy(*keys, score).agg(F.count_if(F.col(label) == 1).alias("_p"),
                                      F.count_if(F.col(label) == 0).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1) if keys else \
-        Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     g = g.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     agg = g.groupBy(*keys).agg(F.sum(F.col("_p") * (F.col("_below") + F.col("_n") / 2.0)).alias("_u"),
                                F.sum("_p").alias("positives"), F.sum("_n").alias("negatives"))
@@ -156,7 +159,7 @@ def validation_prefix_auc(ens: Ensemble, valid: DataFrame) -> list[float]:
 
     scored = valid.select("label", "features").mapInPandas(margins, "label int, m array<double>")
     exploded = scored.select("label", F.posexplode("m").alias("k", "score"))
-    rows = exact_auc(exploded, by=["k"]).collect()
+    rows = exact_auc(exploded, ["k"]).collect()
     aucs = [float("nan")] * t
     for r in rows:
         aucs[int(r["k"])] = float(r["auc"]) if r["auc"] is not None else float("nan")

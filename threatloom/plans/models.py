@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threatloom.operators import anomaly as an
 from threatloom.operators import classifier as cl
 from threatloom.operators import files as fo
+from threatloom.operators import reports as rp
 from threatloom.operators import scores as sc
 from threatloom.operators.common import first_row
 from threatloom.session import new_run_dir, table_path, warehouse_dir
@@ -20,6 +21,15 @@ from threatloom.sources.logs import read_table
 DEFAULT_RUN_TS = 1773014400.0
 
 
+#: Reference SQL of the training matrix: labelled rows with the 2381 feature
+#: columns gathered into one float array in column order.
+TRAINING_MATRIX_SQL = (
+    "SELECT sample_id, CAST(label AS INTEGER) AS label, CAST(["
+    + ", ".join(f"feat_{i:04d}" for i in range(fo.VECTOR_WIDTH))
+    + "] AS FLOAT[]) AS features FROM training_samples WHERE label IN (0, 1)"
+)
+
+
 def _samples(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "training_samples")
 
@@ -74,7 +84,7 @@ def classifier_training_run(spark: SparkSession, tables: str, out_dir: str | Non
     path = new_run_dir(_model_root(spark, tables, out_dir), "runs")
     clf = cl.train_classifier(fit, valid, path, names, max_trees=max_trees)
     pred = cl.predict_raw(clf, test)
-    auc = first_row(cl.exact_auc(pred.select("label", F.col("raw_prob").alias("score"))))
+    auc = first_row(rp.roc_auc(pred.select("label", F.col("raw_prob").alias("score"))))
     counts = first_row(train.agg(F.count(F.lit(1)).alias("n")))["n"], first_row(test.agg(F.count(F.lit(1)).alias("n")))["n"]
     return spark.createDataFrame(
         [(auc["auc"] if auc else None, int(counts[0]), int(counts[1]), clf.trees, len(names))],

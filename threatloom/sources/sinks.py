@@ -66,13 +66,26 @@ def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame | No
     return reader.parquet(v)
 
 
-def write_snapshot(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new snapshot version and return its folder."""
-    version = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def write_snapshot(df: DataFrame, path: str, tag: str | None = None) -> str:
+    """Write ``df`` as a new snapshot version and return its folder.
+
+    ``tag`` names the writer's unit of work (a micro-batch, say); see
+    :func:`tagged_version`.
+    """
+    suffix = tag or uuid.uuid4().hex[:8]
+    version = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{suffix}"
     df.write.mode("errorifexists").parquet(version)
     return version
 
 
+def tagged_version(spark: SparkSession, path: str, tag: str) -> str | None:
+    """The finished version written under ``tag``, if any (makes replays no-ops)."""
+    for v in list_versions(spark, path):
+        if v.endswith(f"-{tag}"):
+            return v
+    return None
+
+
 def replace_unless_empty(df: DataFrame, path: str) -> str | None:
     """Publish ``df`` as the table's new snapshot; an empty ``df`` changes nothing."""
     if df.isEmpty():
