@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A run of one repeated character (any code point, newlines included).
+CHAR_RUN = r"(?s)((.)\2*)"
+
 # Anomaly-score severity bands of the host scorer, highest first:
 # above 1 critical, above 0.2 high, above 0.05 medium, above 0.015 low, else normal.
 ANOMALY_BANDS = ((1.0, "critical"), (0.2, "high"), (0.05, "medium"), (0.015, "low"))
@@ -43,15 +46,15 @@ def char_entropy(s: Column) -> Column:
     -sum p*log2(p) over distinct characters (code points, case-sensitive,
     dots included), p being a character's share of the length.  NULL and the
     empty string give 0.
+
+    The characters are sorted and joined so that equal characters form runs,
+    which one native regular expression extracts; only the per-run sum is a
+    lambda, so the cost is one sort plus one step per distinct character
+    rather than a scan of the string per distinct character.
     """
-    chars = F.split(s, "")
     n = F.length(s).cast("double")
-
-    def term(acc, c):
-        p = F.size(F.filter(chars, lambda x: x == c)).cast("double") / n
-        return acc - p * F.log2(p)
-
-    ent = F.aggregate(F.array_distinct(chars), F.lit(0.0), term)
+    runs = F.regexp_extract_all(F.array_join(F.sort_array(F.split(s, "")), ""), F.lit(CHAR_RUN), 1)
+    ent = F.aggregate(runs, F.lit(0.0), lambda acc, r: acc - (F.length(r) / n) * F.log2(F.length(r) / n))
     return F.when(s.isNull() | (F.length(s) == 0), F.lit(0.0)).otherwise(ent)
 
 
