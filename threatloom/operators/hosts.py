@@ -191,3 +191,36 @@ def traffic_edges(conn: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("resp_bytes"), F.lit(0)).cast("long").alias("resp_bytes"),
                  F.count_if(F.col("conn_state").isin(*FAILED_CONN_STATES)).alias("failed"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+def conn_count(rows: DataFrame) -> DataFrame:
+    """Log rows per source host, over every feature log type."""
+    return rows.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("conn_count"))
+
+
+def unique_dest_ips(rows: DataFrame) -> DataFrame:
+    """Distinct non-NULL destinations per source host."""
+    return rows.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.count_distinct("dst").alias("unique_dest_ips"))
+
+
+def byte_totals(rows: DataFrame) -> DataFrame:
+    """Bytes sent and received per source host (connection rows; NULL as 0)."""
+    return rows.where(F.col("ip").isNotNull()).groupBy("ip").agg(
+        F.coalesce(F.sum("orig_bytes"), F.lit(0)).cast("double").alias("total_orig_bytes"),
+        F.coalesce(F.sum("resp_bytes"), F.lit(0)).cast("double").alias("total_resp_bytes"))
+
+
+def majority_label(rows: DataFrame) -> DataFrame:
+    """1 when at least half a host's rows come from the malicious capture."""
+    return rows.where(F.col("ip").isNotNull()).groupBy("ip").agg(_majority_label().alias("label"))
+
+
+def avg_dns_entropy(rows: DataFrame) -> DataFrame:
+    """Mean character entropy of a host's DNS query names (0 with none)."""
+    return rows.where(F.col("ip").isNotNull()).groupBy("ip").agg(
+        F.coalesce(F.avg(F.when(F.col("is_dns"), F.col("dns_entropy"))), F.lit(0.0)).alias("avg_dns_entropy"))
+
+
+def dns_queries(dns: DataFrame) -> DataFrame:
+    """(id_orig_h, query) of every DNS row."""
+    return dns.select("id_orig_h", "query")

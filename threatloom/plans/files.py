@@ -75,3 +75,8 @@ def intel_enrich(spark: SparkSession, tables: str) -> DataFrame:
     return it.intel_enrich(_files_log(spark, tables), read_table(spark, tables, "intel_feed", schemas.INTEL_FEED))
 
 
+
+
+def file_identity(spark: SparkSession, tables: str) -> DataFrame:
+    """Path, byte size and SHA-256 of every carved file."""
+    return fo.file_identity(_carved(spark, tables)).select("path", "size", "sha256")

@@ -166,3 +166,33 @@ def isolation_forest(spark: SparkSession, tables: str, trees: int = 100, sample_
     feats = _checkpointed_features(spark, tables)
     forest = iforest.fit_forest(feats, ops.FEATURE_COLUMNS, trees=trees, sample_size=sample_size, seed=seed)
     return iforest.score_forest(feats, forest, ops.FEATURE_COLUMNS)
+
+
+def conn_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Log rows per source host."""
+    return ops.conn_count(_feature_rows(spark, tables))
+
+
+def unique_dest_ips(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct destinations per source host."""
+    return ops.unique_dest_ips(_feature_rows(spark, tables))
+
+
+def byte_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes sent and received per source host."""
+    return ops.byte_totals(_feature_rows(spark, tables))
+
+
+def majority_label(spark: SparkSession, tables: str) -> DataFrame:
+    """Majority capture label per source host."""
+    return ops.majority_label(_feature_rows(spark, tables))
+
+
+def avg_dns_entropy(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean DNS query-name entropy per source host."""
+    return ops.avg_dns_entropy(_feature_rows(spark, tables))
+
+
+def dns_queries(spark: SparkSession, tables: str) -> DataFrame:
+    """Source host and query name of every DNS row."""
+    return ops.dns_queries(src.read_log_tables(spark, tables, ("dns",))["dns"])
