@@ -123,5 +123,6 @@ def test_content_store_is_rerun_safe(spark, scratch):
 def test_json_export_replaces(spark, scratch):
     path = os.path.join(scratch, "export")
     sinks.export_json(spark.range(3), path)
-    sinks.export_json(spark.range(2), path)
-    assert spark.read.json(path).count() == 2
+    newest = sinks.export_json(spark.range(2), path)
+    assert sinks.latest_version(spark, path).endswith(newest.rsplit("/", 1)[-1])
+    assert spark.read.json(sinks.latest_version(spark, path)).count() == 2

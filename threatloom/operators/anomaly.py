@@ -47,14 +47,20 @@ class HostModel:
     def from_json(cls, text: str) -> "HostModel":
         return cls(**json.loads(text))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a one-row table (works on any shared file system)."""
-        spark.createDataFrame([(self.version, self.to_json())], "version string, model string") \
-            .coalesce(1).write.mode("overwrite").parquet(path)
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write the model as a new version of a one-row table under ``path``."""
+        from threatloom.sources.sinks import write_snapshot
+
+        df = spark.createDataFrame([(self.version, self.to_json())], "version string, model string").coalesce(1)
+        return write_snapshot(df, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HostModel":
-        row = first_row(spark.read.parquet(path))
+        """The newest model saved under ``path``."""
+        from threatloom.sources.sinks import read_snapshot
+
+        snap = read_snapshot(spark, path)
+        row = first_row(snap) if snap is not None else None
         if row is None:
             raise FileNotFoundError(f"no host model at {path}")
         return cls.from_json(row["model"])

@@ -129,7 +129,7 @@ class FileClassifier:
     def save_metadata(self, spark: SparkSession) -> None:
         meta = json.dumps({"feature_names": self.feature_names, "model_version": self.model_version,
                            "trees": self.trees})
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").parquet(f"{self.path}/meta")
+        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.parquet(f"{self.path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FileClassifier":

@@ -48,6 +48,11 @@ def stream_logs(spark: SparkSession, tables: str, out_dir: str | None = None) ->
     return spark.read.parquet(f"{run}/table").select(*STREAM_LOG_COLUMNS)
 
 
+STREAM_SCORE_SCHEMA = ("sha256 string, size bigint, entropy double, raw_prob double, malware_prob double, "
+                       "verdict string, shap_explanations array<struct<feature_index:int,shap_value:double>>, "
+                       "model_version string, timestamp double")
+
+
 def stream_file_scores(spark: SparkSession, tables: str, run_ts: float = DEFAULT_RUN_TS,
                        out_dir: str | None = None) -> DataFrame:
     """Score carved files as they arrive, skipping hashes already scored."""
@@ -58,9 +63,10 @@ def stream_file_scores(spark: SparkSession, tables: str, run_ts: float = DEFAULT
     known = read_table(spark, tables, "score_writes", schemas.SCORE_WRITES).select("sha256")
     q = sf.start_file_scoring(files, clf, known, f"{run}/out", f"{run}/ml_scores", f"{run}/checkpoint", run_ts)
     q.awaitTermination()
-    if not sinks.path_exists(spark, f"{run}/out"):
-        return spark.createDataFrame([], "sha256 string")
-    return spark.read.parquet(f"{run}/out").drop("batch_id")
+    scored = sinks.read_versions(spark, f"{run}/out")
+    if scored is None:
+        return spark.createDataFrame([], STREAM_SCORE_SCHEMA)
+    return scored
 
 
 def stream_alerts(spark: SparkSession, tables: str, run_ts: float = DEFAULT_RUN_TS,

@@ -26,10 +26,17 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=No
     w.save(path)
 
 
-def export_json(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write JSON lines, replacing the previous export at ``path``."""
+def export_json(df: DataFrame, path: str, partitions: int | None = None) -> str:
+    """Publish JSON lines as the new current export under ``path``.
+
+    The export is a new version folder; readers take the newest finished
+    one (:func:`latest_version`), so a new export replaces the previous
+    one without deleting it.
+    """
     out = df.repartition(partitions) if partitions else df
-    out.write.mode("overwrite").json(path)
+    version = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    out.write.mode("errorifexists").json(version)
+    return version
 
 
 def _fs(spark: SparkSession, path: str):
@@ -57,6 +64,15 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def read_versions(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """All finished versions under ``path`` together (append-style outputs), or None."""
+    versions = list_versions(spark, path)
+    if not versions:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*versions)
+
+
 def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The newest finished snapshot of a versioned table, or None."""
     v = latest_version(spark, path)

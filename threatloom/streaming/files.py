@@ -30,8 +30,8 @@ def start_file_scoring(files: DataFrame, clf: cl.FileClassifier, known_hashes: D
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"filescore{batch_id}"
-        part = f"{out}/batch_id={batch_id}"
-        if not sinks.path_exists(spark, f"{part}/_SUCCESS"):
+        part = sinks.tagged_version(spark, out, tag)
+        if part is None:
             done = known_hashes.select("sha256")
             current = sinks.read_snapshot(spark, scores_table)
             if current is not None:
@@ -39,7 +39,7 @@ def start_file_scoring(files: DataFrame, clf: cl.FileClassifier, known_hashes: D
             feats = fo.file_static_features(batch).join(done.distinct(), "sha256", "left_anti").persist()
             vectors = feats.select("sha256", fo.static_vector(F.col("size"), F.col("entropy"), F.col("histogram"))
                                    .alias("features"))
-            cl.score_files(clf, vectors, feats, run_ts).write.mode("overwrite").parquet(part)
+            part = sinks.write_snapshot(cl.score_files(clf, vectors, feats, run_ts), out, tag)
             feats.unpersist()
         if sinks.tagged_version(spark, scores_table, tag) is None:
             rows = spark.read.parquet(part).select("sha256", "malware_prob", "shap_explanations",
