@@ -126,3 +126,32 @@ def test_json_export_replaces(spark, scratch):
     newest = sinks.export_json(spark.range(2), path)
     assert sinks.latest_version(spark, path).endswith(newest.rsplit("/", 1)[-1])
     assert spark.read.json(sinks.latest_version(spark, path)).count() == 2
+
+
+def test_binary_file_scan_reads_nested_files(spark, scratch):
+    from threatloom.operators.files import file_static_features
+    from threatloom.sources.files import binary_file_scan
+
+    root = os.path.join(scratch, "carved", "capture")
+    os.makedirs(root)
+    # made-up carved files for the test
+    for name, data in [("extract-1.5-HTTP-Fa", b"hello"), ("extract-2.25-HTTP-Fb", b"hello"),
+                       ("extract-3.0-HTTP-Fc", bytes(range(256)))]:
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(data)
+    files = binary_file_scan(spark, os.path.join(scratch, "carved"))
+    assert files.count() == 3
+    feats = {r["size"]: r["copies"] for r in file_static_features(files).collect()}
+    assert feats == {5: 2, 256: 1}
+    assert binary_file_scan(spark, os.path.join(scratch, "carved"), max_bytes=10).count() == 2
+
+
+def test_result_tables_round_trip_in_any_format(spark, scratch):
+    from threatloom.sources.files import read_result_table
+
+    path = os.path.join(scratch, "anomalies")
+    rows = spark.createDataFrame([("10.0.0.1", 0.5, 1.0)], "ip string, anomaly_score double, timestamp double")
+    sinks.append_table(rows, path, fmt="json")
+    sinks.append_table(rows, path, fmt="json")
+    back = read_result_table(spark, path, fmt="json", schema="ip string, anomaly_score double, timestamp double")
+    assert back.count() == 2

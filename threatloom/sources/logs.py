@@ -14,7 +14,6 @@ inference and a stray file cannot change a column's type.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from threatloom.session import table_path
 from threatloom.sources import schemas
+from threatloom.sources.sinks import path_exists
 
 #: Capture whose rows are labelled malicious (label 1); every other capture is 0.
 MALICIOUS_DATASET = "malicious"
@@ -133,8 +133,8 @@ def log_scan(spark: SparkSession, dir_path: str, dataset: str) -> DataFrame:
     """
     frames = []
     for lt in schemas.LOG_TYPES:
-        path = os.path.join(dir_path, f"{lt}.log")
-        if not os.path.exists(path) and not path.startswith(("s3", "hdfs", "gs", "abfs")):
+        path = f"{dir_path.rstrip('/')}/{lt}.log"
+        if not path_exists(spark, path):
             continue
         schema = schemas.sensor_schema(lt).add("_corrupt_record", "string")
         raw = (spark.read.schema(schema)
