@@ -11,6 +11,7 @@ refit reproduces the first trees exactly.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -38,6 +39,9 @@ MAX_DEPTH = 5
 #: Share of samples held out for testing (and, within training, for validation).
 TEST_FRACTION = 0.2
 
+#: Training rows per partition when fitting (a row is about 19 KB of features).
+ROWS_PER_PARTITION = 10_000
+
 #: Number of contributions kept per explanation.
 TOP_K = 5
 
@@ -183,9 +187,14 @@ def train_classifier(train: DataFrame, valid: DataFrame, path: str, feature_name
                      depth: int = MAX_DEPTH, rate: float = LEARNING_RATE) -> FileClassifier:
     """Fit boosted trees with early stopping on validation AUC and save them."""
     spark = train.sparkSession
-    fit_rows = _vectors(train).withColumn("dlabel", F.col("label").cast("double")).checkpoint(eager=True)
+    n = int(first_row(train.agg(F.count(F.lit(1)).alias("n")))["n"])
+    # tree fitting aggregates split statistics over every partition per level;
+    # partitions sized by rows (not by the cluster) keep that merge cheap
+    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n / ROWS_PER_PARTITION)))
+    fit_rows = (_vectors(train).withColumn("dlabel", F.col("label").cast("double"))
+                .repartition(parts).checkpoint(eager=True))
     valid = valid.checkpoint(eager=True)
-    batch = min(max_trees, patience + 10)
+    batch = min(max_trees, patience + 30)
     while True:
         model = _fit(fit_rows, batch, seed, depth, rate)
         probe = f"{path}/probe-{batch}"
@@ -194,7 +203,8 @@ def train_classifier(train: DataFrame, valid: DataFrame, path: str, feature_name
         best_k, stopped = best_tree_count(aucs, patience)
         if stopped or batch >= max_trees:
             break
-        batch = min(max_trees, batch * 2)
+        # the next fit only needs to reach the current stopping point (plus a margin)
+        batch = min(max_trees, max(best_k + patience + 10, batch + 10))
     final = model if best_k == batch else _fit(fit_rows, best_k, seed, depth, rate)
     final.save(f"{path}/gbt")
     clf = FileClassifier(path, list(feature_names), f"gbt-{best_k}-{uuid.uuid4().hex[:8]}", best_k)

@@ -60,9 +60,11 @@ def _model_root(spark: SparkSession, tables: str, out_dir: str | None) -> str:
 
 
 def _split_rows(samples: DataFrame):
+    """Labelled rows with their side, materialised once; then train, test,
+    and the fit and validation parts of the train side."""
     matrix, names = cl.training_matrix(samples)
     split = cl.stratified_split(samples)
-    rows = matrix.join(split.select("sample_id", "side"), "sample_id")
+    rows = matrix.join(split.select("sample_id", "side"), "sample_id").checkpoint(eager=True)
     train = rows.where(F.col("side") == "train").drop("side")
     test = rows.where(F.col("side") == "test").drop("side")
     inner = cl.stratified_split(train.select("sample_id", "label"), seed=cl.SEED + 1)
@@ -85,9 +87,10 @@ def classifier_training_run(spark: SparkSession, tables: str, out_dir: str | Non
     clf = cl.train_classifier(fit, valid, path, names, max_trees=max_trees)
     pred = cl.predict_raw(clf, test)
     auc = first_row(rp.roc_auc(pred.select("label", F.col("raw_prob").alias("score"))))
-    counts = first_row(train.agg(F.count(F.lit(1)).alias("n")))["n"], first_row(test.agg(F.count(F.lit(1)).alias("n")))["n"]
+    sides = {r["side"]: r["n"] for r in train.select(F.lit("train").alias("side")).unionByName(
+        test.select(F.lit("test").alias("side"))).groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
     return spark.createDataFrame(
-        [(auc["auc"] if auc else None, int(counts[0]), int(counts[1]), clf.trees, len(names))],
+        [(auc["auc"] if auc else None, int(sides.get("train", 0)), int(sides.get("test", 0)), clf.trees, len(names))],
         "auc double, train_rows long, test_rows long, trees int, feature_count int")
 
 

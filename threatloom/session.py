@@ -30,10 +30,48 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2048")
     )
     spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
+    prepare_session(spark)
     return spark
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Settings every job relies on, applied to a session made elsewhere.
+
+    All times are UTC (text without an offset is read as UTC, windows and
+    ISO output are UTC), and jobs cut lineage with checkpoints, so a
+    checkpoint folder must exist; one is made only when the session names
+    none.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_checkpoint_dir(spark)
+    ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Pandas UDFs and ``mapInPandas`` functions refer to this package's
+    modules, which executors import by name.  Shipping a zip of the package
+    with ``addPyFile`` (what ``--py-files`` does at submit time) makes that
+    work wherever the application was started from.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="threatloom-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "threatloom"), "zip",
+                                  root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The checkpoint folder the cluster names, if any."""
     sc_dir = spark.sparkContext.getCheckpointDir()

@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatloom.session import table_path
+from threatloom.session import prepare_session, table_path
 from threatloom.sources import schemas
 from threatloom.sources.sinks import path_exists
 
@@ -28,7 +28,11 @@ MALICIOUS_DATASET = "malicious"
 
 
 def read_table(spark: SparkSession, base: str, name: str, schema=None) -> DataFrame:
-    """Read the Parquet table ``name`` from the folder ``base``."""
+    """Read the Parquet table ``name`` from the folder ``base``.
+
+    Also prepares the session for the jobs (UTC, a checkpoint folder).
+    """
+    prepare_session(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
