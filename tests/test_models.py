@@ -152,3 +152,20 @@ def test_isolation_forest_ranks_a_planted_outlier_first(spark):
 def test_isolation_forest_query(spark):
     out = hosts.isolation_forest(spark, data_dir("sf0.01")).toPandas()
     assert out["ip"].is_unique and ((out["score"] > 0) & (out["score"] <= 1)).all()
+
+
+def test_approx_fanout_error_bounds(spark):
+    from threatloom.plans import hosts as hp
+    from pyspark.sql import functions as F
+
+    tables = data_dir("sf0.1")
+    approx = hp.approx_host_fanout(spark, tables)
+    exact = (spark.read.parquet(f"{tables}/conn_log.parquet").where(F.col("id_orig_h").isNotNull())
+             .groupBy(F.col("id_orig_h").alias("ip")).agg(F.count_distinct("id_resp_h").alias("n"),
+                                                            F.count(F.lit(1)).alias("rows")))
+    for r in approx.join(exact, "ip").collect():
+        assert r["conn_rows"] == r["rows"]
+        if r["n"] <= 10:
+            assert r["approx_unique_dest"] == r["n"]
+        else:
+            assert abs(r["approx_unique_dest"] - r["n"]) <= 0.15 * r["n"]

@@ -39,6 +39,25 @@ def rare_ports(spark: SparkSession, tables: str) -> DataFrame:
     return ops.rare_ports(_feature_rows(spark, tables))
 
 
+def freeze_rare_ports(spark: SparkSession, tables: str, out_dir: str | None = None) -> str:
+    """Save the rare-port list of a batch run for streaming jobs; returns its version folder.
+
+    Port rarity is global, so streams cannot decide it from what they have
+    seen so far; they load the newest frozen list instead.
+    """
+    root = out_dir or warehouse_dir(spark)
+    return sinks.write_snapshot(ops.rare_ports(_feature_rows(spark, tables)), f"{root}/models/rare_ports")
+
+
+def frozen_rare_ports(spark: SparkSession, out_dir: str | None = None) -> DataFrame:
+    """The newest frozen rare-port list."""
+    root = out_dir or warehouse_dir(spark)
+    frozen = sinks.read_snapshot(spark, f"{root}/models/rare_ports")
+    if frozen is None:
+        raise FileNotFoundError("no frozen rare-port list; run freeze_rare_ports first")
+    return frozen
+
+
 def rare_port_count(spark: SparkSession, tables: str) -> DataFrame:
     """Per host, log rows hitting a rare destination port."""
     return ops.rare_port_count(_feature_rows(spark, tables))

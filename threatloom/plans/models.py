@@ -34,9 +34,21 @@ def _samples(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "training_samples")
 
 
-def training_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """Labelled (sample_id, label, features) rows of the training table."""
-    return cl.training_matrix(_samples(spark, tables))[0]
+def training_matrix(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled (sample_id, label, features) rows of the training table.
+
+    The ordered feature names are recorded beside the models trained on this
+    table (``<model root>/feature_names``), one row per position.
+    """
+    matrix, names = cl.training_matrix(_samples(spark, tables))
+    record_feature_names(spark, names, f"{_model_root(spark, tables, out_dir)}/feature_names")
+    return matrix
+
+
+def record_feature_names(spark: SparkSession, names: list[str], path: str) -> str:
+    """Write the ordered feature names as a new version of a (position, name) table."""
+    df = spark.createDataFrame(list(enumerate(names)), "position int, name string").coalesce(1)
+    return sinks.write_snapshot(df, path)
 
 
 def stratified_split(spark: SparkSession, tables: str) -> DataFrame:
