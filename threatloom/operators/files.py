@@ -111,6 +111,17 @@ def file_catalog(files_log: DataFrame, carved: DataFrame) -> DataFrame:
                     F.col("ts").alias("timestamp"), "file_path", F.col("uid").alias("zeek_session")))
 
 
+def distinct_rows(df: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per distinct input row, projected to ``keep`` plus a row digest.
+
+    Equal rows have equal digests (SHA-256 of the row as JSON), so the
+    de-duplicating shuffle carries the kept columns and a 64-character
+    digest instead of whole rows -- HTTP rows hold URIs of many kilobytes.
+    """
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    return df.select(*keep, digest.alias("_row")).distinct()
+
+
 def session_lineage(files_log: DataFrame, conn: DataFrame, http: DataFrame, dns: DataFrame) -> DataFrame:
     """Each transfer traced to its connection and that connection's HTTP and DNS rows.
 
@@ -119,10 +130,10 @@ def session_lineage(files_log: DataFrame, conn: DataFrame, http: DataFrame, dns:
     """
     transfers = files_log.dropDuplicates(["fuid"]).select("fuid", "uid", "sha256")
     conns = conn.groupBy("uid").agg(F.min_by(F.struct("id_orig_h", "id_resp_h", "id_resp_p", "ts"), "ts").alias("c"))
-    reqs = http.distinct().groupBy("uid").agg(
+    reqs = distinct_rows(http, ["uid", "host"]).groupBy("uid").agg(
         F.count(F.lit(1)).alias("http_requests"),
         F.array_sort(F.collect_set(F.lower(F.col("host")))).alias("http_hosts"))
-    lookups = dns.distinct().groupBy("uid").agg(F.count(F.lit(1)).alias("dns_queries"))
+    lookups = distinct_rows(dns, ["uid"]).groupBy("uid").agg(F.count(F.lit(1)).alias("dns_queries"))
     j = (transfers.join(conns, "uid", "left").join(reqs, "uid", "left").join(lookups, "uid", "left"))
     return j.select(
         "fuid", "uid", "sha256", F.col("c").isNotNull().alias("conn_found"),

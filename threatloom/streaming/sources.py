@@ -28,3 +28,21 @@ def json_log_stream(spark: SparkSession, path: str, logtype: str, dataset: str)
     raw = (spark.readStream.schema(schema).option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
     return sanitize_columns(raw).withColumn("dataset", F.lit(dataset))
+
+
+def kafka_log_stream(spark: SparkSession, servers: str, topic: str, logtype: str, dataset: str,
+                     **options) -> DataFrame:
+    """One sensor log type from a Kafka topic (one JSON record per message).
+
+    Needs Spark's Kafka connector on the classpath.  Messages are parsed with
+    the declared sensor schema; a message that does not parse keeps its text
+    in ``_corrupt_record`` so the ingest sets it aside.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).options(**options).load())
+    text = F.col("value").cast("string")
+    parsed = F.from_json(text, schemas.sensor_schema(logtype), {"mode": "PERMISSIVE"})
+    rows = raw.select(parsed.alias("r"), text.alias("_text"))
+    cols = [F.col(f"r.`{f.name}`").alias(f.name) for f in schemas.sensor_schema(logtype).fields]
+    bad = F.when(F.col("r").isNull(), F.col("_text"))
+    return sanitize_columns(rows.select(*cols, bad.alias("_corrupt_record"))).withColumn("dataset", F.lit(dataset))
