@@ -263,7 +263,7 @@ def top_contributions(contrib, k: int = TOP_K):
     """
     indexed = F.transform(contrib, lambda v, i: F.struct(F.abs(v).alias("a"), (-i).alias("ni"),
                                                          i.alias("feature_index"), v.alias("shap_value")))
-    ordered = F.array_sort(indexed)
+    ordered = F.sort_array(indexed)
     n = F.size(ordered)
     top = F.slice(ordered, F.greatest(n - F.lit(k) + 1, F.lit(1)), F.least(n, F.lit(k)))
     return F.transform(top, lambda s: F.struct(s["feature_index"].cast("int").alias("feature_index"),
