@@ -18,7 +18,7 @@ from threatloom.plans import hosts, models
 
 def test_cluster_laws(spark):
     tables = data_dir("sf0.01")
-    feats = hosts._checkpointed_features(spark, tables)
+    feats = hosts.checkpointed_host_features(spark, tables)
     model = an.fit_host_model(feats)
     scored = an.score_with_model(feats, model, keep=["ip"]).toPandas()
     z = scored[[f"z_{c}" for c in FEATURE_COLUMNS]].to_numpy()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from threatloom.functions.columns import (
     alert_severity, epoch_to_iso, iso_instant, normalize_hash, round_half_up_2, threat_score)
-from threatloom.operators.common import broadcast_if_small
 
 #: Alert type and text of host alerts linked to a file.
 HOST_ALERT_TYPE = "Network + Malware Linked"

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from threatloom.functions.columns import anomaly_severity
 from threatloom.operators.common import first_row
 from threatloom.operators.hosts import FEATURE_COLUMNS
+from threatloom.sources.sinks import read_snapshot, write_snapshot
 
 #: Clustering settings of the host scorer.
 KMEANS_K = 2
@@ -49,16 +50,12 @@ class HostModel:
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Write the model as a new version of a one-row table under ``path``."""
-        from threatloom.sources.sinks import write_snapshot
-
         df = spark.createDataFrame([(self.version, self.to_json())], "version string, model string").coalesce(1)
         return write_snapshot(df, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HostModel":
         """The newest model saved under ``path``."""
-        from threatloom.sources.sinks import read_snapshot
-
         snap = read_snapshot(spark, path)
         row = first_row(snap) if snap is not None else None
         if row is None:

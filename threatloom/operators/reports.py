@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatloom.functions.columns import file_verdict, normalize_hash, topology_severity
-from threatloom.operators.alerts import host_file_pairs, intel_malicious_hashes
+from threatloom.operators.alerts import intel_malicious_hashes
 from threatloom.operators.common import first_row
 from threatloom.operators.files import carved_fuid, file_static_features, file_identity
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threatloom.operators import anomaly as an
 from threatloom.operators import hosts as ops
+from threatloom.operators import iforest
 from threatloom.session import new_run_dir, warehouse_dir
 from threatloom.sources import logs as src
 from threatloom.sources import sinks
@@ -89,7 +90,7 @@ def approx_host_fanout(spark: SparkSession, tables: str) -> DataFrame:
     return ops.approx_host_fanout(src.read_log_tables(spark, tables, ("conn",))["conn"])
 
 
-def _checkpointed_features(spark: SparkSession, tables: str, observation: Observation | None = None) -> DataFrame:
+def checkpointed_host_features(spark: SparkSession, tables: str, observation: Observation | None = None) -> DataFrame:
     """Host features materialised once in the checkpoint folder.
 
     Fitting reads the host table several times (scaler, k-means
@@ -104,14 +105,14 @@ def _checkpointed_features(spark: SparkSession, tables: str, observation: Observ
 
 def standardized_host_features(spark: SparkSession, tables: str) -> DataFrame:
     """The six host features as z-scores over all hosts."""
-    feats = _checkpointed_features(spark, tables)
+    feats = checkpointed_host_features(spark, tables)
     means, sds = an.fit_scaler(feats, ops.FEATURE_COLUMNS)
     return feats.select("ip", *an.standardize_columns(ops.FEATURE_COLUMNS, means, sds))
 
 
 def cluster_hosts(spark: SparkSession, tables: str, k: int = an.KMEANS_K) -> DataFrame:
     """k-means clusters of the standardized host features."""
-    feats = _checkpointed_features(spark, tables)
+    feats = checkpointed_host_features(spark, tables)
     model = an.fit_host_model(feats, k=k)
     scored = an.score_with_model(feats, model, keep=["ip"])
     return an.with_cluster_sizes(scored).select("ip", "cluster", "cluster_size",
@@ -138,7 +139,7 @@ def host_anomaly_run(spark: SparkSession, tables: str, run_ts: float = DEFAULT_R
     root = out_dir or warehouse_dir(spark)
     run_dir = new_run_dir(root, "host_anomaly_run")
     obs = Observation("host_logs")
-    feats = _checkpointed_features(spark, tables, obs)
+    feats = checkpointed_host_features(spark, tables, obs)
     model = an.fit_host_model(feats)
     scored = an.with_cluster_sizes(an.score_with_model(feats, model, keep=["ip", *ops.FEATURE_COLUMNS, "label"]))
     result = scored.select(
@@ -180,9 +181,7 @@ def windowed_host_scores(spark: SparkSession, tables: str, out_dir: str | None =
 def isolation_forest(spark: SparkSession, tables: str, trees: int = 100, sample_size: int = 256,
                      seed: int = 42) -> DataFrame:
     """Isolation-forest anomaly score of every host on its six features."""
-    from threatloom.operators import iforest
-
-    feats = _checkpointed_features(spark, tables)
+    feats = checkpointed_host_features(spark, tables)
     forest = iforest.fit_forest(feats, ops.FEATURE_COLUMNS, trees=trees, sample_size=sample_size, seed=seed)
     return iforest.score_forest(feats, forest, ops.FEATURE_COLUMNS)
 

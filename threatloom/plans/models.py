@@ -13,6 +13,7 @@ from threatloom.operators import files as fo
 from threatloom.operators import reports as rp
 from threatloom.operators import scores as sc
 from threatloom.operators.common import first_row
+from threatloom.plans.hosts import checkpointed_host_features
 from threatloom.session import new_run_dir, table_path, warehouse_dir
 from threatloom.sources import schemas, sinks
 from threatloom.sources.logs import read_table
@@ -172,8 +173,6 @@ def model_roundtrip(spark: SparkSession, tables: str, out_dir: str | None = None
     One row per model: its version, feature count, rows scored and the
     largest score difference between the saved and the reloaded model.
     """
-    from threatloom.plans.hosts import _checkpointed_features
-
     root = out_dir or warehouse_dir(spark)
     clf = trained_classifier(spark, tables, out_dir)
     _, _, test, _, _ = _split_rows(_samples(spark, tables))
@@ -182,7 +181,7 @@ def model_roundtrip(spark: SparkSession, tables: str, out_dir: str | None = None
     after = cl.predict_raw(again, test).select("sample_id", F.col("raw_prob").alias("b"))
     c = first_row(before.join(after, "sample_id").agg(F.count(F.lit(1)).alias("n"),
                                                       F.max(F.abs(F.col("a") - F.col("b"))).alias("d")))
-    feats = _checkpointed_features(spark, tables)
+    feats = checkpointed_host_features(spark, tables)
     host = an.fit_host_model(feats)
     path = new_run_dir(root, "models/host_model")
     host.save(spark, path)
