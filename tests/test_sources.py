@@ -155,3 +155,14 @@ def test_result_tables_round_trip_in_any_format(spark, scratch):
     sinks.append_table(rows, path, fmt="json")
     back = read_result_table(spark, path, fmt="json", schema="ip string, anomaly_score double, timestamp double")
     assert back.count() == 2
+
+
+def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
+    from threatloom.__main__ import jobs, main
+
+    assert {"host_anomaly_run", "correlated_alerts", "file_scoring_run", "stream_logs"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "host_features" in capsys.readouterr().out
+    out = os.path.join(scratch, "edges")
+    assert main(["traffic_edges", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
