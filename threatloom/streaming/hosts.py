@@ -18,14 +18,16 @@ ALLOWED_LATENESS = "2 hours"
 
 
 def window_features(streams: Mapping[str, DataFrame], rare: DataFrame, lateness: str = ALLOWED_LATENESS,
-                    width: str = WINDOW_WIDTH) -> DataFrame:
+                    width: str = WINDOW_WIDTH, exact_distinct: bool = True) -> DataFrame:
     """Host feature windows over log streams, emitted once each window closes.
 
     ``rare`` is the frozen rare-port list of a batch run (port rarity is a
     global property and cannot be decided from a stream prefix).  Distinct
     destinations are counted from a per-window set, since streaming
     aggregation has no exact distinct count; the set holds one host's
-    destinations within one window only.
+    destinations within one window only.  ``exact_distinct=False`` keeps a
+    fixed-size HLL sketch per window instead (about 2% error), for hosts
+    whose fan-out within a window is too large to hold.
     """
     rows = host_log_rows(streams).withColumn("event_time", event_time(F.col("ts")))
     rows = rows.withWatermark("event_time", lateness)
@@ -34,7 +36,8 @@ def window_features(streams: Mapping[str, DataFrame], rare: DataFrame, lateness:
                .withColumn("rare_port", F.coalesce(F.col("rare_port"), F.lit(False))))
     agg = flagged.groupBy("ip", F.window("event_time", width).alias("w")).agg(
         F.count(F.lit(1)).alias("conn_count"),
-        F.size(F.collect_set("dst")).cast("long").alias("unique_dest_ips"),
+        (F.size(F.collect_set("dst")) if exact_distinct
+         else F.approx_count_distinct("dst", 0.02)).cast("long").alias("unique_dest_ips"),
         F.coalesce(F.sum("orig_bytes"), F.lit(0)).cast("double").alias("total_orig_bytes"),
         F.coalesce(F.sum("resp_bytes"), F.lit(0)).cast("double").alias("total_resp_bytes"),
         F.coalesce(F.avg(F.when(F.col("is_dns"), F.col("dns_entropy"))), F.lit(0.0)).alias("avg_dns_entropy"),
@@ -45,9 +48,9 @@ def window_features(streams: Mapping[str, DataFrame], rare: DataFrame, lateness:
 
 
 def start_window_features(streams: Mapping[str, DataFrame], rare: DataFrame, table: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, exact_distinct: bool = True) -> StreamingQuery:
     """Append closed windows to ``table``; each window is written once."""
-    w = (window_features(streams, rare).writeStream.format("parquet").outputMode("append")
+    w = (window_features(streams, rare, exact_distinct=exact_distinct).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w
     return w.start(table)
