@@ -169,3 +169,39 @@ def test_approx_fanout_error_bounds(spark):
             assert r["approx_unique_dest"] == r["n"]
         else:
             assert abs(r["approx_unique_dest"] - r["n"]) <= 0.15 * r["n"]
+
+
+def test_host_anomaly_run_laws(spark, scratch):
+    from threatloom.functions.columns import anomaly_severity
+    from threatloom.sources import sinks
+
+    tables = data_dir("sf0.01")
+    out = hosts.host_anomaly_run(spark, tables, run_ts=1773014400.0, out_dir=scratch)
+    feats = hosts.host_features(spark, tables)
+    rows = out.toPandas()
+    assert rows["ip"].is_unique and len(rows) == feats.count()
+    assert (rows["anomaly_score"] >= 0).all() and (rows["timestamp"] == 1773014400.0).all()
+    assert rows.groupby("cluster").size().to_dict() == rows.groupby("cluster")["cluster_size"].first().to_dict()
+    graded = out.select("severity", anomaly_severity(F.col("anomaly_score")).alias("want")).toPandas()
+    assert (graded["severity"] == graded["want"]).all()
+    same = out.join(feats, "ip").where(
+        (F.col("num_connections") == F.col("conn_count")) & (F.col("unique_dst_ips") == F.col("unique_dest_ips"))
+        & (F.col("avg_bytes_sent") == F.col("total_orig_bytes")) & (F.col("rare_ports_count") == F.col("rare_port_count")))
+    assert same.count() == len(rows)
+    history = spark.read.parquet(f"{scratch}/network_anomalies")
+    assert history.count() == len(rows) and "features" in history.columns
+    assert spark.read.json(sinks.latest_version(spark, f"{scratch}/exports/network_anomalies")).count() == len(rows)
+
+
+def test_windowed_scores_follow_the_saved_model(spark, scratch):
+    from threatloom.functions.columns import anomaly_severity
+    from threatloom.streaming.hosts import score_windows
+
+    tables = data_dir("sf0.001")
+    scored = hosts.windowed_host_scores(spark, tables, out_dir=scratch)
+    model = an.HostModel.load(spark, f"{scratch}/models/window_host_model")
+    again = score_windows(hosts.windowed_host_features(spark, tables), model)
+    assert scored.count() == again.count() == hosts.windowed_host_features(spark, tables).count()
+    assert scored.exceptAll(again.select(*scored.columns)).count() == 0
+    bad = scored.where(F.col("severity") != anomaly_severity(F.col("anomaly_score"))).count()
+    assert bad == 0

@@ -90,3 +90,29 @@ def test_alert_stream_replay_is_a_no_op(spark, scratch):
     sa.start_alert_updates(sa.tagged_union(files, scores, anomalies), intel, state, ckpt).awaitTermination()
     again = sa.current_alerts(spark, state).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_file_score_stream_scores_new_contents_once(spark, scratch):
+    from threatloom.operators import files as fo
+    from threatloom.plans.models import trained_classifier
+    from threatloom.streaming import files as sf
+
+    tables = data_dir("sf0.001")
+    clf = trained_classifier(spark, tables)
+    carved = spark.read.parquet(f"{tables}/extracted_files.parquet")
+    land = os.path.join(scratch, "carved")
+    _split_table(carved, land, 2)
+    hashes = sorted(r["sha256"] for r in fo.file_identity(carved).select("sha256").distinct().collect())
+    known = spark.createDataFrame([(hashes[0],)], "sha256 string")  # pretend one content was scored earlier
+    out, table, ckpt = (os.path.join(scratch, n) for n in ("out", "scores", "ckpt"))
+
+    def run():
+        stream = table_stream(spark, land + "/part*", schemas.EXTRACTED_FILES, max_files_per_trigger=1)
+        sf.start_file_scoring(stream, clf, known, out, table, ckpt, 1773014400.0).awaitTermination()
+
+    run()
+    run()
+    from threatloom.sources import sinks
+    got = sinks.read_versions(spark, out).toPandas()
+    assert sorted(got["sha256"]) == hashes[1:]
+    assert sinks.read_snapshot(spark, table).count() == len(hashes) - 1
