@@ -24,6 +24,9 @@ from threatloom.operators.common import first_row
 from threatloom.operators.hosts import FEATURE_COLUMNS
 from threatloom.sources.sinks import read_snapshot, write_snapshot
 
+#: Rows per partition when fitting k-means (one row is a few dozen bytes).
+ROWS_PER_FIT_PARTITION = 100_000
+
 #: Clustering settings of the host scorer.
 KMEANS_K = 2
 KMEANS_MAX_ITER = 50
@@ -95,12 +98,18 @@ def fit_kmeans(df: DataFrame, vec_cols: Sequence[str], key: str = "ip", k: int =
 
     MLlib's k-means|| initialisation samples per partition, so the same rows
     in another partitioning give another fit.  Rows are therefore hashed by
-    ``key`` into a fixed number of partitions and sorted before fitting.
+    ``key`` into a number of partitions fixed by the row count (about
+    ``ROWS_PER_FIT_PARTITION`` each, at most the shuffle partitions) and
+    sorted before fitting; every Lloyd iteration is one pass over them.
     ``tol=0`` iterates to an exact fixed point (or ``max_iter``), so every
     centre is the mean of the rows nearest to it.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    if partitions is None:
+        rows = int(first_row(df.agg(F.count(F.lit(1)).alias("n")))["n"])
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+        partitions = max(1, min(cap, math.ceil(rows / ROWS_PER_FIT_PARTITION)))
+    n = partitions
     data = (VectorAssembler(inputCols=list(vec_cols), outputCol="features")
             .transform(df.select(key, *vec_cols))
             .repartition(n, key).sortWithinPartitions(key))
