@@ -10,9 +10,6 @@ from threatloom.operators import alerts as al
 from threatloom.operators import scores as sc
 from threatloom.sources import sinks
 
-KINDS = ("files", "scores", "anomalies")
-
-
 def tagged_union(files: DataFrame, scores: DataFrame, anomalies: DataFrame) -> DataFrame:
     """One stream of the three update kinds, told apart by ``kind``."""
     f = files.select(F.lit("files").alias("kind"), "sha256", "tx_hosts", "rx_hosts")

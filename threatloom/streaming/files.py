@@ -19,10 +19,10 @@ def start_file_scoring(files: DataFrame, clf: cl.FileClassifier, known_hashes: D
 
     ``known_hashes`` (column ``sha256``) lists hashes scored before the
     stream began.  Hashes scored earlier in the stream are read back from
-    the scores table.  Each micro-batch writes its rows to
-    ``<out>/batch_id=<id>`` and then merges them into the scores table as a
-    snapshot tagged with the id; a replayed micro-batch finds both and
-    does nothing.
+    the scores table.  Each micro-batch writes its rows as a version of
+    ``out`` tagged with its id, then merges them into the scores table as a
+    snapshot with the same tag; a replayed micro-batch finds both and does
+    nothing.  The stream's output is every finished version of ``out``.
     """
     names = [f"feat_{i:04d}" for i in range(fo.VECTOR_WIDTH)]
     cl.check_compatible(clf, names)
