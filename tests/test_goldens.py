@@ -178,3 +178,9 @@ def test_entropy_is_finite_for_unicode(spark):
     got = spark.createDataFrame([("münchen-\U0001F600.test",)], "s string").select(
         fc.char_entropy(F.col("s"))).first()[0]
     assert math.isfinite(got) and got > 0
+
+
+def test_iso_text_of_run_time(spark):
+    df = spark.createDataFrame([(1773014400.0,), (1773014400.25,)], "t double")
+    got = [r[0] for r in df.select(fc.epoch_to_iso(F.col("t"))).collect()]
+    assert got == ["2026-03-09T00:00:00+00:00", "2026-03-09T00:00:00.250000+00:00"]

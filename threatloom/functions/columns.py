@@ -133,9 +133,15 @@ def nan_high_order(score: Column) -> Column:
 
 
 def epoch_to_iso(ts: Column) -> Column:
-    """Epoch seconds as ISO 8601 UTC text with a '+00:00' offset."""
-    t = F.timestamp_micros(F.round(ts * F.lit(1_000_000)).cast("long"))
-    return F.concat(F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
+    """Epoch seconds as ISO 8601 UTC text with a '+00:00' offset.
+
+    Microseconds are written only when non-zero ('...T00:00:00+00:00',
+    '...T00:00:00.250000+00:00').
+    """
+    micros = F.round(ts * F.lit(1_000_000)).cast("long")
+    t = F.timestamp_micros(micros)
+    frac = F.when(F.pmod(micros, F.lit(1_000_000)) != 0, F.date_format(t, ".SSSSSS")).otherwise(F.lit(""))
+    return F.concat(F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss"), frac, F.lit("+00:00"))
 
 
 def normalize_hash(h: Column) -> Column:

@@ -132,9 +132,14 @@ def alert_summary(page: DataFrame) -> DataFrame:
                     F.avg("threat_score").alias("avg_threat_score"))
 
 
-def ranked_alerts(alerts: DataFrame, severities: Sequence[str] = (), min_score: float | None = None,
+def ranked_alerts(alerts: DataFrame, severities: Sequence[str] = (), min_score: float | None = 0.0,
                   offset: int = 0, limit: int = 100) -> DataFrame:
-    """A page of de-duplicated alerts ranked by severity, score and time."""
+    """A page of de-duplicated alerts ranked by severity, score and time.
+
+    ``min_score`` keeps alerts with ``threat_score >= min_score`` (so a NULL
+    score fails it); ``None`` turns the filter off.  ``rank`` is the
+    position in the whole filtered order.
+    """
     rows = alerts.distinct()
     if severities:
         rows = rows.where(F.lower(F.col("severity")).isin(*[s.lower() for s in severities]))

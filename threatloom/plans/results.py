@@ -98,7 +98,7 @@ def alert_summary(spark: SparkSession, tables: str) -> DataFrame:
     return al.alert_summary(recent_alerts(spark, tables))
 
 
-def ranked_alerts(spark: SparkSession, tables: str, severities: Sequence[str] = (), min_score: float | None = None,
+def ranked_alerts(spark: SparkSession, tables: str, severities: Sequence[str] = (), min_score: float | None = 0.0,
                   offset: int = 0, limit: int = 100) -> DataFrame:
     """A filtered page of alerts ranked by severity, score and time."""
     return al.ranked_alerts(_alerts(spark, tables), severities, min_score, offset, limit)
