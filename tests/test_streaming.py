@@ -116,3 +116,23 @@ def test_file_score_stream_scores_new_contents_once(spark, scratch):
     got = sinks.read_versions(spark, out).toPandas()
     assert sorted(got["sha256"]) == hashes[1:]
     assert sinks.read_snapshot(spark, table).count() == len(hashes) - 1
+
+
+def test_json_log_stream_sets_malformed_lines_aside(spark, scratch):
+    from threatloom.streaming.sources import json_log_stream
+
+    land = os.path.join(scratch, "land")
+    os.makedirs(land)
+    # made-up sensor lines for the test, one of them malformed
+    with open(os.path.join(land, "conn-1.log"), "w") as fh:
+        fh.write('{"ts": 1.0, "uid": "C1", "id.orig_h": "10.0.0.1", "id.resp_p": 80, "orig_bytes": 5}\n')
+        fh.write('{"ts": 2.0, "uid": "C2"\n')
+        fh.write('{"ts": 3.0, "uid": "C3", "id.orig_h": "10.0.0.2"}\n')
+    table, bad, ckpt = (os.path.join(scratch, n) for n in ("table", "bad", "ckpt"))
+    for q in sl.start_log_ingest({"conn": json_log_stream(spark, land, "conn", "malicious")}, table, ckpt,
+                                 quarantine=bad):
+        q.awaitTermination()
+    rows = spark.read.parquet(table).collect()
+    assert sorted(r["uid"] for r in rows) == ["C1", "C3"] and all(r["label"] == 1 for r in rows)
+    quarantined = spark.read.parquet(bad).collect()
+    assert len(quarantined) == 1 and "C2" in quarantined[0]["_corrupt_record"]

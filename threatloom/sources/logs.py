@@ -14,7 +14,7 @@ inference and a stray file cannot change a column's type.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,8 +95,8 @@ def normalize_numerics(df: DataFrame) -> DataFrame:
     return out
 
 
-def to_labelled(df: DataFrame, logtype: str) -> DataFrame:
-    """Project one typed log onto the unified labelled-log columns."""
+def to_labelled(df: DataFrame, logtype: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Project one typed log onto the unified labelled-log columns (plus ``extra``)."""
     df = normalize_numerics(df)
     cols = []
     for field in schemas.LABELLED_LOG.fields:
@@ -108,7 +108,7 @@ def to_labelled(df: DataFrame, logtype: str) -> DataFrame:
         else:
             c = _col_or(df, name, F.lit(None))
         cols.append(c.cast(field.dataType).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def union_logs(frames: Iterable[DataFrame]) -> DataFrame:

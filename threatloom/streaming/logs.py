@@ -15,8 +15,9 @@ def labelled_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
     """Union of log streams in the labelled-log shape plus ``event_time``."""
     frames = []
     for lt, df in streams.items():
-        bad = F.col("_corrupt_record") if "_corrupt_record" in df.columns else F.lit(None).cast("string")
-        frames.append(to_labelled(df, lt).withColumn("_corrupt_record", bad))
+        if "_corrupt_record" not in df.columns:
+            df = df.withColumn("_corrupt_record", F.lit(None).cast("string"))
+        frames.append(to_labelled(df, lt, extra=["_corrupt_record"]))
     rows = union_logs(frames)
     cols = [c for c in rows.columns if c != "_corrupt_record"]
     at = cols.index("ts") + 1
@@ -38,7 +39,8 @@ def start_log_ingest(streams: Mapping[str, DataFrame], table: str, checkpoint: s
     w = w.trigger(availableNow=True) if available_now else w
     queries = [w.start(table)]
     if quarantine is not None and any("_corrupt_record" in s.columns for s in streams.values()):
-        bad = rows.where(F.col("_corrupt_record").isNotNull()).select("logtype", "_corrupt_record")
+        bad = (rows.where(F.col("_corrupt_record").isNotNull())
+               .select("logtype", "dataset", "ts", "uid", "_corrupt_record"))
         q = bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
         q = q.trigger(availableNow=True) if available_now else q
         queries.append(q.start(quarantine))
