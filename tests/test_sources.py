@@ -30,7 +30,9 @@ def test_json_logs_with_dotted_names_round_trip(spark, scratch):
     ])
     _write_lines(os.path.join(cap, "dns.log"), [{"ts": 2.0, "uid": "C1", "id.orig_h": "10.0.0.1", "query": "a.example"}])
     out = logs.log_scan(spark, cap, "malicious").collect()
-    assert sorted(r["logtype"] for r in out) == ["conn", "conn", "dns"]
+    assert sorted(r["logtype"] for r in out) == ["conn", "dns"]
+    rejects = logs.log_scan_rejects(spark, cap, "malicious").collect()
+    assert [(r["logtype"], r["_corrupt_record"]) for r in rejects] == [("conn", "{not json")]
     conn = [r for r in out if r["logtype"] == "conn" and r["uid"] == "C1"][0]
     assert (conn["id_orig_h"], conn["id_resp_p"], conn["orig_bytes"], conn["label"]) == ("10.0.0.1", 80, 10.0, 1)
     dns = [r for r in out if r["logtype"] == "dns"][0]

@@ -127,15 +127,7 @@ def labelled_logs(logs: Mapping[str, DataFrame]) -> DataFrame:
     return union_logs(to_labelled(df, lt) for lt, df in logs.items())
 
 
-def log_scan(spark: SparkSession, dir_path: str, dataset: str) -> DataFrame:
-    """Read the JSON-lines sensor logs in one capture folder.
-
-    Reads exactly ``conn.log``, ``http.log``, ``dns.log`` and ``files.log``
-    (not recursive) with declared schemas; malformed lines are kept in
-    ``_corrupt_record`` rather than dropped.  Raises ``FileNotFoundError``
-    when the folder holds none of them.
-    """
-    frames = []
+def _raw_sensor_logs(spark: SparkSession, dir_path: str):
     for lt in schemas.LOG_TYPES:
         path = f"{dir_path.rstrip('/')}/{lt}.log"
         if not path_exists(spark, path):
@@ -145,7 +137,29 @@ def log_scan(spark: SparkSession, dir_path: str, dataset: str) -> DataFrame:
                .option("mode", "PERMISSIVE")
                .option("columnNameOfCorruptRecord", "_corrupt_record")
                .json(path))
-        frames.append(to_labelled(sanitize_columns(raw).withColumn("dataset", F.lit(dataset)), lt))
+        yield lt, sanitize_columns(raw)
+
+
+def log_scan(spark: SparkSession, dir_path: str, dataset: str) -> DataFrame:
+    """Read the JSON-lines sensor logs in one capture folder.
+
+    Reads exactly ``conn.log``, ``http.log``, ``dns.log`` and ``files.log``
+    (not recursive) with declared schemas.  Lines that do not parse are left
+    out of the result; :func:`log_scan_rejects` returns them.  Raises
+    ``FileNotFoundError`` when the folder holds none of the logs.
+    """
+    frames = [to_labelled(raw.where(F.col("_corrupt_record").isNull()).withColumn("dataset", F.lit(dataset)), lt)
+              for lt, raw in _raw_sensor_logs(spark, dir_path)]
+    if not frames:
+        raise FileNotFoundError(f"no sensor logs in {dir_path}")
+    return union_logs(frames)
+
+
+def log_scan_rejects(spark: SparkSession, dir_path: str, dataset: str) -> DataFrame:
+    """Lines of a capture folder's sensor logs that are not valid JSON records."""
+    frames = [raw.where(F.col("_corrupt_record").isNotNull())
+              .select(F.lit(lt).alias("logtype"), F.lit(dataset).alias("dataset"), "ts", "_corrupt_record")
+              for lt, raw in _raw_sensor_logs(spark, dir_path)]
     if not frames:
         raise FileNotFoundError(f"no sensor logs in {dir_path}")
     return union_logs(frames)
