@@ -132,7 +132,7 @@ def session_lineage(files_log: DataFrame, conn: DataFrame, http: DataFrame, dns:
     conns = conn.groupBy("uid").agg(F.min_by(F.struct("id_orig_h", "id_resp_h", "id_resp_p", "ts"), "ts").alias("c"))
     reqs = distinct_rows(http, ["uid", "host"]).groupBy("uid").agg(
         F.count(F.lit(1)).alias("http_requests"),
-        F.array_sort(F.collect_set(F.lower(F.col("host")))).alias("http_hosts"))
+        F.sort_array(F.collect_set(F.lower(F.col("host")))).alias("http_hosts"))
     lookups = distinct_rows(dns, ["uid"]).groupBy("uid").agg(F.count(F.lit(1)).alias("dns_queries"))
     j = (transfers.join(conns, "uid", "left").join(reqs, "uid", "left").join(lookups, "uid", "left"))
     return j.select(

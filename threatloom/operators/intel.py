@@ -29,10 +29,10 @@ def intel_enrich(files_log: DataFrame, intel: DataFrame) -> DataFrame:
                 .groupBy(F.col("key").alias("sha256")).agg(
                     F.count(F.lit(1)).alias("entries"),
                     F.bool_or("known_malicious").alias("known_malicious"),
-                    F.array_sort(F.collect_set("feed")).alias("sources"),
+                    F.sort_array(F.collect_set("feed")).alias("sources"),
                     # sets of tag lists de-duplicate map-side, so a hash reported by
                     # millions of entries carries only its distinct tag lists
-                    F.array_sort(F.array_distinct(F.flatten(F.collect_set("clean_tags")))).alias("tags"),
+                    F.sort_array(F.array_distinct(F.flatten(F.collect_set("clean_tags")))).alias("tags"),
                     F.min(date_or_instant(F.col("first_seen"))).alias("first_seen")))
     empty = F.array().cast("array<string>")
     return (network_hashes(files_log).join(per_hash, "sha256", "left")
