@@ -128,16 +128,18 @@ def labelled_logs(logs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _raw_sensor_logs(spark: SparkSession, dir_path: str):
+    # Lines are read as text and parsed with the declared schema; a line that
+    # does not parse keeps its text in _corrupt_record.  Parsing text (rather
+    # than scanning JSON) keeps that column usable in any query shape.
     for lt in schemas.LOG_TYPES:
         path = f"{dir_path.rstrip('/')}/{lt}.log"
         if not path_exists(spark, path):
             continue
         schema = schemas.sensor_schema(lt).add("_corrupt_record", "string")
-        raw = (spark.read.schema(schema)
-               .option("mode", "PERMISSIVE")
-               .option("columnNameOfCorruptRecord", "_corrupt_record")
-               .json(path))
-        yield lt, sanitize_columns(raw)
+        options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+        parsed = (spark.read.text(path).where(F.trim(F.col("value")) != F.lit(""))
+                  .select(F.from_json(F.col("value"), schema, options).alias("r")).select("r.*"))
+        yield lt, sanitize_columns(parsed)
 
 
 def log_scan(spark: SparkSession, dir_path: str, dataset: str) -> DataFrame:

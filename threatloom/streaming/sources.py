@@ -23,11 +23,16 @@ def log_table_stream(spark: SparkSession, path: str, logtype: str, max_files_per
 
 
 def json_log_stream(spark: SparkSession, path: str, logtype: str, dataset: str) -> DataFrame:
-    """Sensor JSON lines read as a stream; malformed lines keep ``_corrupt_record``."""
+    """Sensor JSON lines read as a stream; malformed lines keep their text in ``_corrupt_record``."""
+    lines = spark.readStream.text(path).where(F.trim(F.col("value")) != F.lit(""))
+    return _parse_sensor_json(lines.select(F.col("value").alias("_text")), logtype, dataset)
+
+
+def _parse_sensor_json(rows: DataFrame, logtype: str, dataset: str) -> DataFrame:
     schema = schemas.sensor_schema(logtype).add("_corrupt_record", "string")
-    raw = (spark.readStream.schema(schema).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
-    return sanitize_columns(raw).withColumn("dataset", F.lit(dataset))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    parsed = rows.select(F.from_json(F.col("_text"), schema, options).alias("r")).select("r.*")
+    return sanitize_columns(parsed).withColumn("dataset", F.lit(dataset))
 
 
 def kafka_log_stream(spark: SparkSession, servers: str, topic: str, logtype: str, dataset: str,
@@ -40,9 +45,4 @@ def kafka_log_stream(spark: SparkSession, servers: str, topic: str, logtype: str
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).options(**options).load())
-    text = F.col("value").cast("string")
-    parsed = F.from_json(text, schemas.sensor_schema(logtype), {"mode": "PERMISSIVE"})
-    rows = raw.select(parsed.alias("r"), text.alias("_text"))
-    cols = [F.col(f"r.`{f.name}`").alias(f.name) for f in schemas.sensor_schema(logtype).fields]
-    bad = F.when(F.col("r").isNull(), F.col("_text"))
-    return sanitize_columns(rows.select(*cols, bad.alias("_corrupt_record"))).withColumn("dataset", F.lit(dataset))
+    return _parse_sensor_json(raw.select(F.col("value").cast("string").alias("_text")), logtype, dataset)
