@@ -49,3 +49,40 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named Parquet table of a folder, with the session made ready for the jobs."""
     prepare_session(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def word_digests(text: Column) -> Column:
+    """64-bit digests of the words of a text, A to Z in lower case."""
+    return F.transform(words(lower_ascii(text)), lambda w: F.xxhash64(w))
+
+
+def no_rows(df: DataFrame) -> bool:
+    return not df.take(1)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node in ``links`` (a, b): root is the least node it can reach.
+
+    Alternates two steps until nothing changes: every node hands its greater
+    neighbours to the least one it knows, then its lesser ones.  A node with very
+    many neighbours is only ever aggregated, never gathered in one task.
+    """
+    def handed(edges: DataFrame, greater: bool) -> DataFrame:
+        both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        own = both if greater else both.filter("b < a")
+        least = own.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+        moved = own.filter("b > a") if greater else own
+        pairs = moved.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        if not greater:
+            pairs = pairs.union(least.select("a", F.col("least").alias("b")))
+        return pairs.filter("a <> b").distinct()
+
+    now, state = saved(links.select("a", "b").filter("a <> b").distinct(), "links"), None
+    while True:
+        now = saved(handed(handed(now, True), False), "links")
+        mark = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if tuple(mark) == state:
+            break
+        state = tuple(mark)
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
