@@ -72,31 +72,31 @@ class ItemGroup:
     def __init__(self, members: list[tuple[int, np.ndarray]], vocabulary: np.ndarray):
         self.members, self.length = members, len(members[0][1])
         self.edits = allowed(self.length)
-        codes = [np.searchsorted(vocabulary, m) + 1 for _, m in members]
-        self.foreign = np.ones(len(vocabulary) + 1, bool)
-        self.foreign[np.concatenate(codes)] = False
+        own = np.unique(np.concatenate([m for _, m in members]))
+        # the group's own words count from 1; all others are 0, the filler comes last
+        self.own = np.zeros(len(vocabulary) + 1, np.int16 if len(own) < 30_000 else np.int32)
+        self.own[np.searchsorted(vocabulary, own) + 1] = np.arange(1, len(own) + 1)
         rng = np.random.default_rng(self.length)
         steps = 3 * self.length // 2
-        self.moves = rng.integers(0, 2, (WALKS, steps, len(vocabulary) + 2), dtype=np.uint8)
+        self.moves = rng.integers(0, 2, (WALKS, steps, len(own) + 2), dtype=np.uint8)
         self.places = np.sort(rng.integers(0, steps, (WALKS, KEYS, PLACES)), axis=2)
-        text = np.concatenate(codes)
+        text = np.concatenate([np.searchsorted(own, m) + 1 for _, m in members])
         starts = np.arange(len(members)) * self.length
         self.keys = self.walk_keys(text, starts, starts + self.length)
 
     def walk_keys(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Keys (walk, key, window) of windows; past the end a walk reads one filler word."""
         filler, out = self.moves.shape[2] - 1, np.zeros((WALKS, KEYS, len(starts)), np.int64)
-        padded = np.r_[codes, 0]
         for k in range(WALKS):
             at, seen = starts.copy(), []
             for step in range(self.moves.shape[1]):
-                word = np.where(at < ends, padded[np.minimum(at, len(codes))], filler)
+                word = np.where(at < ends, codes[np.minimum(at, len(codes) - 1)], filler)
                 seen.append(word)
                 at = at + self.moves[k, step][word]
             walked = np.stack(seen)
             for j, places in enumerate(self.places[k]):
                 for p in places:
-                    out[k, j] = out[k, j] * filler * 2 + walked[p]
+                    out[k, j] = out[k, j] * (filler + 1) + walked[p]
         return out
 
     def candidates(self, codes: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -104,7 +104,9 @@ class ItemGroup:
         width = self.length - self.edits
         if len(codes) < width:
             return
-        foreign = np.r_[0, np.cumsum(self.foreign[codes], dtype=np.int32)]
+        codes = self.own[codes]
+        foreign = np.zeros(len(codes) + 1, np.int32)
+        np.cumsum(codes == 0, out=foreign[1:])
         starts = np.flatnonzero(foreign[width:] - foreign[:-width] <= self.edits)
         close = ends[np.searchsorted(ends, starts, "right")]
         fits = starts + width <= close
