@@ -1,2 +1,181 @@
-def page_texts(spark, tables):
-    raise NotImplementedError
+"""Main text of web pages.
+
+Markup decides first: an article or main element holds the text, and menus,
+headers, footers, sidebars, notices, adverts, forms and comments do not.  Pages
+without such an element keep what markup leaves open, less the boilerplate of their
+host.  For that the token streams of a host's pages are laid end to end and their
+suffixes ranked by prefix doubling; runs of tokens found on several distinct pages
+are removed and the unique runs stay.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from html.parser import HTMLParser
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from threatloom.llm.common import saved, table
+
+#: Elements that never hold the main text, and elements that do.
+ASIDE = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "button", "select",
+         "textarea", "iframe", "svg", "dialog", "menu", "head", "title"}
+MAIN = {"article", "main"}
+
+#: Elements that stand in a line of text; all others begin and end a block.
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
+          "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
+EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+
+#: Words in class, id and role attributes that mark a part as not the main text.
+MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "comment", "comments", "consent", "cookie",
+         "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
+         "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+
+#: A run of this many tokens on this many pages of one part of a host is boilerplate.
+RUN_TOKENS, RUN_PAGES = 8, 3
+
+#: Pages of a host whose streams are ranked together.  Boilerplate shows in every part.
+PART_PAGES = 2_000
+
+
+class PageReader(HTMLParser):
+    """Collects the blocks of a page as (text, whether it lies in the main element)."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.blocks: list[tuple[str, bool]] = []
+        self.text: list[str] = []
+        self.open: list[tuple[str, bool, bool]] = []  # element, left out, in the main element
+
+    def state(self) -> tuple[bool, bool]:
+        return self.open[-1][1:] if self.open else (False, False)
+
+    def end_block(self) -> None:
+        text = " ".join("".join(self.text).split())
+        if text:
+            self.blocks.append((text, self.state()[1]))
+        self.text = []
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in INLINE:
+            self.end_block()
+            if self.open and self.open[-1][0] == "p":
+                self.open.pop()
+        elif tag == "br":
+            self.text.append(" ")
+        if tag in EMPTY:
+            return
+        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("-", " ").replace("_", " ").split()}
+        out, main = self.state()
+        marked = tag in ASIDE or bool(named & MARKS) or tag == "header" and not main
+        if marked or tag not in INLINE:
+            if marked and tag in INLINE:
+                self.end_block()
+            self.open.append((tag, out or marked, main or tag in MAIN and not out))
+
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self.handle_starttag(tag, attrs)
+        self.handle_endtag(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag not in INLINE:
+            self.end_block()
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == tag:
+                if tag in INLINE:
+                    self.end_block()
+                del self.open[i:]
+                return
+            if self.open[i][0] in MAIN:  # nothing inside ends the main element but its own end
+                return
+
+    def handle_data(self, data: str) -> None:
+        if not self.state()[0]:
+            self.text.append(data)
+
+    def unknown_decl(self, data: str) -> None:
+        pass
+
+
+def page_blocks(html: str) -> tuple[list[str], bool]:
+    """The blocks of a page, and whether they come from its main element."""
+    reader = PageReader()
+    reader.feed(html)
+    reader.close()
+    reader.end_block()
+    main = [t for t, inside in reader.blocks if inside]
+    return (main, True) if main else ([t for t, _ in reader.blocks], False)
+
+
+def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        read = [page_blocks(h or "") for h in batch["html"]]
+        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "_row": batch["_row"],
+                            "blocks": [b for b, _ in read], "settled": [s for _, s in read]})
+
+
+def repeated_tokens(streams: list[list[str]], run: int = RUN_TOKENS, pages: int = RUN_PAGES) -> list[np.ndarray]:
+    """Per page, which tokens lie in a run of ``run`` tokens found on at least ``pages`` pages.
+
+    Suffixes of all streams are ranked by their first 1, 2, 4, ... tokens; ``run`` is a power of two.
+    """
+    page = np.repeat(np.arange(len(streams)), [len(s) for s in streams])
+    if not len(page):
+        return [np.zeros(0, bool) for _ in streams]
+    rank = np.unique(np.array([t for s in streams for t in s], dtype=object).astype(str), return_inverse=True)[1].astype(np.int64) + 1
+    size = 1
+    while size < run:
+        ahead = np.zeros(len(rank), np.int64)
+        ahead[:-size] = np.where(page[size:] == page[:-size], rank[size:], 0)
+        alive = (rank > 0) & (ahead > 0)
+        rank = np.where(alive, np.unique(rank * (len(rank) + 2) + ahead, return_inverse=True)[1] + 1, 0)
+        size *= 2
+    seen = np.unique(np.column_stack([rank, page]), axis=0)[:, 0]
+    common = np.bincount(seen, minlength=rank.max() + 1) >= pages
+    common[0] = False
+    steps = np.zeros(len(rank) + run, np.int64)
+    starts = np.flatnonzero(common[rank])
+    np.add.at(steps, starts, 1)
+    np.add.at(steps, starts + run, -1)
+    covered = np.cumsum(steps)[:len(rank)] > 0
+    return np.split(covered, np.cumsum([len(s) for s in streams])[:-1])
+
+
+def _without_boilerplate(rows: pd.DataFrame) -> pd.DataFrame:
+    streams = [[t for b in blocks for t in b.split()] for blocks in rows["blocks"]]
+    out = []
+    for blocks, covered in zip(rows["blocks"], repeated_tokens(streams), strict=True):
+        kept, at = [], 0
+        for b in blocks:
+            tokens = b.split()
+            kept.append(" ".join(t for t, c in zip(tokens, covered[at:at + len(tokens)], strict=True) if not c))
+            at += len(tokens)
+        out.append([b for b in kept if b])
+    return rows[["page_id", "url"]].assign(blocks=out)
+
+
+def main_texts(pages: DataFrame) -> DataFrame:
+    """One row (page_id, url, text, n_chars) per page: its main blocks joined by blank lines.
+
+    NULL and empty pages have an empty text, repeated rows get one row each, and an
+    empty table gives no rows.
+    """
+    read = saved(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.xxhash64("page_id", "html").alias("_row"))
+                 .mapInPandas(_read, "page_id long, url string, _row long, blocks array<string>, settled boolean"), "page-blocks")
+    host = F.coalesce(F.regexp_extract("url", r"^[a-z]+://([^/?#]+)", 1), F.lit(""))
+    unsettled = read.filter("NOT settled").withColumn("_host", host)
+    parts = unsettled.groupBy("_host").agg(F.ceil(F.count(F.lit(1)) / PART_PAGES).alias("_parts"))
+    cleaned = (unsettled.join(parts, "_host").withColumn("_part", F.pmod("_row", F.col("_parts")))
+               .groupBy("_host", "_part").applyInPandas(_without_boilerplate, "page_id long, url string, blocks array<string>"))
+    text = F.array_join("blocks", "\n\n")
+    return read.filter("settled").select("page_id", "url", "blocks").union(cleaned).select(
+        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every page."""
+    return main_texts(table(spark, tables, "pages"))

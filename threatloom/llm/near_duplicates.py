@@ -174,7 +174,7 @@ def similar_links(docs: DataFrame, sketched: DataFrame, size: int, similarity: i
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            size: int = 5, similarity: int = 80) -> DataFrame:
-    """One row (doc_id, n_shingles, component_id, kept, text_key) per input row.
+    """One row (doc_id, n_shingles, component_id, kept, text_key, class_key) per input row.
 
     Documents whose sets of ``size``-word shingles are at least ``similarity``
     percent alike are linked; ``component_id`` is the least doc_id that links
@@ -193,13 +193,29 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sets = sketched.groupBy("set_id").agg(F.min("_id").alias("least")).filter("set_id IS NOT NULL")
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     classes = saved(placed.join(placed.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-                    .select("set_id", "component_id"), "classes")
+                    .select("set_id", "component_id", F.col("root").alias("class_key")), "classes")
     found = sketched.drop("bands").join(classes, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("_id")).otherwise(F.col("component_id"))
     return found.select(F.col("_id").alias("doc_id"), "n_shingles", component.alias("component_id"),
-                        F.col("_id").eqNullSafe(component).alias("kept"), F.col("_key").alias("text_key"))
+                        F.col("_id").eqNullSafe(component).alias("kept"), F.col("_key").alias("text_key"), "class_key")
+
+
+def one_of_each(docs: DataFrame, size: int = 5, similarity: int = 80) -> DataFrame:
+    """The first document of each near-duplicate class, with its columns unchanged.
+
+    Documents without words are in no class; of those, and of repeated rows, one
+    of each id and text stays.
+    """
+    row = F.xxhash64("doc_id", "text_key")
+    classes = near_duplicate_classes(docs, size=size, similarity=similarity)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "text_key"))
+    kept = (classes.groupBy(F.coalesce("class_key", row.cast("string").cast("binary"))).agg(first.alias("r"))
+            .select(F.xxhash64("r.doc_id", "r.text_key").alias("_key")).distinct())
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"),
+                      F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_key"))
+    return own.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("_doc.*")
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate classes of all documents on two-word shingles."""
-    return near_duplicate_classes(table(spark, tables, "documents"), size=2).drop("text_key")
+    return near_duplicate_classes(table(spark, tables, "documents"), size=2).drop("text_key", "class_key")

@@ -91,15 +91,11 @@ def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          batch.column("words"), batch.column("places"), strict=True):
             w = row.values.to_numpy(zero_copy_only=False).view(np.uint64)
             n = len(w) - WINDOW + 1
-            p = places.values.to_numpy(zero_copy_only=False).astype(np.int64)
-            steps = np.zeros(n + 1, np.int64)
-            np.add.at(steps, np.maximum(p - (WINDOW - TOP), 0), 1)
-            np.add.at(steps, np.minimum(p + 1, n), -1)
-            at = np.flatnonzero(np.cumsum(steps[:n]) > 0)
-            names = []
-            for salt in (0, 0x9E3779B97F4A7C15):
-                r = _runs(w ^ np.uint64(salt), 32)
-                names.append(_mixed(r[32][at] * np.uint64(3) + r[16][at + 32] * np.uint64(5) + r[2][at + 48]).view(np.int64))
+            runs = [_runs(w ^ np.uint64(salt), 32) for salt in (0, 0x9E3779B97F4A7C15)]
+            # in a repeat, the place with the least digest is shared too
+            least = _sliding(runs[0][TOP], WINDOW - TOP + 1, np.minimum)[:n]
+            at = np.flatnonzero(np.isin(least, runs[0][TOP][places.values.to_numpy(zero_copy_only=False)]))
+            names = [_mixed(r[32][at] * np.uint64(3) + r[16][at + 32] * np.uint64(5) + r[2][at + 48]).view(np.int64) for r in runs]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names[0]), pa.array(names[1]), pa.array(np.full(len(at), doc, np.int64)),
                  pa.array(np.full(len(at), key, np.int64)), pa.array(at.astype(np.int32))], names=["a", "b", "_doc", "_key", "at"])
@@ -143,15 +139,17 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     places = saved(own.select("_doc", "_key", digests.alias("words")).mapInArrow(
         _top_nodes, "node long, _doc long, _key long, at int"), "top-nodes")
-    shared = (places.groupBy("node").agg(F.min("_doc").alias("lo"), F.max("_doc").alias("hi"))
-              .filter("lo < hi").select("node"))
+    # written first, so that the joins below can split a node that very many places share
+    shared = saved(places.groupBy("node").agg(F.min("_doc").alias("lo"), F.max("_doc").alias("hi"))
+              .filter("lo < hi").select("node"), "shared-nodes")
     open_ = (places.join(shared, "node").join(about.filter("_copy").select("_key").distinct(), "_key", "left_anti")
              .groupBy("_key").agg(F.collect_set("at").alias("places")))
     texts = saved(own.join(open_, "_key").dropDuplicates(["_key"]), "shared-texts")
 
     deep = saved(texts.select("_doc", "_key", digests.alias("words"), "places").mapInArrow(
         _deep_nodes, "a long, b long, _doc long, _key long, at int"), "deep-nodes")
-    least = deep.groupBy("a", "b").agg(F.min("_doc").alias("first"), F.max("_doc").alias("_last")).filter("first < _last")
+    least = saved(deep.groupBy("a", "b").agg(F.min("_doc").alias("first"), F.max("_doc").alias("_last"))
+                  .filter("first < _last"), "repeated-nodes")
     found = (deep.join(least.drop("_last"), ["a", "b"]).filter("first < _doc")
              .groupBy("_key").agg(F.collect_set("at").alias("starts")))
     cut = texts.select("_key", "_text").join(found, "_key").mapInPandas(
