@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -51,7 +52,12 @@ def test_window_stream_equals_batch_with_late_rows(spark, scratch):
     folders = {}
     for lt, df in logs.items():
         folders[lt] = os.path.join(scratch, lt)
-        _split_table(df, folders[lt], 2)
+        if lt == "dns":  # one log far behind the others: five files in order of time
+            timed = df.withColumn("_part", F.ntile(5).over(Window.orderBy("ts")))
+            for i in range(1, 6):
+                timed.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(folders[lt], f"part{i}"))
+        else:
+            _split_table(df, folders[lt], 1)
     rare = ho.rare_ports(ho.host_log_rows(logs))
     out, ckpt = os.path.join(scratch, "windows"), os.path.join(scratch, "ckpt")
 
@@ -61,11 +67,12 @@ def test_window_stream_equals_batch_with_late_rows(spark, scratch):
 
     run()
     # an end-of-input row far in the future closes every window; its own window never closes
-    schema = schemas.table_schema("conn")
-    vals = {f.name: None for f in schema.fields}
-    vals.update(ts=4102444800.0, uid="end", id_orig_h="end.invalid")
-    spark.createDataFrame([tuple(vals[f.name] for f in schema.fields)], schema).coalesce(1) \
-        .write.parquet(os.path.join(folders["conn"], "part9"))
+    for lt, folder in folders.items():
+        schema = schemas.table_schema(lt)
+        vals = {f.name: None for f in schema.fields}
+        vals.update(ts=4102444800.0, uid="end", id_orig_h="end.invalid")
+        spark.createDataFrame([tuple(vals[f.name] for f in schema.fields)], schema).coalesce(1) \
+            .write.parquet(os.path.join(folder, "part9"))
     run()
     got = {(r["ip"], r["time_window_start"]): r for r in spark.read.parquet(out).collect()}
     want = {(r["ip"], r["time_window_start"]): r for r in hosts.windowed_host_features(spark, tables).collect()}

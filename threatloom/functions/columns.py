@@ -113,18 +113,27 @@ def round_half_up_2(x: Column) -> Column:
     return F.round(x.cast("decimal(38,18)"), 2).cast("decimal(38,2)").cast("string")
 
 
+#: A date, alone or with a time to the minute or finer and an offset.
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
+
+
+def _iso(text: Column) -> Column:
+    # the cast alone would also take '2026' or '12:30' for an instant
+    return F.when(F.trim(text).rlike(ISO_SHAPE), F.trim(text).try_cast("timestamp"))
+
+
 def iso_instant(ts: Column) -> Column:
     """Parse ISO 8601 text to a timestamp; no offset means UTC; bad text gives NULL.
 
     Spark's own text-to-timestamp conversion accepts the ISO forms ('T' or
     space separator, up to six fractional digits, 'Z' or '+hh:mm' offsets).
     """
-    return F.trim(ts).try_cast("timestamp")
+    return _iso(ts)
 
 
 def date_or_instant(s: Column) -> Column:
     """Parse a date (midnight UTC) or an ISO instant; anything else gives NULL."""
-    return F.trim(s).try_cast("timestamp")
+    return _iso(s)
 
 
 def nan_high_order(score: Column) -> Column:

@@ -13,8 +13,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.clustering import KMeans
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,13 +26,9 @@ from threatloom.operators.common import first_row
 from threatloom.operators.hosts import FEATURE_COLUMNS
 from threatloom.sources.sinks import read_snapshot, write_snapshot
 
-#: Rows per partition when fitting k-means (one row is a few dozen bytes).
-ROWS_PER_FIT_PARTITION = 100_000
-
 #: Clustering settings of the host scorer.
 KMEANS_K = 2
 KMEANS_MAX_ITER = 50
-KMEANS_SEED = 42
 
 
 @dataclass
@@ -91,31 +89,49 @@ def standardize_columns(cols: Sequence[str], means: Sequence[float], sds: Sequen
     return out
 
 
-def fit_kmeans(df: DataFrame, vec_cols: Sequence[str], key: str = "ip", k: int = KMEANS_K,
-               max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED,
-               partitions: int | None = None) -> tuple[list[list[float]], int]:
+def _start_centres(data: DataFrame, k: int) -> list[list[float]]:
+    """First centres by a fixed rule: the means of ``k`` bands of distance from the overall mean.
+
+    Bands are as wide as the mean distance; an empty one starts at the
+    farthest row.  Nothing depends on how the rows are partitioned.
+    """
+    mean = first_row(data.agg(Summarizer.mean(F.col("features")).alias("m")))["m"]
+    point = vector_to_array("features")
+    gap = F.zip_with(point, F.array(*[F.lit(float(x)) for x in mean]), lambda x, m: (x - m) * (x - m))
+    away = F.sqrt(F.aggregate(gap, F.lit(0.0), lambda total, x: total + x))
+    rows = data.withColumn("away", away)
+    far = first_row(rows.agg(F.avg("away").alias("mean"), F.max(F.struct("away", point.alias("p"))).alias("last")))
+    band = F.least(F.floor(F.col("away") / F.lit(far["mean"] or 1.0)), F.lit(k - 1)).cast("int")
+    found = rows.groupBy(band.alias("band")).agg(Summarizer.mean(F.col("features")).alias("m")).collect()
+    means = {r["band"]: [float(x) for x in r["m"]] for r in found}
+    return [means.get(i, [float(x) for x in far["last"]["p"]]) for i in range(k)]
+
+
+def fit_kmeans(df: DataFrame, vec_cols: Sequence[str], k: int = KMEANS_K,
+               max_iter: int = KMEANS_MAX_ITER) -> tuple[list[list[float]], int]:
     """Fit k-means and return centres ordered by coordinates, plus iterations.
 
-    MLlib's k-means|| initialisation samples per partition, so the same rows
-    in another partitioning give another fit.  Rows are therefore hashed by
-    ``key`` into a number of partitions fixed by the row count (about
-    ``ROWS_PER_FIT_PARTITION`` each, at most the shuffle partitions) and
-    sorted before fitting; every Lloyd iteration is one pass over them.
-    ``tol=0`` iterates to an exact fixed point (or ``max_iter``), so every
-    centre is the mean of the rows nearest to it.
+    Starts from centres that the data alone decide, so the fit is the same
+    however the rows are partitioned.  Each step is one aggregate with a row
+    per cluster; steps end when the centres stand still, so every centre is
+    the mean of the rows nearest to it, or after ``max_iter``.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        rows = int(first_row(df.agg(F.count(F.lit(1)).alias("n")))["n"])
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-        partitions = max(1, min(cap, math.ceil(rows / ROWS_PER_FIT_PARTITION)))
-    n = partitions
     data = (VectorAssembler(inputCols=list(vec_cols), outputCol="features")
-            .transform(df.select(key, *vec_cols))
-            .repartition(n, key).sortWithinPartitions(key))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol="features").fit(data)
-    centres = sorted([[float(v) for v in c] for c in model.clusterCenters()])
-    return centres, int(model.summary.numIter)
+            .transform(df.select(*vec_cols)).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        if data.isEmpty():
+            return [[0.0] * len(vec_cols)] * k, 0
+        centres, steps, moved = _start_centres(data, k), 0, True
+        while moved and steps < max_iter:
+            rows = (assign_clusters(data, vec_cols, centres).groupBy("cluster")
+                    .agg(Summarizer.mean(F.col("features")).alias("m")).collect())
+            means = {r["cluster"]: [float(x) for x in r["m"]] for r in rows}
+            new = [means.get(i, c) for i, c in enumerate(centres)]
+            moved = any(abs(x - y) > 1e-9 for a, b in zip(new, centres) for x, y in zip(a, b))
+            centres, steps = new, steps + 1
+    finally:
+        data.unpersist()
+    return sorted(centres), steps
 
 
 def _sq_dist(vec: Sequence[Column], centre: Sequence[float]) -> Column:
@@ -146,13 +162,13 @@ def with_cluster_sizes(df: DataFrame, cluster_col: str = "cluster") -> DataFrame
 
 
 def fit_host_model(features: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS, key: str = "ip",
-                   k: int = KMEANS_K, max_iter: int = KMEANS_MAX_ITER, seed: int = KMEANS_SEED,
+                   k: int = KMEANS_K, max_iter: int = KMEANS_MAX_ITER,
                    version: str = "kmeans-1") -> HostModel:
     """Fit the scaler and the k-means centres on a host feature table."""
     means, sds = fit_scaler(features, cols)
     z = features.select(key, *standardize_columns(cols, means, sds))
     zcols = [f"z_{c}" for c in cols]
-    centres, iters = fit_kmeans(z, zcols, key=key, k=k, max_iter=max_iter, seed=seed)
+    centres, iters = fit_kmeans(z, zcols, k=k, max_iter=max_iter)
     return HostModel(list(cols), means, sds, centres, iters, version)
 
 

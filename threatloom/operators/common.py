@@ -1,27 +1,10 @@
-"""Small helpers shared by operators: size-checked broadcasts and scalars."""
+"""Small helpers shared by operators: scalars and ranks within groups."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest side, in rows, that a join broadcasts after counting it.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist ``df``, count it, and hint a broadcast only when it is small.
-
-    Above ``max_rows`` the persisted frame is returned without a hint, so the
-    join falls back to a shuffle join instead of shipping an unbounded table
-    to every executor.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.count()
-    return F.broadcast(kept) if n <= max_rows else kept
-
-
 def first_row(df: DataFrame):
     """The single row of a one-row aggregate (a bounded driver read)."""
     rows = df.take(1)

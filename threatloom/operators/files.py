@@ -66,6 +66,12 @@ def string_statistics(files: DataFrame) -> DataFrame:
                     .otherwise(F.lit(0.0)).alias("avg_string_length")))
 
 
+def content_identity(files: DataFrame) -> DataFrame:
+    """Size, copies and first path of each distinct content, without the content."""
+    return file_identity(files).groupBy("sha256").agg(
+        F.first("size").alias("size"), F.count(F.lit(1)).alias("copies"), F.min("path").alias("first_path"))
+
+
 def content_store(files: DataFrame) -> DataFrame:
     """One row per distinct content, addressed as ``<sha256>.bin``.
 
@@ -102,8 +108,8 @@ def _null_if_empty(name: str):
 def file_catalog(files_log: DataFrame, carved: DataFrame) -> DataFrame:
     """One row per (transfer, sender, receiver) with hash, size and carved path."""
     transfers = (files_log.distinct()
-                 .withColumn("src_ip", F.explode_outer(_null_if_empty("tx_hosts")))
-                 .withColumn("dst_ip", F.explode_outer(_null_if_empty("rx_hosts"))))
+                 .withColumn("src_ip", F.explode_outer(F.array_distinct(_null_if_empty("tx_hosts"))))
+                 .withColumn("dst_ip", F.explode_outer(F.array_distinct(_null_if_empty("rx_hosts")))))
     c = carved_by_fuid(carved).select("fuid", "file_path", "carved_size")
     return (transfers.join(c, "fuid", "left")
             .select("fuid", "src_ip", "dst_ip", "sha256", "mime_type",
@@ -129,6 +135,9 @@ def session_lineage(files_log: DataFrame, conn: DataFrame, http: DataFrame, dns:
     is never multiplied.
     """
     transfers = files_log.dropDuplicates(["fuid"]).select("fuid", "uid", "sha256")
+    # only the connections that carried a file: all logs are cut to them before any aggregate
+    used = files_log.select("uid").where(F.col("uid").isNotNull()).distinct()
+    conn, http, dns = (df.join(used, "uid", "left_semi") for df in (conn, http, dns))
     conns = conn.groupBy("uid").agg(F.min_by(F.struct("id_orig_h", "id_resp_h", "id_resp_p", "ts"), "ts").alias("c"))
     reqs = distinct_rows(http, ["uid", "host"]).groupBy("uid").agg(
         F.count(F.lit(1)).alias("http_requests"),

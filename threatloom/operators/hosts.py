@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatloom.functions.columns import FAILED_CONN_STATES, char_entropy
-from threatloom.operators.common import broadcast_if_small
 from threatloom.sources.logs import event_time, label_of
 
 #: A destination port is rare when seen in fewer log rows than this.
@@ -39,7 +38,7 @@ def host_log_rows(logs: Mapping[str, DataFrame], logtypes=FEATURE_LOGTYPES) -> D
     """Bag union of the feature logs, projected to the feature inputs.
 
     Columns: ip, dst, port, orig_bytes, resp_bytes (conn only), label,
-    is_dns, dns_entropy (DNS rows only), ts.  NULL-host rows are kept: they
+    is_dns, dns_entropy (DNS rows only), ts, and event_time where the logs have it.  NULL-host rows are kept: they
     count towards port rarity.
     """
     frames = []
@@ -57,6 +56,7 @@ def host_log_rows(logs: Mapping[str, DataFrame], logtypes=FEATURE_LOGTYPES) -> D
             F.lit(is_dns).alias("is_dns"),
             (char_entropy(F.col("query")) if is_dns else F.lit(None).cast("double")).alias("dns_entropy"),
             F.col("ts").alias("ts"),
+            *([F.col("event_time")] if "event_time" in df.columns else []),
         ))
     out = frames[0]
     for f in frames[1:]:
@@ -75,10 +75,10 @@ def rare_ports(rows: DataFrame, threshold: int = RARE_PORT_THRESHOLD) -> DataFra
 def with_rare_flag(rows: DataFrame, rare: DataFrame) -> DataFrame:
     """Add boolean ``rare_port`` to each row by joining the rare-port list.
 
-    The list holds at most one row per distinct port; it is counted and
-    broadcast when small, and shuffle-joined otherwise.
+    The list holds at most one row per distinct port; Spark broadcasts it
+    when its size allows and shuffle-joins it otherwise.
     """
-    flags = broadcast_if_small(rare.select(F.col("id_resp_p").alias("port"), F.lit(True).alias("rare_port")))
+    flags = rare.select(F.col("id_resp_p").alias("port"), F.lit(True).alias("rare_port"))
     return (rows.join(flags, on="port", how="left")
             .withColumn("rare_port", F.coalesce(F.col("rare_port"), F.lit(False))))
 

@@ -95,7 +95,7 @@ def file_report(files_log: DataFrame, carved: DataFrame, snapshot: DataFrame) ->
 
 
 def _hex64(c):
-    return c.rlike("^[0-9a-f]{64}$")
+    return c.rlike(r"^[0-9a-f]{64}\z")
 
 
 def integrity_audit(conn: DataFrame, http: DataFrame, dns: DataFrame, files_log: DataFrame,
@@ -115,14 +115,15 @@ def integrity_audit(conn: DataFrame, http: DataFrame, dns: DataFrame, files_log:
     mismatch = (ident.join(logged, "fuid", "inner")
                 .where(F.col("logged_sha256").isNotNull() & (F.col("logged_sha256") != F.col("sha256"))).select("path"))
     orphan = ident.join(logged, "fuid", "left_anti").select("path")
-    conn_uids = conn.select("uid").where(F.col("uid").isNotNull()).distinct()
+    # one pass over the connections serves all three link checks
+    conn_ts = (conn.where(F.col("uid").isNotNull()).groupBy("uid").agg(F.min("ts").alias("conn_ts")).checkpoint())
+    conn_uids = conn_ts.select("uid")
     no_conn = (logged.where(F.col("uid").isNotNull()).join(conn_uids, "uid", "left_anti").select("fuid"))
     http_orphan = http.select("uid").where(F.col("uid").isNotNull()).join(conn_uids, "uid", "left_anti")
     conn_hosts = conn.select(F.col("id_orig_h").alias("ip")).where(F.col("ip").isNotNull()).distinct()
     missing_hosts = history.select("ip").join(conn_hosts, "ip", "left_anti")
     logged_hashes = files_log.select("sha256").where(F.col("sha256").isNotNull()).distinct()
     unseen = score_writes.select("sha256").join(logged_hashes, "sha256", "left_anti")
-    conn_ts = conn.groupBy("uid").agg(F.min("ts").alias("conn_ts"))
     early = (logged.join(conn_ts, "uid", "inner").where(F.col("ts") < F.col("conn_ts")).select("fuid"))
     parts = [
         one("null_source_rows", null_src),

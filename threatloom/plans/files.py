@@ -44,12 +44,14 @@ def content_store(spark: SparkSession, tables: str, out_dir: str | None = None)
     """
     root = out_dir or warehouse_dir(spark)
     store = f"{root}/content_store"
-    distinct = fo.content_store(_carved(spark, tables)).persist()
-    new = distinct
+    carved = _carved(spark, tables)
+    new = fo.content_store(carved)
     if sinks.path_exists(spark, store):
-        new = distinct.join(spark.read.parquet(store).select("sha256"), "sha256", "left_anti")
+        new = new.join(spark.read.parquet(store).select("sha256"), "sha256", "left_anti")
     new.select("sha256", "blob_name", "size", "content").write.mode("append").parquet(store)
-    return distinct
+    stored = spark.read.parquet(store).select("sha256", "blob_name", "content")
+    return fo.content_identity(carved).join(stored, "sha256").select(
+        "sha256", "blob_name", "size", "copies", "first_path", "content")
 
 
 def file_catalog(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threatloom.plans.models import DEFAULT_RUN_TS, trained_classifier
 from threatloom.session import new_run_dir, table_path, warehouse_dir
 from threatloom.sources import schemas, sinks
-from threatloom.sources.logs import read_table
+from threatloom.sources.logs import labelled_logs, read_log_tables, read_table
 from threatloom.streaming import alerts as sa
 from threatloom.streaming import files as sf
 from threatloom.streaming import logs as sl
@@ -39,13 +39,18 @@ def log_streams(spark: SparkSession, tables: str, logtypes=("conn", "http", "dns
     return {lt: log_table_stream(spark, stream_path(spark, table_path(tables, f"{lt}_log")), lt) for lt in logtypes}
 
 
-def stream_logs(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the four logs as streams into the labelled log table."""
-    run = new_run_dir(out_dir or warehouse_dir(spark), "stream_logs")
+def stream_logs(spark: SparkSession, tables: str, out_dir: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """Ingest the four logs as streams into the labelled log table.
+
+    A job given the ``run_dir`` of a stopped one goes on from its checkpoint.
+    """
+    run = run_dir or new_run_dir(out_dir or warehouse_dir(spark), "stream_logs")
     for q in sl.start_log_ingest(log_streams(spark, tables), f"{run}/table", f"{run}/checkpoint",
                                  quarantine=f"{run}/quarantine"):
         q.awaitTermination()
-    return spark.read.parquet(f"{run}/table").select(*STREAM_LOG_COLUMNS)
+    # declared types: a capture named '007' stays text
+    schema = labelled_logs(read_log_tables(spark, tables)).schema.add("event_time", "timestamp")
+    return spark.read.schema(schema).parquet(f"{run}/table").select(*STREAM_LOG_COLUMNS)
 
 
 STREAM_SCORE_SCHEMA = ("sha256 string, size bigint, entropy double, raw_prob double, malware_prob double, "
@@ -54,10 +59,13 @@ STREAM_SCORE_SCHEMA = ("sha256 string, size bigint, entropy double, raw_prob dou
 
 
 def stream_file_scores(spark: SparkSession, tables: str, run_ts: float = DEFAULT_RUN_TS,
-                       out_dir: str | None = None) -> DataFrame:
-    """Score carved files as they arrive, skipping hashes already scored."""
+                       out_dir: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """Score carved files as they arrive, skipping hashes already scored.
+
+    A job given the ``run_dir`` of a stopped one goes on from its checkpoint.
+    """
     root = out_dir or warehouse_dir(spark)
-    run = new_run_dir(root, "stream_file_scores")
+    run = run_dir or new_run_dir(root, "stream_file_scores")
     clf = trained_classifier(spark, tables, out_dir)
     files = table_stream(spark, stream_path(spark, table_path(tables, "extracted_files")), schemas.EXTRACTED_FILES)
     known = read_table(spark, tables, "score_writes", schemas.SCORE_WRITES).select("sha256")
@@ -70,9 +78,12 @@ def stream_file_scores(spark: SparkSession, tables: str, run_ts: float = DEFAULT
 
 
 def stream_alerts(spark: SparkSession, tables: str, run_ts: float = DEFAULT_RUN_TS,
-                  out_dir: str | None = None) -> DataFrame:
-    """Keep correlated alerts current from streams of transfers, scores and host scores."""
-    run = new_run_dir(out_dir or warehouse_dir(spark), "stream_alerts")
+                  out_dir: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """Keep correlated alerts current from streams of transfers, scores and host scores.
+
+    A job given the ``run_dir`` of a stopped one goes on from its checkpoint.
+    """
+    run = run_dir or new_run_dir(out_dir or warehouse_dir(spark), "stream_alerts")
     files = log_table_stream(spark, stream_path(spark, table_path(tables, "files_log")), "files")
     scores = table_stream(spark, stream_path(spark, table_path(tables, "score_writes")), schemas.SCORE_WRITES)
     hosts = table_stream(spark, stream_path(spark, table_path(tables, "network_anomalies")),

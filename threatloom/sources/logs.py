@@ -203,15 +203,15 @@ def normalize_logs(logs: Mapping[str, DataFrame]) -> DataFrame:
 
 def dataset_stats(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per log type and capture, plus an ``all`` row summing them."""
-    rows = union_logs(df.select(F.lit(lt).alias("logtype"), "dataset") for lt, df in logs.items())
     ds = F.col("dataset")
-    per_type = rows.groupBy("logtype").agg(
-        F.count(F.lit(1)).alias("total"),
+    # aggregates without a key: a log without rows counts 0
+    per_type = union_logs(df.agg(
+        F.lit(lt).alias("logtype"), F.count(F.lit(1)).alias("total"),
         F.count_if(ds == "malicious").alias("malicious"),
         F.count_if(ds == "baseline").alias("baseline"),
         F.count_if(ds == "filetransfer").alias("filetransfer"),
         F.count_if(ds.isNull() | ~ds.isin("malicious", "baseline", "filetransfer")).alias("other"),
-    )
+    ) for lt, df in logs.items())
     total = per_type.groupBy().agg(
         F.lit("all").alias("logtype"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)

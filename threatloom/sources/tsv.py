@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatloom.operators.common import broadcast_if_small
 from threatloom.sources.logs import label_of
 
 UNSET = "-"
@@ -31,8 +30,8 @@ CONN_FIELDS = (
     ("conn_state", "conn_state", "text"), ("history", "history", "text"),
 )
 
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_RE = r"^[+-]?[0-9]+$"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 
 
 def _value(raw: Column) -> Column:
@@ -49,12 +48,12 @@ def parse_tsv_lines(lines: DataFrame, fields=CONN_FIELDS, logtype: str = "conn")
     is_blank = F.trim(F.col("line")) == F.lit("")
     headers = (lines.where(F.col("line").startswith("#fields"))
                .select("file_name", F.col("line_no").alias("h_no"),
-                       F.slice(F.split(F.col("line"), "\t"), 2, 1_000_000).alias("names")))
+                       F.slice(F.split(F.col("line"), "\t"), 2, F.size(F.split(F.col("line"), "\t"))).alias("names")))
     hw = Window.partitionBy("file_name").orderBy("h_no")
     ranges = headers.withColumn("h_end", F.lead("h_no").over(hw))
     data = lines.where(~is_header & ~is_blank)
     joined = data.join(
-        broadcast_if_small(ranges).alias("h"),
+        ranges.alias("h"),
         (data["file_name"] == F.col("h.file_name")) & (data["line_no"] > F.col("h.h_no"))
         & (F.col("h.h_end").isNull() | (data["line_no"] < F.col("h.h_end"))),
         "left").select(data["file_name"], data["line_no"], data["line"], F.col("h.names").alias("names"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threatloom.operators import anomaly as an
-from threatloom.operators.common import broadcast_if_small
 from threatloom.operators.hosts import FEATURE_COLUMNS, WINDOW_WIDTH, host_log_rows
 from threatloom.sources.logs import event_time
 
@@ -29,9 +28,10 @@ def window_features(streams: Mapping[str, DataFrame], rare: DataFrame, lateness:
     fixed-size HLL sketch per window instead (about 2% error), for hosts
     whose fan-out within a window is too large to hold.
     """
-    rows = host_log_rows(streams).withColumn("event_time", event_time(F.col("ts")))
-    rows = rows.withWatermark("event_time", lateness)
-    flags = broadcast_if_small(rare.select(F.col("id_resp_p").alias("port"), F.lit(True).alias("rare_port")))
+    # one watermark per log: the slowest of them decides when a window closes
+    rows = host_log_rows({lt: df.withColumn("event_time", event_time(F.col("ts"))).withWatermark("event_time", lateness)
+                          for lt, df in streams.items()})
+    flags = rare.select(F.col("id_resp_p").alias("port"), F.lit(True).alias("rare_port"))
     flagged = (rows.where(F.col("ip").isNotNull()).join(flags, "port", "left")
                .withColumn("rare_port", F.coalesce(F.col("rare_port"), F.lit(False))))
     agg = flagged.groupBy("ip", F.window("event_time", width).alias("w")).agg(
