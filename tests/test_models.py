@@ -205,3 +205,19 @@ def test_windowed_scores_follow_the_saved_model(spark, scratch):
     assert scored.exceptAll(again.select(*scored.columns)).count() == 0
     bad = scored.where(F.col("severity") != anomaly_severity(F.col("anomaly_score"))).count()
     assert bad == 0
+
+
+def test_threat_analysis_reads_back_what_it_published(spark, scratch):
+    from threatloom.plans.analysis import published_reports, threat_analysis_run
+
+    tables = data_dir("sf0.001")
+    rows = threat_analysis_run(spark, tables, out_dir=scratch).toPandas()
+    logged = spark.read.parquet(f"{tables}/files_log.parquet").toPandas()
+    pairs = {(ip, h) for hs, h in zip(logged["tx_hosts"], logged["sha256"]) if h and hs is not None for ip in hs if ip}
+    assert set(zip(rows["ip"], rows["sha256"])) == pairs and len(rows) == len(pairs)
+    p, a = rows["malware_prob"].fillna(0), rows["anomaly_score"].fillna(0)
+    assert ((0.6 * p + 0.25 * a / (1 + a) + 0.15 * rows["intel_flag"] - rows["threat_score"]).abs() < 1e-9).all()
+    assert (rows["alert"] == (rows["threat_score"] > 0.5)).all() and rows.loc[~rows["alert"], "severity"].isna().all()
+    reports = published_reports(spark, tables, scratch)
+    assert reports["recent_alerts"].count() == min(100, int(rows["alert"].sum()))
+    assert reports["top_hosts"].count() > 0 and reports["file_report"].count() > 0

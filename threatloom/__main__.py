@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from threatloom.plans import files, hosts, hunting, ingest, models, results, streams
+from threatloom.plans import analysis, files, hosts, hunting, ingest, models, results, streams
 
-MODULES = (hosts, hunting, results, files, models, streams, ingest)
+MODULES = (analysis, hosts, hunting, results, files, models, streams, ingest)
 
 
 def jobs() -> dict:
