@@ -123,8 +123,12 @@ class FileClassifier:
     feature_names: list[str]
     model_version: str
     trees: int
+    #: The model as fitted, while the process that trained it still holds it.
+    fitted: GBTClassificationModel | None = None
 
     def model(self) -> GBTClassificationModel:
+        if self.fitted is not None:
+            return self.fitted.copy()
         return GBTClassificationModel.load(f"{self.path}/gbt")
 
     def ensemble(self, spark: SparkSession) -> Ensemble:
@@ -190,7 +194,7 @@ def train_classifier(train: DataFrame, valid: DataFrame, path: str, feature_name
     n = int(first_row(train.agg(F.count(F.lit(1)).alias("n")))["n"])
     # tree fitting aggregates split statistics over every partition per level;
     # partitions sized by rows (not by the cluster) keep that merge cheap
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n / ROWS_PER_PARTITION)))
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
     fit_rows = (_vectors(train).withColumn("dlabel", F.col("label").cast("double"))
                 .repartition(parts).checkpoint(eager=True))
     valid = valid.checkpoint(eager=True)
@@ -203,11 +207,11 @@ def train_classifier(train: DataFrame, valid: DataFrame, path: str, feature_name
         best_k, stopped = best_tree_count(aucs, patience)
         if stopped or batch >= max_trees:
             break
-        # the next fit only needs to reach the current stopping point (plus a margin)
-        batch = min(max_trees, max(best_k + patience + 10, batch + 10))
+        # doubling keeps all fits together within about twice the last one
+        batch = min(max_trees, 2 * batch)
     final = model if best_k == batch else _fit(fit_rows, best_k, seed, depth, rate)
     final.save(f"{path}/gbt")
-    clf = FileClassifier(path, list(feature_names), f"gbt-{best_k}-{uuid.uuid4().hex[:8]}", best_k)
+    clf = FileClassifier(path, list(feature_names), f"gbt-{best_k}-{uuid.uuid4().hex[:8]}", best_k, final)
     clf.save_metadata(spark)
     return clf
 

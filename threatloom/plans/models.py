@@ -176,15 +176,16 @@ def upsert_scores(spark: SparkSession, writes: DataFrame, table: str) -> str:
     return sinks.write_snapshot(sc.merge_snapshot(sinks.read_snapshot(spark, table), writes), table, tag)
 
 
-def model_roundtrip(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+def model_roundtrip(spark: SparkSession, tables: str, out_dir: str | None = None,
+                    max_trees: int = cl.MAX_TREES) -> DataFrame:
     """Save the classifier and the host scaler and centres, reload them, rescore.
 
     One row per model: its version, feature count, rows scored and the
-    largest score difference between the saved and the reloaded model.
+    largest score difference between the model as fitted and as reloaded.
     """
     root = out_dir or warehouse_dir(spark)
-    clf = trained_classifier(spark, tables, out_dir)
-    _, _, test, _, _ = _split_rows(_samples(spark, tables))
+    names, _, test, fit, valid = _split_rows(_samples(spark, tables))
+    clf = cl.train_classifier(fit, valid, new_run_dir(_model_root(spark, tables, out_dir), "runs"), names, max_trees=max_trees)
     before = cl.predict_raw(clf, test).select("sample_id", F.col("raw_prob").alias("a"))
     again = cl.FileClassifier.load(spark, clf.path)
     after = cl.predict_raw(again, test).select("sample_id", F.col("raw_prob").alias("b"))
