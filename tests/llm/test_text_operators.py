@@ -206,6 +206,14 @@ def test_shards_number_rows_and_grow_into_the_new_one_only(documents, texts):
     assert sorted(rows["size"]) == sorted(8 + len((t or "").encode()) for _, t in texts)
 
 
+def test_written_shards_hold_every_document_once(spark, documents, texts, scratch):
+    sharding.write_shards(documents, sharding.even_tree(4), f"{scratch}/shards")
+    back = spark.read.parquet(f"{scratch}/shards")
+    placed = sharding.assign_shards(documents, sharding.even_tree(4))
+    assert back.count() == len(texts)
+    assert back.select("doc_id", "shard").exceptAll(placed.select("doc_id", "shard")).count() == 0
+
+
 def test_shards_are_even_by_weight(spark):
     rows = sharding.with_placement(spark.range(20_000), F.col("id"), {"r": {"k": {0: 1.0, 1: 3.0}}, "q": {"j": {2: 4.0}}}, "s")
     share = {r["s"]: r["count"] / 20_000 for r in rows.groupBy("s").count().collect()}

@@ -58,10 +58,6 @@ def word_digests(text: Column) -> Column:
     return F.transform(words(lower_ascii(text)), lambda w: F.xxhash64(w))
 
 
-def no_rows(df: DataFrame) -> bool:
-    return not df.take(1)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node in ``links`` (a, b): root is the least node it can reach.
 
