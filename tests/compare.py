@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 #: Tables registered as DuckDB views for reference SQL.
-TABLES = ("conn_log", "http_log", "dns_log", "files_log", "extracted_files", "conn_tsv_lines",
+TABLES = ("conn_log", "http_log", "dns_log", "files_log", "extracted_files", "conn_tsv_lines", "sensor_json_lines",
           "training_samples", "intel_feed", "network_anomalies", "score_writes", "alert_history")
 
 

@@ -53,7 +53,7 @@ def test_repeated_hosts_of_a_transfer_count_once(spark):
 
 def test_ingest_twice_adds_nothing_and_bad_uploads_do_no_harm(spark, scratch):
     bad, good = f"{scratch}/bad", f"{scratch}/good"
-    spark.createDataFrame([("baseline/x.log", 1, "no header")], schemas.TSV_LINES).write.parquet(f"{bad}/conn_tsv_lines.parquet")
+    spark.createDataFrame([("baseline/x.log", 1, "no header")], schemas.LOG_LINES).write.parquet(f"{bad}/conn_tsv_lines.parquet")
     spark.read.parquet(f"{data_dir('sf0.001')}/conn_tsv_lines.parquet").write.parquet(f"{good}/conn_tsv_lines.parquet")
     assert dataset_ingest(spark, bad, f"{scratch}/out").count() == 0
     counts = []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from threatloom.operators import scores as sc
 from threatloom.plans import files, ingest, results
-from threatloom.sources import logs, sinks, tsv
+from threatloom.sources import json_lines, logs, sinks, tsv
 
 
 def _write_lines(path, records):
@@ -168,3 +168,18 @@ def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
     out = os.path.join(scratch, "edges")
     assert main(["traffic_edges", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_json_lines_are_valid_only_as_one_whole_object(spark):
+    # lines made up for the test, many of them deliberately malformed
+    good = ['{"ts":1.5,"id.orig_p":80}', ' {"ts":null} \r', '{}', '{"uid":"a\\u0041\\"}],{[","ts":2}', '{"TS":"x","uid":"u"}']
+    bad = ['{"ts":1}{"ts":2}', '{"ts":1},{"ts":2}', '{"ts":1} tail', '{"ts":1}]', '[{"ts":1}]', '[]', '1', '"x"', 'null', "{'ts':1}",
+           '{"ts":1', '{"ts":NaN}', 'plain text']
+    numbers = ['{"ts":"1"}', '{"id.orig_p":"80"}', '{"id.orig_p":80.5}', '{"orig_bytes":true}', '{"resp_bytes":"12a7"}', '{"ts":"NaN"}']
+    rows = [(line, None) for line in good] + [(line, json_lines.NOT_ONE_OBJECT) for line in bad] + [
+        (line, json_lines.NOT_A_NUMBER) for line in numbers]
+    lines = spark.createDataFrame([*rows, ("", None), (" \t\r", None), (None, None)], "line string, want string")
+    got = json_lines.parsed_lines(lines).collect()
+    assert sorted((r["line"], r["reason"]) for r in got if r["reason"] != r["want"]) == []
+    assert len(got) == len(rows)
+    assert {r["record"]["uid"] for r in got if r["record"]} == {None, 'aA"}],{[', "u"}

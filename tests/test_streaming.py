@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from threatloom.operators import hosts as ho
 from threatloom.plans import hosts
-from threatloom.sources import schemas
+from threatloom.sources import json_lines, schemas
 from threatloom.sources.logs import read_log_tables
 from threatloom.streaming import alerts as sa
 from threatloom.streaming import hosts as sh
@@ -143,3 +143,29 @@ def test_json_log_stream_sets_malformed_lines_aside(spark, scratch):
     assert sorted(r["uid"] for r in rows) == ["C1", "C3"] and all(r["label"] == 1 for r in rows)
     quarantined = spark.read.parquet(bad).collect()
     assert len(quarantined) == 1 and "C2" in quarantined[0]["_corrupt_record"]
+
+
+def test_json_line_stream_restart_keeps_every_line_once(spark, scratch):
+    tables = data_dir("sf0.001")
+    lines = spark.read.parquet(f"{tables}/sensor_json_lines.parquet")
+    # one malformed line made up for the test in each part
+    for part in range(3):
+        extra = spark.createDataFrame([("malicious/day/conn.log", -part, "sensor restarted")], lines.schema)
+        (lines.where(F.col("line_no") % 3 == part).unionByName(extra).coalesce(1)
+         .write.parquet(os.path.join(scratch, "held" if part == 2 else f"land/part{part}")))
+
+    def run():
+        stream = table_stream(spark, f"{scratch}/land/part*", schemas.LOG_LINES, max_files_per_trigger=1)
+        for q in sl.start_line_ingest(stream, f"{scratch}/table", f"{scratch}/bad", f"{scratch}/ckpt"):
+            q.awaitTermination()
+        return [spark.read.parquet(f"{scratch}/{t}") for t in ("table", "bad")]
+
+    first = run()[0].count()
+    os.rename(f"{scratch}/held", f"{scratch}/land/part2")
+    run()
+    table, bad = run()
+    parsed = json_lines.parsed_lines(json_lines.sensor_lines(lines))
+    keys = ["file_name", "line_no"]
+    assert first < table.count() == parsed.where("reason IS NULL").count()
+    assert table.select(keys).exceptAll(parsed.where("reason IS NULL").select(keys)).count() == 0
+    assert bad.count() == parsed.where("reason IS NOT NULL").count() + 3 and bad.where("reason IS NULL").count() == 0

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from threatloom.plans.models import DEFAULT_RUN_TS, trained_classifier
-from threatloom.session import new_run_dir, table_path, warehouse_dir
+from threatloom.session import new_run_dir, prepare_session, table_path, warehouse_dir
 from threatloom.sources import schemas, sinks
 from threatloom.sources.logs import labelled_logs, read_log_tables, read_table
 from threatloom.streaming import alerts as sa
@@ -53,6 +52,26 @@ def stream_logs(spark: SparkSession, tables: str, out_dir: str | None = None, ru
     return spark.read.schema(schema).parquet(f"{run}/table").select(*STREAM_LOG_COLUMNS)
 
 
+#: The streamed log table of JSON lines.
+LINE_LOG_SCHEMA = ("file_name string, line_no bigint, logtype string, dataset string, label int, ts double, "
+                   "event_time timestamp, uid string, id_orig_h string, id_orig_p int, id_resp_h string, id_resp_p int, "
+                   "orig_bytes double, resp_bytes double, conn_state string, query string, fuid string, sha256 string")
+
+
+def stream_logs_json(spark: SparkSession, tables: str, out_dir: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """Ingest JSON-lines sensor logs as a stream; malformed lines go to a quarantine table with a reason.
+
+    A job given the ``run_dir`` of a stopped one goes on from its checkpoint.
+    """
+    prepare_session(spark)
+    run = run_dir or new_run_dir(out_dir or warehouse_dir(spark), "stream_logs_json")
+    lines = table_stream(spark, stream_path(spark, table_path(tables, "sensor_json_lines")), schemas.LOG_LINES)
+    for q in sl.start_line_ingest(lines, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint"):
+        q.awaitTermination()
+    names = [c.split()[0] for c in LINE_LOG_SCHEMA.split(", ")]
+    return spark.read.schema(LINE_LOG_SCHEMA).parquet(f"{run}/table").select(*names)
+
+
 STREAM_SCORE_SCHEMA = ("sha256 string, size bigint, entropy double, raw_prob double, malware_prob double, "
                        "verdict string, shap_explanations array<struct<feature_index:int,shap_value:double>>, "
                        "model_version string, timestamp double")
@@ -96,5 +115,3 @@ def stream_alerts(spark: SparkSession, tables: str, run_ts: float = DEFAULT_RUN_
     return cur if cur is not None else spark.createDataFrame(
         [], "ip string, sha256 string, malware_prob double, anomaly_score double, intel_flag boolean, "
             "threat_score double, severity string, timestamp double")
-
-

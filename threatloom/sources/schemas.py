@@ -102,5 +102,5 @@ INTEL_FEED = _struct([
 #: Carved files as stored in a table.
 EXTRACTED_FILES = _struct([("path", S), ("modification_time", T.TimestampType()), ("content", T.BinaryType())])
 
-#: Raw lines of uploaded tab-separated logs.
-TSV_LINES = _struct([("file_name", S), ("line_no", L), ("line", S)])
+#: Raw lines of sensor logs, tab-separated or JSON.
+LOG_LINES = _struct([("file_name", S), ("line_no", L), ("line", S)])

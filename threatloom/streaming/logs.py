@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threatloom.sources.json_lines import labelled_lines, parsed_lines, sensor_lines
 from threatloom.sources.logs import event_time, to_labelled, union_logs
 
 
@@ -45,3 +46,20 @@ def start_log_ingest(streams: Mapping[str, DataFrame], table: str, checkpoint: s
         q = q.trigger(availableNow=True) if available_now else q
         queries.append(q.start(quarantine))
     return queries
+
+
+def start_line_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
+                      available_now: bool = True) -> list[StreamingQuery]:
+    """Append raw JSON lines to ``table``, and malformed ones with a reason to ``quarantine``.
+
+    Each table has a query and a checkpoint of its own, so both hold every line
+    exactly once however often the queries are stopped and restarted.
+    """
+    parsed = parsed_lines(sensor_lines(lines))
+    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    good = labelled_lines(parsed).writeStream.partitionBy("dataset", "logtype")
+    queries = []
+    for name, writer, path in (("logs", good, table), ("quarantine", bad.writeStream, quarantine)):
+        writer = writer.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/{name}")
+        queries.append((writer.trigger(availableNow=True) if available_now else writer).start(path))
+    return queries
