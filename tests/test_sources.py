@@ -183,3 +183,34 @@ def test_json_lines_are_valid_only_as_one_whole_object(spark):
     assert sorted((r["line"], r["reason"]) for r in got if r["reason"] != r["want"]) == []
     assert len(got) == len(rows)
     assert {r["record"]["uid"] for r in got if r["record"]} == {None, 'aA"}],{[', "u"}
+
+
+def test_uploads_of_every_format_are_stored_once(spark, scratch):
+    # records made up for the test, some of them deliberately malformed
+    files = {
+        "empty/conn.csv": "ts,uid,dataset\nbroken,C0,malicious\n", "empty/dns.tsv": "", "empty/http.csv": "",
+        "full/conn.csv": 'uid,ts,id.resp_p,dataset\n"a ""b"",\nc",1.5,80,malicious\n"",2,,other\nC3,1,eighty,x\nC4,1\n',
+        "full/dns.json": '{"ts":1,"query":"q","answers":["a",""],"dataset":"d"}\n\n{"ts":"1"}\n{"ts":1}{"ts":2}\n',
+        "full/files.tsv": "#separator \\x09\n#fields\tts\tfuid\ttx_hosts\n3\t\\x2d\ta\\x2cb,c\n4\t-\t(empty)\n5\tF\n",
+        "full/http.tsv": "1\tno header\n"}
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write(text)
+
+    def tables():
+        return [sorted(map(str, spark.read.parquet(f"{scratch}/out/{t}").collect())) for t in ("uploaded_logs", "upload_quarantine")]
+
+    assert ingest.ingest_upload(spark, f"{scratch}/empty", f"{scratch}/out").count() == 0
+    got = ingest.ingest_upload(spark, f"{scratch}/full", f"{scratch}/out")
+    rows = {(r["format"], r["ts"]): r for r in got.collect()}
+    assert len(rows) == got.count() == 5
+    assert (rows["csv", 1.5]["uid"], rows["csv", 1.5]["id_resp_p"], rows["csv", 1.5]["label"]) == ('a "b",\nc', 80, 1)
+    assert (rows["csv", 2.0]["uid"], rows["csv", 2.0]["id_resp_p"], rows["csv", 2.0]["label"]) == ("", None, 0)
+    assert (rows["json", 1.0]["query"], rows["json", 1.0]["answers"]) == ("q", ["a", ""])
+    assert (rows["tsv", 3.0]["fuid"], rows["tsv", 3.0]["tx_hosts"]) == ("-", ["a,b", "c"])
+    assert (rows["tsv", 4.0]["fuid"], rows["tsv", 4.0]["tx_hosts"]) == (None, [])
+    before = tables()
+    assert [len(t) for t in before] == [5, 7]
+    ingest.ingest_upload(spark, f"{scratch}/full", f"{scratch}/out")
+    assert tables() == before
