@@ -4,6 +4,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,3 +222,46 @@ def test_threat_analysis_reads_back_what_it_published(spark, scratch):
     reports = published_reports(spark, tables, scratch)
     assert reports["recent_alerts"].count() == min(100, int(rows["alert"].sum()))
     assert reports["top_hosts"].count() > 0 and reports["file_report"].count() > 0
+    _check_live_run(spark, tables, scratch, rows)
+
+
+def _check_live_run(spark, tables, scratch, batch_rows):
+    """The same inputs in several micro-batches, with stops, merges and a replay, give the same rows."""
+    from threatloom.operators.anomaly import HostModel
+    from threatloom.plans import models
+    from threatloom.sources import schemas, sinks
+    from threatloom.streaming import threats
+    from threatloom.streaming.sources import log_table_stream, table_stream
+
+    names = [f"{lt}_log" for lt in schemas.LOG_TYPES] + ["extracted_files"]
+    land, out = f"{scratch}/land", f"{scratch}/live"
+    model, clf = HostModel.load(spark, f"{scratch}/models/hosts"), models.trained_classifier(spark, tables, scratch)
+    intel = spark.read.parquet(f"{tables}/intel_feed.parquet")
+
+    def arrive(part):
+        for i, name in enumerate(names):
+            rows = spark.read.parquet(f"{tables}/{name}.parquet").withColumn("_i", F.monotonically_increasing_id())
+            # the logs come in different orders
+            rows.where(F.pmod(F.hash("_i") + i, F.lit(3)) == part).drop("_i").coalesce(1).write.mode("append").parquet(f"{land}/{name}")
+
+    def run(checkpoint):
+        logs = {lt: log_table_stream(spark, f"{land}/{lt}_log", lt, 1) for lt in schemas.LOG_TYPES}
+        carved = table_stream(spark, f"{land}/extracted_files", schemas.EXTRACTED_FILES, 1)
+        threats.start_threat_updates(threats.threat_updates(logs, carved), intel, model, clf, out, checkpoint, 1773014400.0).awaitTermination()
+        seen = {t: sinks.read_snapshot(spark, f"{out}/{t}").toPandas() for t in ("threats", "alerts")}
+        assert len(seen["alerts"]) == seen["threats"]["alert"].sum()
+        return seen["threats"].sort_values(["ip", "sha256"], ignore_index=True)
+
+    merge_after, threats.MERGE_AFTER = threats.MERGE_AFTER, 1
+    try:
+        arrive(0)
+        run(f"{scratch}/checkpoint")
+        arrive(1)
+        arrive(2)
+        got = run(f"{scratch}/checkpoint")
+        pd.testing.assert_frame_equal(got, batch_rows.sort_values(["ip", "sha256"], ignore_index=True))
+        pd.testing.assert_frame_equal(run(f"{scratch}/replay"), got)
+        scored = spark.read.parquet(*threats._parts(spark, f"{out}/state/file_scores"))
+        assert scored.count() == scored.select("sha256").distinct().count()
+    finally:
+        threats.MERGE_AFTER = merge_after

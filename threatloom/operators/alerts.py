@@ -14,6 +14,9 @@ from threatloom.functions.columns import (
 HOST_ALERT_TYPE = "Network + Malware Linked"
 HOST_ALERT_TEXT = "High anomaly score ({}) linked with suspicious file analysis."
 
+#: Weighted scores above this are alerts.
+ALERT_ABOVE = 0.5
+
 #: Severity order of the alert list; anything else ranks after these.
 SEVERITY_ORDER = ("critical", "high", "medium", "low")
 
@@ -95,6 +98,22 @@ def correlated_alerts_for_pairs(pairs: DataFrame, probs: DataFrame, latest: Data
                     F.lit(float(run_ts)).alias("timestamp")))
 
 
+def weighed_pairs(pairs: DataFrame, file_scores: DataFrame, host_scores: DataFrame, intel: DataFrame,
+                  run_ts: float, alert_above: float = ALERT_ABOVE) -> DataFrame:
+    """Every given (ip, sha256) pair with its threat score and whether it is an alert."""
+    rows = correlated_alerts_for_pairs(pairs, file_scores, host_scores.select("ip", "anomaly_score"), intel, -1.0, run_ts)
+    alert = F.col("threat_score") > alert_above
+    return rows.select("ip", "sha256", "malware_prob", "anomaly_score", "intel_flag", "threat_score", alert.alias("alert"),
+                       F.when(alert, F.col("severity")).alias("severity"), "timestamp")
+
+
+def alert_records(weighed: DataFrame) -> DataFrame:
+    """The alerts among weighed pairs, as the alerts table stores them."""
+    return weighed.where("alert").select(
+        "ip", "sha256", "threat_score", "severity", F.lit("Correlated Threat").alias("type"),
+        epoch_to_iso(F.col("timestamp")).alias("timestamp"), F.lit(None).cast("string").alias("details"))
+
+
 def threat_rollup(alerts: DataFrame, by: str = "ip") -> DataFrame:
     """One row per host (or file): max threat score, alert counts, last time."""
     if by not in ("ip", "sha256"):

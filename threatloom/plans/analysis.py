@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from threatloom.functions.columns import epoch_to_iso
 from threatloom.operators import alerts as al
 from threatloom.operators import reports as rp
 from threatloom.operators import scores as sc
+from threatloom.operators.anomaly import HostModel
 from threatloom.plans import files, hosts, models
-from threatloom.session import new_run_dir, warehouse_dir
+from threatloom.plans.streams import log_streams, stream_path
+from threatloom.session import new_run_dir, prepare_session, table_path, warehouse_dir
 from threatloom.sources import schemas, sinks
 from threatloom.sources.logs import read_log_tables, read_table
-
-#: Weighted scores above this are alerts.
-ALERT_ABOVE = 0.5
-
+from threatloom.streaming.sources import table_stream
+from threatloom.streaming.threats import start_threat_updates, threat_updates
 
 def published_reports(spark: SparkSession, tables: str, root: str) -> dict[str, DataFrame]:
     """Analyst reports over the tables that a run published under ``root``.
@@ -54,16 +52,31 @@ def threat_analysis_run(spark: SparkSession, tables: str, run_ts: float = models
     sinks.write_snapshot(files.intel_enrich(spark, tables), f"{root}/threat_intel")
 
     pairs = al.host_file_pairs(read_log_tables(spark, tables, ("files",))["files"], "src")
-    weighed = al.correlated_alerts_for_pairs(
-        pairs, scored_files.select("sha256", "malware_prob"), scored_hosts.select("ip", "anomaly_score"),
-        read_table(spark, tables, "intel_feed", schemas.INTEL_FEED), min_score=-1.0, run_ts=run_ts)
-    alert = F.col("threat_score") > ALERT_ABOVE
-    weighed.select("ip", "sha256", "malware_prob", "anomaly_score", "intel_flag", "threat_score", alert.alias("alert"),
-                   F.when(alert, F.col("severity")).alias("severity"), "timestamp").write.parquet(f"{run}/pairs")
+    al.weighed_pairs(pairs, scored_files.select("sha256", "malware_prob"), scored_hosts,
+                     read_table(spark, tables, "intel_feed", schemas.INTEL_FEED), run_ts).write.parquet(f"{run}/pairs")
     result = spark.read.parquet(f"{run}/pairs")
-    sinks.replace_unless_empty(result.where("alert").select(
-        "ip", "sha256", "threat_score", "severity", F.lit("Correlated Threat").alias("type"),
-        epoch_to_iso(F.col("timestamp")).alias("timestamp"), F.lit(None).cast("string").alias("details")), f"{root}/alerts")
+    sinks.replace_unless_empty(al.alert_records(result), f"{root}/alerts")
     for name, report in published_reports(spark, tables, root).items():
         report.write.parquet(f"{run}/{name}")
     return result
+
+
+def live_threat_run(spark: SparkSession, tables: str, run_ts: float = models.DEFAULT_RUN_TS,
+                    analysis: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """Keep scores and alerts current from the live logs and carved files, with saved models.
+
+    ``analysis`` is the folder in which a threat analysis published its models; without
+    it one is run first.  A job given the ``run_dir`` of a stopped one goes on from its
+    checkpoint.  Returns one row per sender and file hash seen so far.
+    """
+    prepare_session(spark)
+    run = run_dir or new_run_dir(warehouse_dir(spark), "live_threat_run")
+    models_of = analysis or f"{run}/analysis"
+    if sinks.latest_version(spark, f"{models_of}/threat_intel") is None:
+        threat_analysis_run(spark, tables, run_ts, models_of)
+    carved = table_stream(spark, stream_path(spark, table_path(tables, "extracted_files")), schemas.EXTRACTED_FILES)
+    start_threat_updates(
+        threat_updates(log_streams(spark, tables), carved), read_table(spark, tables, "intel_feed", schemas.INTEL_FEED),
+        HostModel.load(spark, f"{models_of}/models/hosts"), models.trained_classifier(spark, tables, models_of),
+        run, f"{run}/checkpoint", run_ts).awaitTermination()
+    return sinks.read_snapshot(spark, f"{run}/threats")

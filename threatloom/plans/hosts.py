@@ -150,7 +150,7 @@ def host_anomaly_run(spark: SparkSession, tables: str, run_ts: float = DEFAULT_R
         "label", F.lit(float(run_ts)).alias("timestamp"))
     result.write.parquet(f"{run_dir}/hosts")
     published = spark.read.parquet(f"{run_dir}/hosts")
-    model.save(spark, f"{run_dir}/model")
+    model.save(spark, f"{root}/models/hosts")
     sinks.append_table(an.anomaly_records(published, run_ts), f"{root}/network_anomalies")
     sinks.export_json(published, f"{root}/exports/network_anomalies")
     metrics = obs.get

@@ -2,7 +2,7 @@
 
 Parquet has no in-place update, so tables that are replaced or merged are
 kept as **versioned snapshots**: each write goes to a new folder
-``v-<millis>-<id>`` under the table path, and readers take the newest
+``v-<number>-<id>`` under the table path, and readers take the newest
 version that finished (has ``_SUCCESS``).  A snapshot being read is never
 overwritten, a failed write leaves the previous version current, and old
 versions remain for audit.  This assumes one writer per table at a time.
@@ -10,7 +10,6 @@ versions remain for audit.  This assumes one writer per table at a time.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ def export_json(df: DataFrame, path: str, partitions: int | None = None) -> str:
     one without deleting it.
     """
     out = df.repartition(partitions) if partitions else df
-    version = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = _next_version(df.sparkSession, path, uuid.uuid4().hex[:8])
     out.write.mode("errorifexists").json(version)
     return version
 
@@ -45,6 +44,14 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _next_version(spark: SparkSession, path: str, name: str) -> str:
+    """Folder of the next version: numbered on from the last one, finished or not, whatever the clock says."""
+    fs, p, _ = _fs(spark, path)
+    taken = [st.getPath().getName().split("-") for st in (fs.listStatus(p) if fs.exists(p) else [])]
+    last = max((int(t[1]) for t in taken if t[0] == "v" and len(t) > 2), default=0)
+    return f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{last + 1:015d}-{name}"
+
+
 def list_versions(spark: SparkSession, path: str) -> list[str]:
     """Finished snapshot versions under ``path``, oldest first."""
     fs, p, jvm = _fs(spark, path)
@@ -88,8 +95,7 @@ def write_snapshot(df: DataFrame, path: str, tag: str | None = None) -> str:
     ``tag`` names the writer's unit of work (a micro-batch, say); see
     :func:`tagged_version`.
     """
-    suffix = tag or uuid.uuid4().hex[:8]
-    version = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{suffix}"
+    version = _next_version(df.sparkSession, path, tag or uuid.uuid4().hex[:8])
     df.write.mode("errorifexists").parquet(version)
     return version
 
