@@ -230,7 +230,7 @@ def _check_live_run(spark, tables, scratch, batch_rows):
     from threatloom.operators.anomaly import HostModel
     from threatloom.plans import models
     from threatloom.sources import schemas, sinks
-    from threatloom.streaming import threats
+    from threatloom.streaming import state, threats
     from threatloom.streaming.sources import log_table_stream, table_stream
 
     names = [f"{lt}_log" for lt in schemas.LOG_TYPES] + ["extracted_files"]
@@ -252,7 +252,7 @@ def _check_live_run(spark, tables, scratch, batch_rows):
         assert len(seen["alerts"]) == seen["threats"]["alert"].sum()
         return seen["threats"].sort_values(["ip", "sha256"], ignore_index=True)
 
-    merge_after, threats.MERGE_AFTER = threats.MERGE_AFTER, 1
+    merge_after, state.MERGE_AFTER = state.MERGE_AFTER, 1
     try:
         arrive(0)
         run(f"{scratch}/checkpoint")
@@ -261,7 +261,7 @@ def _check_live_run(spark, tables, scratch, batch_rows):
         got = run(f"{scratch}/checkpoint")
         pd.testing.assert_frame_equal(got, batch_rows.sort_values(["ip", "sha256"], ignore_index=True))
         pd.testing.assert_frame_equal(run(f"{scratch}/replay"), got)
-        scored = spark.read.parquet(*threats._parts(spark, f"{out}/state/file_scores"))
+        scored = spark.read.parquet(*state.StateTables(f"{out}/state", {}).parts(spark, "file_scores"))
         assert scored.count() == scored.select("sha256").distinct().count()
     finally:
-        threats.MERGE_AFTER = merge_after
+        state.MERGE_AFTER = merge_after

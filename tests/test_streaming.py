@@ -5,14 +5,16 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.compare import diff, spark_rows
 from tests.conftest import data_dir
 from threatloom.operators import hosts as ho
-from threatloom.plans import hosts
+from threatloom.plans import hosts, results
 from threatloom.sources import json_lines, schemas
 from threatloom.sources.logs import read_log_tables
 from threatloom.streaming import alerts as sa
 from threatloom.streaming import hosts as sh
 from threatloom.streaming import logs as sl
+from threatloom.streaming import state
 from threatloom.streaming.sources import log_table_stream, table_stream
 
 
@@ -85,18 +87,23 @@ def test_window_stream_equals_batch_with_late_rows(spark, scratch):
             assert abs(g[c] - w[c]) <= 1e-9 * max(1.0, abs(w[c])), (k, c)
 
 
-def test_alert_stream_replay_is_a_no_op(spark, scratch):
-    tables = data_dir("sf0.001")
-    files = log_table_stream(spark, f"{tables}/files_log.parque[t]", "files")
-    scores = table_stream(spark, f"{tables}/score_writes.parque[t]", schemas.SCORE_WRITES)
-    anomalies = table_stream(spark, f"{tables}/network_anomalies.parque[t]", schemas.NETWORK_ANOMALIES)
+def test_alert_stream_in_parts_and_replayed_equals_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(state, "MERGE_AFTER", 1)
+    tables, out = data_dir("sf0.01"), f"{scratch}/state"
+    names = {"files_log": schemas.table_schema("files"), "score_writes": schemas.SCORE_WRITES, "network_anomalies": schemas.NETWORK_ANOMALIES}
     intel = spark.read.parquet(f"{tables}/intel_feed.parquet")
-    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
-    sa.start_alert_updates(sa.tagged_union(files, scores, anomalies), intel, state, ckpt).awaitTermination()
-    first = sa.current_alerts(spark, state).collect()
-    sa.start_alert_updates(sa.tagged_union(files, scores, anomalies), intel, state, ckpt).awaitTermination()
-    again = sa.current_alerts(spark, state).collect()
-    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    for name in names:
+        _split_table(spark.read.parquet(f"{tables}/{name}.parquet"), f"{scratch}/{name}", 3)
+
+    def run(checkpoint):
+        streams = [table_stream(spark, f"{scratch}/{n}/part*", s, max_files_per_trigger=1) for n, s in names.items()]
+        sa.start_alert_updates(sa.tagged_union(*streams), intel, out, f"{scratch}/{checkpoint}", run_ts=results.DEFAULT_RUN_TS).awaitTermination()
+        return spark_rows(sa.current_alerts(spark, out))
+
+    want = spark_rows(results.correlated_alerts(spark, tables, out_dir=f"{scratch}/batch"))
+    assert diff(run("checkpoint"), want) == ([], []) and want
+    # a new checkpoint sends the same micro-batches again
+    assert diff(run("replay"), want) == ([], [])
 
 
 def test_file_score_stream_scores_new_contents_once(spark, scratch):

@@ -1,9 +1,8 @@
 """Reductions of the append-only score tables to their current state.
 
-Both histories are reduced with ordinary partial aggregates (``max`` over a
-struct ordered by time, then value), never with a window that would sort the
-whole history: a host or hash with many writes collapses on each map task
-before the shuffle.
+Both histories are reduced with partial aggregates (``max`` over a struct
+ordered by time, then value), so a host or hash with many writes collapses on
+each map task before the shuffle.
 """
 
 from __future__ import annotations
@@ -64,11 +63,12 @@ def merge_snapshot(old: DataFrame | None, writes: DataFrame) -> DataFrame:
     time that field was set, so a late write never overrides a newer value.
     """
     batch = score_snapshot(writes)
-    if old is None:
-        return batch
-    cols = ["sha256", *SCORE_FIELDS, "timestamp", "writes", "field_times"]
-    both = batch.select(*cols).unionByName(old.select(*cols))
-    agg = both.groupBy("sha256").agg(
+    return batch if old is None else merged_snapshots(batch.unionByName(old))
+
+
+def merged_snapshots(rows: DataFrame) -> DataFrame:
+    """One snapshot from the rows of several, each of different writes."""
+    agg = rows.groupBy("sha256").agg(
         *[F.max(F.when(F.col(f).isNotNull(), F.struct(F.col(f"field_times.{f}").alias("t"), F.col(f))))
           .alias(f"n_{f}") for f in SCORE_FIELDS],
         F.max("timestamp").alias("timestamp"),

@@ -1,14 +1,14 @@
 """Host scores, file scores and alerts kept current from live logs and carved files.
 
 A micro-batch is first reduced to small sums per host, port and peer, and appended to
-the state tables under its id; the logs themselves are never read again.  Features come
-from the sums, so rows count in whatever order and batch they arrive.  Now and then the
-appended parts are merged into one.
+the state tables; the logs themselves are never read again.  Features come from the
+sums, so rows count in whatever order and batch they arrive.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +20,12 @@ from threatloom.operators import classifier as cl
 from threatloom.operators import files as fo
 from threatloom.operators.hosts import FEATURE_LOGTYPES, RARE_PORT_THRESHOLD, host_log_rows
 from threatloom.sources import sinks
+from threatloom.streaming.state import StateTables
 
 #: State tables and the sums that they keep for each combination of their other columns.
 SUMS = {"hosts": ("rows", "orig_bytes", "resp_bytes", "entropy", "names"), "ports": ("rows",), "peers": (), "pairs": (),
         "file_scores": ()}
 
-#: Parts appended to a state table before they are merged.
-MERGE_AFTER = 16
-
 
 def threat_updates(logs: Mapping[str, DataFrame], carved: DataFrame) -> DataFrame:
     """One stream of log rows, file transfers and carved files, told apart by ``kind``."""
@@ -73,13 +71,6 @@ def features_from_sums(hosts: DataFrame, ports: DataFrame, peers: DataFrame) ->
         F.coalesce("rare_port_count", none).alias("rare_port_count"))
 
 
-def _parts(spark: SparkSession, path: str) -> list[str]:
-    """The newest merged part of a state table and all parts after it."""
-    parts = sinks.list_versions(spark, path)
-    merged = [i for i, p in enumerate(parts) if "-merged" in p.rsplit("/", 1)[-1]]
-    return parts[merged[-1]:] if merged else parts
-
-
 def start_threat_updates(updates: DataFrame, intel: DataFrame, hosts_model: an.HostModel, clf: cl.FileClassifier,
                          out: str, checkpoint: str, run_ts: float, available_now: bool = True) -> StreamingQuery:
     """Publish ``host_scores``, ``threats`` and ``alerts`` under ``out`` after each micro-batch.
@@ -87,6 +78,8 @@ def start_threat_updates(updates: DataFrame, intel: DataFrame, hosts_model: an.H
     All writes carry the micro-batch's id, so one that is replayed finds its own and
     changes nothing.  Each distinct file content is scored once.
     """
+    state = StateTables(f"{out}/state", {name: partial(_merged, name=name) for name in SUMS})
+
     def once(spark: SparkSession, name: str, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
         path = f"{out}/{name}"
         return spark.read.parquet(sinks.tagged_version(spark, path, tag) or sinks.write_snapshot(build(), path, tag))
@@ -96,29 +89,24 @@ def start_threat_updates(updates: DataFrame, intel: DataFrame, hosts_model: an.H
         if sinks.tagged_version(spark, f"{out}/alerts", tag):
             return
         for name, rows in batch_sums(batch).items():
-            once(spark, f"state/{name}", tag, lambda rows=rows: rows)
+            state.add(spark, name, batch_id, lambda rows=rows: rows)
 
         def new_scores() -> DataFrame:
             found = fo.file_static_features(batch.where(F.col("kind") == "file"))
-            old = _parts(spark, f"{out}/state/file_scores")
-            if old:
-                found = found.join(spark.read.parquet(*old).select("sha256"), "sha256", "left_anti")
+            old = state.current(spark, "file_scores")
+            if old is not None:
+                found = found.join(old.select("sha256"), "sha256", "left_anti")
             found = found.checkpoint()
             vectors = found.select("sha256", fo.static_vector(F.col("size"), F.col("entropy"), F.col("histogram")).alias("features"))
             return cl.score_files(clf, vectors, found, run_ts)
 
-        once(spark, "state/file_scores", tag, new_scores)
-        state = {}
-        for name in SUMS:
-            parts = _parts(spark, f"{out}/state/{name}")
-            state[name] = _merged(spark.read.parquet(*parts), name)
-            if len(parts) > MERGE_AFTER:
-                state[name] = once(spark, f"state/{name}", f"merged{batch_id}", lambda name=name: state[name])
-        features = features_from_sums(state["hosts"], state["ports"], state["peers"])
+        state.add(spark, "file_scores", batch_id, new_scores)
+        now = {name: state.current(spark, name, batch_id) for name in SUMS}
+        features = features_from_sums(now["hosts"], now["ports"], now["peers"])
         scores = once(spark, "host_scores", tag, lambda: an.score_with_model(features, hosts_model, keep=["ip"]).select(
             "ip", "anomaly_score", "severity", "cluster"))
         threats = once(spark, "threats", tag, lambda: al.weighed_pairs(
-            state["pairs"], state["file_scores"].select("sha256", "malware_prob"), scores, intel, run_ts))
+            now["pairs"], now["file_scores"].select("sha256", "malware_prob"), scores, intel, run_ts))
         once(spark, "alerts", tag, lambda: al.alert_records(threats))
 
     writer = updates.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
