@@ -8,9 +8,9 @@ from threatloom.functions.columns import date_or_instant, iso_instant
 from threatloom.operators import anomaly as an
 from threatloom.operators.files import file_catalog
 from threatloom.operators.reports import _hex64
+from threatloom.operators.scores import upsert_scores
 from threatloom.plans import hosts
 from threatloom.plans.ingest import dataset_ingest
-from threatloom.plans.models import upsert_scores
 from threatloom.sources import schemas, sinks
 from threatloom.sources.logs import dataset_stats, read_log_tables
 

@@ -7,11 +7,12 @@ each map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatloom.functions.columns import anomaly_severity, normalize_hash
-from threatloom.sources import schemas
+from threatloom.operators.common import first_row
+from threatloom.sources import schemas, sinks
 
 #: File-score fields merged field by field: the newest non-NULL value wins.
 SCORE_FIELDS = ("malware_prob", "shap_explanations", "model_version")
@@ -89,3 +90,20 @@ def latest_probabilities(writes: DataFrame, normalize: bool = False) -> DataFram
     return (writes.where(F.col("malware_prob").isNotNull()).withColumn("sha256", k)
             .groupBy("sha256").agg(_newest_non_null("malware_prob").alias("n"))
             .select("sha256", F.col("n.malware_prob").alias("malware_prob")))
+
+
+def upsert_scores(spark: SparkSession, writes: DataFrame, table: str) -> str:
+    """Merge score writes into the file-score snapshot table by sha256.
+
+    The version is tagged with a digest of the writes, so applying the same
+    batch again changes nothing.
+    """
+    row = F.xxhash64(*[F.col(c) for c in sorted(writes.columns)]).cast("decimal(38,0)")
+    mark = first_row(writes.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row), F.lit(0)).alias("s")))
+    if not mark["n"] and (current := sinks.latest_version(spark, table)):
+        return current
+    tag = f"{mark['n']}x{abs(int(mark['s'])):x}"
+    done = sinks.tagged_version(spark, table, tag)
+    if done:
+        return done
+    return sinks.write_snapshot(merge_snapshot(sinks.read_snapshot(spark, table), writes), table, tag)

@@ -156,26 +156,11 @@ def file_scoring_run(spark: SparkSession, tables: str, run_ts: float = DEFAULT_R
     run = new_run_dir(root, "file_scoring_run")
     scored.write.parquet(run)
     published = spark.read.parquet(run)
-    upsert_scores(spark, published.select("sha256", "malware_prob", "shap_explanations", "model_version",
-                                          "timestamp"), f"{root}/ml_scores")
+    sc.upsert_scores(spark, published.select("sha256", "malware_prob", "shap_explanations", "model_version",
+                                             "timestamp"), f"{root}/ml_scores")
     return published
 
 
-def upsert_scores(spark: SparkSession, writes: DataFrame, table: str) -> str:
-    """Merge score writes into the file-score snapshot table by sha256.
-
-    The version is tagged with a digest of the writes, so applying the same
-    batch again changes nothing.
-    """
-    row = F.xxhash64(*[F.col(c) for c in sorted(writes.columns)]).cast("decimal(38,0)")
-    mark = first_row(writes.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row), F.lit(0)).alias("s")))
-    tag = f"{mark['n']}x{abs(int(mark['s'])):x}"
-    done = sinks.tagged_version(spark, table, tag)
-    if done:
-        return done
-    return sinks.write_snapshot(sc.merge_snapshot(sinks.read_snapshot(spark, table), writes), table, tag)
-
-
 def model_roundtrip(spark: SparkSession, tables: str, out_dir: str | None = None,
                     max_trees: int = cl.MAX_TREES) -> DataFrame:
     """Save the classifier and the host scaler and centres, reload them, rescore.

@@ -88,7 +88,7 @@ def stream_file_scores(spark: SparkSession, tables: str, run_ts: float = DEFAULT
     clf = trained_classifier(spark, tables, out_dir)
     files = table_stream(spark, stream_path(spark, table_path(tables, "extracted_files")), schemas.EXTRACTED_FILES)
     known = read_table(spark, tables, "score_writes", schemas.SCORE_WRITES).select("sha256")
-    q = sf.start_file_scoring(files, clf, known, f"{run}/out", f"{run}/ml_scores", f"{run}/checkpoint", run_ts)
+    q = sf.start_file_scoring(files, clf, known, f"{run}/out", f"{root}/ml_scores", f"{run}/checkpoint", run_ts)
     q.awaitTermination()
     scored = sinks.read_versions(spark, f"{run}/out")
     if scored is None:

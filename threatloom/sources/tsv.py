@@ -39,8 +39,8 @@ def _value(raw: Column) -> Column:
         .when(raw == F.lit(EMPTY), F.lit("")).otherwise(raw)
 
 
-def parse_tsv_lines(lines: DataFrame, fields=CONN_FIELDS, logtype: str = "conn") -> tuple[DataFrame, DataFrame]:
-    """Split uploaded lines into (valid typed rows, quarantined lines with a reason).
+def checked_tsv_lines(lines: DataFrame, fields=CONN_FIELDS) -> DataFrame:
+    """Data lines with their typed fields, and why a line is invalid (``reason``, else NULL).
 
     Also usable on streams of lines with a static header table.
     """
@@ -78,13 +78,20 @@ def parse_tsv_lines(lines: DataFrame, fields=CONN_FIELDS, logtype: str = "conn")
     reason = (F.when(F.col("names").isNull(), F.lit("no #fields header before the line"))
               .when(F.size(values) != F.size(F.col("names")), F.lit("field count differs from #fields"))
               .when(~numbers_ok, F.lit("a numeric field does not parse")))
-    checked = joined.withColumn("reason", reason)
     dataset = F.substring_index(F.col("file_name"), "/", 1)
-    valid = (checked.where(F.col("reason").isNull())
-             .select("file_name", "line_no", dataset.alias("dataset"), label_of(dataset).alias("label"), *typed))
-    bad = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason",
-                                                            F.lit(logtype).alias("logtype"))
-    return valid, bad
+    return joined.select("file_name", "line_no", dataset.alias("dataset"), label_of(dataset).alias("label"), *typed,
+                         "line", reason.alias("reason"))
+
+
+def split_checked(checked: DataFrame, logtype: str = "conn") -> tuple[DataFrame, DataFrame]:
+    """(valid typed rows, quarantined lines with a reason) from checked lines."""
+    bad = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", F.lit(logtype).alias("logtype"))
+    return checked.where(F.col("reason").isNull()).drop("line", "reason"), bad
+
+
+def parse_tsv_lines(lines: DataFrame, fields=CONN_FIELDS, logtype: str = "conn") -> tuple[DataFrame, DataFrame]:
+    """Split uploaded lines into (valid typed rows, quarantined lines with a reason)."""
+    return split_checked(checked_tsv_lines(lines, fields), logtype)
 
 
 def line_counts(lines: DataFrame, valid: DataFrame) -> DataFrame:

@@ -18,11 +18,10 @@ def start_file_scoring(files: DataFrame, clf: cl.FileClassifier, known_hashes: D
     """Score each content not yet scored, per micro-batch, exactly once.
 
     ``known_hashes`` (column ``sha256``) lists hashes scored before the
-    stream began.  Hashes scored earlier in the stream are read back from
-    the scores table.  Each micro-batch writes its rows as a version of
-    ``out`` tagged with its id, then merges them into the scores table as a
-    snapshot with the same tag; a replayed micro-batch finds both and does
-    nothing.  The stream's output is every finished version of ``out``.
+    stream began.  Each micro-batch writes its rows as a version of ``out``
+    tagged with its id, so later ones know what is scored and a replayed one
+    finds its own; then it upserts them into the scores table, which batch
+    runs write too.  The stream's output is every finished version of ``out``.
     """
     names = [f"feat_{i:04d}" for i in range(fo.VECTOR_WIDTH)]
     cl.check_compatible(clf, names)
@@ -33,7 +32,7 @@ def start_file_scoring(files: DataFrame, clf: cl.FileClassifier, known_hashes: D
         part = sinks.tagged_version(spark, out, tag)
         if part is None:
             done = known_hashes.select("sha256")
-            current = sinks.read_snapshot(spark, scores_table)
+            current = sinks.read_versions(spark, out)
             if current is not None:
                 done = done.unionByName(current.select("sha256"))
             feats = fo.file_static_features(batch).join(done.distinct(), "sha256", "left_anti").persist()
@@ -41,11 +40,7 @@ def start_file_scoring(files: DataFrame, clf: cl.FileClassifier, known_hashes: D
                                    .alias("features"))
             part = sinks.write_snapshot(cl.score_files(clf, vectors, feats, run_ts), out, tag)
             feats.unpersist()
-        if sinks.tagged_version(spark, scores_table, tag) is None:
-            rows = spark.read.parquet(part).select("sha256", "malware_prob", "shap_explanations",
-                                                  "model_version", "timestamp")
-            merged = sc.merge_snapshot(sinks.read_snapshot(spark, scores_table), rows)
-            sinks.write_snapshot(merged, scores_table, tag)
+        sc.upsert_scores(spark, spark.read.parquet(part).select("sha256", *sc.SCORE_FIELDS, "timestamp"), scores_table)
 
     w = files.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
