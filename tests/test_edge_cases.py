@@ -69,3 +69,11 @@ def test_upserting_the_same_scores_twice_changes_nothing(spark, scratch):
     first = upsert_scores(spark, writes, f"{scratch}/scores")
     assert upsert_scores(spark, writes, f"{scratch}/scores").endswith(first)
     assert sinks.read_snapshot(spark, f"{scratch}/scores").agg(F.sum("writes")).first()[0] == writes.count()
+
+
+def test_short_lines_are_quarantined_not_fatal(spark, scratch):
+    # lines made up for the test; the second has fewer fields than its header names
+    rows = [("malicious/conn.log", 1, "#fields\tts\tuid\tid.resp_p"), ("malicious/conn.log", 2, "1.5"), ("malicious/conn.log", 3, "1.5\tC1\t80")]
+    spark.createDataFrame(rows, schemas.LOG_LINES).write.parquet(f"{scratch}/in/conn_tsv_lines.parquet")
+    assert [r["line_no"] for r in dataset_ingest(spark, f"{scratch}/in", f"{scratch}/out").collect()] == [3]
+    assert [r["line_no"] for r in spark.read.parquet(f"{scratch}/out/ingest_quarantine").collect()] == [2]

@@ -61,7 +61,7 @@ def checked_tsv_lines(lines: DataFrame, fields=CONN_FIELDS) -> DataFrame:
     typed, checks = [], []
     for sensor, out, kind in fields:
         pos = F.array_position(F.col("names"), F.lit(sensor))
-        raw = F.when(pos > 0, F.element_at(values, pos.cast("int")))
+        raw = F.when(pos > 0, F.get(values, (pos - 1).cast("int")))
         v = _value(raw)
         if kind == "decimal":
             checks.append(v.isNull() | v.rlike(DECIMAL_RE))
