@@ -247,6 +247,13 @@ def test_page_text(spark):
     assert [text[10 + i] for i in range(5)] == [f"{p} <{i}>" for i, p in enumerate(plain)]
 
 
+def test_layout_names_do_not_drop_the_page():
+    for page in ('<body class="no-sidebar"><p>text</p></body>', '<article class="post has-comments"><p>text</p></article>',
+                 '<html class="cookies"><body id="widget"><main class="related"><p>text</p></main></body></html>',
+                 '<div class="with_ads"><p>text</p><div class="cookie_notice">we use cookies</div><p class="big ad">buy</p></div>'):
+        assert html_text.page_blocks(page)[0] == ["text"]
+
+
 def test_all_operators_on_empty_tables(no_documents):
     items = no_documents.select(F.col("doc_id").alias("item_id"), "text")
     model = quality_classifier.CompressionClassifier.fit(["good text"] * 4, ["bad ***"] * 4)

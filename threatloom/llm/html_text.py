@@ -30,10 +30,18 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
-#: Words in class, id and role attributes that mark a part as not the main text.
-MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "comment", "comments", "consent", "cookie",
-         "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
-         "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: Whole class names, ids and roles that mark a part as not the main text.  Names that
+#: only contain such a word, as no-sidebar or has-comments, tell of the page's layout.
+MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
+         "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
+         "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
+         "ad-banner", "ad-container", "ad-slot", "ad-unit", "comment-list", "comments-area", "cookie-banner",
+         "cookie-consent", "cookie-notice", "footer-menu", "main-menu", "main-nav", "main-navigation", "nav-bar", "nav-menu",
+         "newsletter-signup", "page-footer", "related-articles", "related-posts", "share-buttons", "side-bar", "site-footer",
+         "site-nav", "site-navigation", "social-links", "social-share", "widget-area"}
+
+#: Elements that marks never leave out, as they hold the page or its main text.
+HOLDERS = {"html", "body"} | MAIN
 
 #: A run of this many tokens on this many pages of one part of a host is boilerplate.
 RUN_TOKENS, RUN_PAGES = 8, 3
@@ -69,9 +77,9 @@ class PageReader(HTMLParser):
             self.text.append(" ")
         if tag in EMPTY:
             return
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("-", " ").replace("_", " ").split()}
+        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("_", "-").split()}
         out, main = self.state()
-        marked = tag in ASIDE or bool(named & MARKS) or tag == "header" and not main
+        marked = tag in ASIDE or tag not in HOLDERS and bool(named & MARKS) or tag == "header" and not main
         if marked or tag not in INLINE:
             if marked and tag in INLINE:
                 self.end_block()
