@@ -254,6 +254,15 @@ def test_layout_names_do_not_drop_the_page():
         assert html_text.page_blocks(page)[0] == ["text"]
 
 
+def test_boilerplate_of_a_few_pages_is_found_on_a_large_host(spark):
+    rng = random.Random(12)
+    own = [prose(rng, 20) for _ in range(4_500)]
+    notice = "<p>this section is closed for the winter until further notice</p>"
+    rows = [(i, f"http://c.example/{i}", f"<p>{p}</p>{notice if i < 4 else ''}") for i, p in enumerate(own)]
+    got = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).toPandas()
+    assert dict(zip(got["page_id"], got["text"], strict=True)) == dict(enumerate(own))
+
+
 def test_all_operators_on_empty_tables(no_documents):
     items = no_documents.select(F.col("doc_id").alias("item_id"), "text")
     model = quality_classifier.CompressionClassifier.fit(["good text"] * 4, ["bad ***"] * 4)

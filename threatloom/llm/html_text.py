@@ -3,9 +3,10 @@
 Markup decides first: an article or main element holds the text, and menus,
 headers, footers, sidebars, notices, adverts, forms and comments do not.  Pages
 without such an element keep what markup leaves open, less the boilerplate of their
-host.  For that the token streams of a host's pages are laid end to end and their
-suffixes ranked by prefix doubling; runs of tokens found on several distinct pages
-are removed and the unique runs stay.
+host.  For that the suffixes of all token streams of a host are named by their leading
+tokens, by prefix doubling, and dealt out by these names, so that the distinct pages
+of each run of tokens are counted over the whole host; runs found on several are
+removed and the others stay.
 """
 
 from __future__ import annotations
@@ -43,12 +44,9 @@ MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadc
 #: Elements that marks never leave out, as they hold the page or its main text.
 HOLDERS = {"html", "body"} | MAIN
 
-#: A run of this many tokens on this many pages of one part of a host is boilerplate.
+#: A run of this many tokens (a power of two) on this many pages of a host is boilerplate.
 RUN_TOKENS, RUN_PAGES = 8, 3
 
-#: Pages of a host whose streams are ranked together.  Boilerplate shows in every part.
-PART_PAGES = 2_000
-
 
 class PageReader(HTMLParser):
     """Collects the blocks of a page as (text, whether it lies in the main element)."""
@@ -122,48 +120,62 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         read = [page_blocks(h or "") for h in batch["html"]]
-        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "_row": batch["_row"],
+        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"],
                             "blocks": [b for b, _ in read], "settled": [s for _, s in read]})
 
 
-def repeated_tokens(streams: list[list[str]], run: int = RUN_TOKENS, pages: int = RUN_PAGES) -> list[np.ndarray]:
-    """Per page, which tokens lie in a run of ``run`` tokens found on at least ``pages`` pages.
+def run_digests(tokens: list[str], host: int) -> np.ndarray:
+    """For each place with RUN_TOKENS tokens from there on, a 64-bit digest of them and the host."""
+    def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        x = a * np.uint64(0x9E3779B97F4A7C15) + (b ^ b >> np.uint64(31)) * np.uint64(0xC2B2AE3D27D4EB4F)
+        x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        return x ^ x >> np.uint64(32)
 
-    Suffixes of all streams are ranked by their first 1, 2, 4, ... tokens; ``run`` is a power of two.
-    """
-    page = np.repeat(np.arange(len(streams)), [len(s) for s in streams])
-    if not len(page):
-        return [np.zeros(0, bool) for _ in streams]
-    rank = np.unique(np.array([t for s in streams for t in s], dtype=object).astype(str), return_inverse=True)[1].astype(np.int64) + 1
-    size = 1
-    while size < run:
-        ahead = np.zeros(len(rank), np.int64)
-        ahead[:-size] = np.where(page[size:] == page[:-size], rank[size:], 0)
-        alive = (rank > 0) & (ahead > 0)
-        rank = np.where(alive, np.unique(rank * (len(rank) + 2) + ahead, return_inverse=True)[1] + 1, 0)
+    digests, size = pd.util.hash_array(np.array(tokens, dtype=object)), 1
+    while size < RUN_TOKENS:
+        digests = joined(digests[:-size], digests[size:])
         size *= 2
-    seen = np.unique(np.column_stack([rank, page]), axis=0)[:, 0]
-    common = np.bincount(seen, minlength=rank.max() + 1) >= pages
-    common[0] = False
-    steps = np.zeros(len(rank) + run, np.int64)
-    starts = np.flatnonzero(common[rank])
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, starts + run, -1)
-    covered = np.cumsum(steps)[:len(rank)] > 0
-    return np.split(covered, np.cumsum([len(s) for s in streams])[:-1])
-
-
-def _without_boilerplate(rows: pd.DataFrame) -> pd.DataFrame:
-    streams = [[t for b in blocks for t in b.split()] for blocks in rows["blocks"]]
-    out = []
-    for blocks, covered in zip(rows["blocks"], repeated_tokens(streams), strict=True):
-        kept, at = [], 0
-        for b in blocks:
-            tokens = b.split()
-            kept.append(" ".join(t for t, c in zip(tokens, covered[at:at + len(tokens)], strict=True) if not c))
-            at += len(tokens)
-        out.append([b for b in kept if b])
-    return rows[["page_id", "url"]].assign(blocks=out)
+    return joined(digests, np.full(len(digests), host, np.int64).view(np.uint64)).view(np.int64)
+
+
+def _tokens(blocks: list[str]) -> list[str]:
+    return [t for b in blocks for t in b.split()]
+
+
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"_stream": batch["_stream"], "_runs": [
+            np.unique(run_digests(_tokens(b), h)) for b, h in zip(batch["blocks"], batch["_host"], strict=True)]})
+
+
+def _without_boilerplate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for blocks, host, common in zip(batch["blocks"], batch["_host"], batch["_common"], strict=True):
+            digests = run_digests(_tokens(blocks), host)
+            starts = np.flatnonzero(np.isin(digests, common)) if common is not None else np.zeros(0, np.int64)
+            covered = np.zeros(len(digests) + RUN_TOKENS - 1, bool)
+            for k in range(RUN_TOKENS):
+                covered[starts + k] = True
+            kept, at = [], 0
+            for b in blocks:
+                tokens = b.split()
+                kept.append(" ".join(t for t, c in zip(tokens, covered[at:at + len(tokens)], strict=True) if not c))
+                at += len(tokens)
+            out.append([b for b in kept if b])
+        yield batch[["page_id", "url"]].assign(blocks=out)
+
+
+def common_runs(pages: DataFrame) -> DataFrame:
+    """Per token stream (_stream) of ``pages`` with boilerplate, the digests of its boilerplate runs (_common).
+
+    Pages with the same tokens are one stream and count once.
+    """
+    streams = pages.select("_stream", "_host", "blocks").dropDuplicates(["_stream"])
+    held = streams.mapInPandas(_runs, "_stream long, _runs array<long>").select("_stream", F.explode("_runs").alias("_run"))
+    held = saved(held, "page-runs")
+    common = held.groupBy("_run").agg(F.count(F.lit(1)).alias("_pages")).filter(F.col("_pages") >= RUN_PAGES)
+    return held.join(common, "_run", "left_semi").groupBy("_stream").agg(F.collect_list("_run").alias("_common"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -172,15 +184,17 @@ def main_texts(pages: DataFrame) -> DataFrame:
     NULL and empty pages have an empty text, repeated rows get one row each, and an
     empty table gives no rows.
     """
-    read = saved(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.xxhash64("page_id", "html").alias("_row"))
-                 .mapInPandas(_read, "page_id long, url string, _row long, blocks array<string>, settled boolean"), "page-blocks")
-    host = F.coalesce(F.regexp_extract("url", r"^[a-z]+://([^/?#]+)", 1), F.lit(""))
-    unsettled = read.filter("NOT settled").withColumn("_host", host)
-    parts = unsettled.groupBy("_host").agg(F.ceil(F.count(F.lit(1)) / PART_PAGES).alias("_parts"))
-    cleaned = (unsettled.join(parts, "_host").withColumn("_part", F.pmod("_row", F.col("_parts")))
-               .groupBy("_host", "_part").applyInPandas(_without_boilerplate, "page_id long, url string, blocks array<string>"))
+    read = saved(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
+                 .mapInPandas(_read, "page_id long, url string, blocks array<string>, settled boolean"), "page-blocks")
+    host = F.xxhash64(F.coalesce(F.regexp_extract("url", r"^[a-z]+://([^/?#]+)", 1), F.lit("")))
+    stream = F.array_join("blocks", " ")
+    # a page with fewer tokens than a run has no boilerplate
+    settled = F.col("settled") | (F.size(F.split(stream, " ")) < RUN_TOKENS)
+    open_ = read.filter(~settled).withColumn("_host", host).withColumn("_stream", F.xxhash64("_host", stream))
+    cleaned = open_.join(common_runs(open_), "_stream", "left").select("page_id", "url", "blocks", "_host", "_common").mapInPandas(
+        _without_boilerplate, "page_id long, url string, blocks array<string>")
     text = F.array_join("blocks", "\n\n")
-    return read.filter("settled").select("page_id", "url", "blocks").union(cleaned).select(
+    return read.filter(settled).select("page_id", "url", "blocks").union(cleaned).select(
         "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
 
 
