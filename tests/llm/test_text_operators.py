@@ -263,6 +263,18 @@ def test_boilerplate_of_a_few_pages_is_found_on_a_large_host(spark):
     assert dict(zip(got["page_id"], got["text"], strict=True)) == dict(enumerate(own))
 
 
+def test_repeated_pages_keep_their_text(spark):
+    rng = random.Random(13)
+    menu = "home news sport weather travel shop help about us"
+    same, near, own = prose(rng, 90), prose(rng, 90).split(), [prose(rng, 40) for _ in range(3)]
+    texts = [same] * 4 + [" ".join([*near[:9 * i + 9], f"changed{i}", *near[9 * i + 10:]]) for i in range(5)]
+    rows = [(1, "http://d.example/1", f"<p>{same}</p>")] * 3
+    rows += [(10 + i, f"http://e.example/{i}", f"<p>{menu}</p><p>{t}</p>") for i, t in enumerate(texts + own)]
+    got = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).toPandas()
+    assert len(got) == len(rows)
+    assert dict(zip(got["page_id"], got["text"], strict=True)) == {1: same} | {10 + i: t for i, t in enumerate(texts + own)}
+
+
 def test_all_operators_on_empty_tables(no_documents):
     items = no_documents.select(F.col("doc_id").alias("item_id"), "text")
     model = quality_classifier.CompressionClassifier.fit(["good text"] * 4, ["bad ***"] * 4)

@@ -6,7 +6,8 @@ without such an element keep what markup leaves open, less the boilerplate of th
 host.  For that the suffixes of all token streams of a host are named by their leading
 tokens, by prefix doubling, and dealt out by these names, so that the distinct pages
 of each run of tokens are counted over the whole host; runs found on several are
-removed and the others stay.
+removed and the others stay.  Copies of one text, small changes included, count as
+one page, so that a text does not become boilerplate by being repeated.
 """
 
 from __future__ import annotations
@@ -148,6 +149,32 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             np.unique(run_digests(_tokens(b), h)) for b, h in zip(batch["blocks"], batch["_host"], strict=True)]})
 
 
+def copies(tokens: list[str], host: int, runs: np.ndarray, pages: np.ndarray) -> int:
+    """How many pages hold the text of this one, given on how many ``pages`` each of its shared ``runs`` is.
+
+    A token found on n pages weighs 1/n, so a menu on every page says little and a
+    text of its own much.  Half of the weight, and a run's worth of tokens, must be on
+    no more pages than the result.
+    """
+    digests, order = run_digests(tokens, host), np.argsort(runs)
+    runs, pages = runs[order], pages[order]
+    at = np.minimum(np.searchsorted(runs, digests), len(runs) - 1)
+    found = np.where(runs[at] == digests, pages[at], 1)
+    held = np.ones(len(tokens), np.int64)
+    for k in range(RUN_TOKENS):
+        held[k:k + len(found)] = np.maximum(held[k:k + len(found)], found)
+    held.sort()
+    weight = np.cumsum(1 / held)
+    return int(held[max(RUN_TOKENS - 1, np.searchsorted(weight, weight[-1] / 2))])
+
+
+def _shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"_stream": batch["_stream"], "_share": [
+            1 / copies(_tokens(b), h, r, n) for b, h, r, n in zip(
+                batch["blocks"], batch["_host"], batch["_runs"], batch["_pages"], strict=True)]})
+
+
 def _without_boilerplate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
@@ -169,13 +196,18 @@ def _without_boilerplate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 def common_runs(pages: DataFrame) -> DataFrame:
     """Per token stream (_stream) of ``pages`` with boilerplate, the digests of its boilerplate runs (_common).
 
-    Pages with the same tokens are one stream and count once.
+    Pages with the same tokens are one stream, and n near copies count 1/n each.
     """
     streams = pages.select("_stream", "_host", "blocks").dropDuplicates(["_stream"])
     held = streams.mapInPandas(_runs, "_stream long, _runs array<long>").select("_stream", F.explode("_runs").alias("_run"))
     held = saved(held, "page-runs")
-    common = held.groupBy("_run").agg(F.count(F.lit(1)).alias("_pages")).filter(F.col("_pages") >= RUN_PAGES)
-    return held.join(common, "_run", "left_semi").groupBy("_stream").agg(F.collect_list("_run").alias("_common"))
+    often = held.groupBy("_run").agg(F.count(F.lit(1)).alias("_pages")).filter("_pages > 1")
+    shared = saved(held.join(often, "_run"), "shared-runs")
+    by_page = shared.groupBy("_stream").agg(F.collect_list("_run").alias("_runs"), F.collect_list("_pages").alias("_pages"))
+    shares = streams.join(by_page, "_stream").mapInPandas(_shares, "_stream long, _share double")
+    common = (shared.join(shares, "_stream").groupBy("_run").agg(F.sum("_share").alias("_different"))
+              .filter(F.col("_different") > RUN_PAGES - 0.001))
+    return shared.join(common, "_run", "left_semi").groupBy("_stream").agg(F.collect_list("_run").alias("_common"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
