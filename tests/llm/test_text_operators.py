@@ -153,6 +153,24 @@ def test_language_model_counts_and_beats_single_word_counts(spark):
     assert sum(r["score"] for r in new) > sum(r["base_score"] for r in new)
 
 
+def test_language_model_learns_sequences_of_ordinary_words(spark):
+    rng = random.Random(14)
+    names = [f"w{i}" for i in range(400)]
+    after = {w: rng.sample(names, 2) for w in names}
+    docs = []
+    for i in range(300):
+        chain = [rng.choice(names)]
+        while len(chain) < 60:
+            chain.append(rng.choice(after[chain[-1]]))
+        docs.append((i, " ".join(chain)))
+    # the same words in no order
+    docs += [(1000 + i, " ".join(rng.sample(t.split(), 60))) for i, t in docs[::5]]
+    held = (F.col("doc_id") % 5 == 0) | (F.col("doc_id") >= 1000)
+    got = language_model.log_probabilities(spark.createDataFrame(docs, "doc_id long, text string"), held).toPandas().set_index("doc_id")
+    ordered, mixed = got["score"][[i for i in range(0, 300, 5)]].mean(), got["score"][[1000 + i for i in range(0, 300, 5)]].mean()
+    assert ordered / 61 > -0.6 and mixed / 61 < -2
+
+
 def test_personal_data_seeds_match_plain_patterns(spark):
     # addresses and numbers made up for the test
     samples = ["mail a.b@x.example.com_c@d.example.org now", "ip 10.0.0.1 and 300.1.1.1 and 1.2.3.4.5", "card 4111 1111 1111 1111, 4111111111111112",
