@@ -1,15 +1,14 @@
 """Removal of passages that repeat across documents.
 
-The suffixes of all documents form one tree, built from the top down, and a node is
-named by the digest of the words that lead to it.  First come nodes eight words deep,
-at sampled places only: of any 50 consecutive words at least one such place lies
-inside, and equal words have equal places.  Subtrees that hold one document only are
-dropped there, which is nearly all of them.  Suffixes in what is left are followed to
-nodes 50 words deep.  Such a node with more than one document is a repeat, and runs
-of them are maximal repeats.
-
-A node only ever keeps its least document, so a passage found in very many documents
-is summed on the map side and never gathered in one task.
+Two rounds of digests find the repeats.  First come runs of eight words, at sampled
+places only: of any 50 consecutive words at least one such place lies inside, and equal
+words have equal places.  Runs that one document alone holds are dropped there, which is
+nearly all of them.  Around the places that are left, every window of 50 words is named
+by a digest.  A window with more than one document is a repeat, and neighbouring ones
+join to maximal repeats.
+
+A run or window only ever keeps its least document, so a passage found in very many
+documents is summed on the map side and never gathered in one task.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from threatloom.llm.common import in_pieces, saved, table, words
 
-#: Words in a repeat, and words that lead to the first nodes.
+#: Words in a repeat, and in a sampled run.
 WINDOW, TOP = 50, 8
 
 _NONE = np.uint64(2**64 - 1)
@@ -56,7 +55,7 @@ def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def sampled_places(w: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and digests of the top nodes of texts laid end to end.
+    """Places and digests of the sampled runs of texts laid end to end.
 
     A place is taken when its digest is the least in some 50 words of its text.
     """
@@ -73,19 +72,19 @@ def sampled_places(w: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, grams[at]
 
 
-def _top_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sampled_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_pieces(batches):
         lists = batch.column("words")
         ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        at, node = sampled_places(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), ends)
+        at, run = sampled_places(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), ends)
         text = np.searchsorted(ends, at, "right")
         yield pa.RecordBatch.from_arrays(
-            [pa.array(node.view(np.int64)), batch.column("_doc").take(pa.array(text)), batch.column("_key").take(pa.array(text)),
-             pa.array((at - np.r_[0, ends][text]).astype(np.int32))], names=["node", "_doc", "_key", "at"])
+            [pa.array(run.view(np.int64)), batch.column("_doc").take(pa.array(text)), batch.column("_key").take(pa.array(text)),
+             pa.array((at - np.r_[0, ends][text]).astype(np.int32))], names=["run", "_doc", "_key", "at"])
 
 
-def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Nodes 50 words deep of the suffixes that pass a shared top node."""
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of the 50-word windows that hold a shared sampled run."""
     for batch in in_pieces(batches):
         for doc, key, row, places in zip(batch.column("_doc").to_pylist(), batch.column("_key").to_pylist(),
                                          batch.column("words"), batch.column("places"), strict=True):
@@ -138,18 +137,18 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                             F.lit(False))).drop("_same", "_first"), "text-copies")
 
     places = saved(own.select("_doc", "_key", digests.alias("words")).mapInArrow(
-        _top_nodes, "node long, _doc long, _key long, at int"), "top-nodes")
-    # written first, so that the joins below can split a node that very many places share
-    shared = saved(places.groupBy("node").agg(F.min("_doc").alias("lo"), F.max("_doc").alias("hi"))
-              .filter("lo < hi").select("node"), "shared-nodes")
-    open_ = (places.join(shared, "node").join(about.filter("_copy").select("_key").distinct(), "_key", "left_anti")
+        _sampled_runs, "run long, _doc long, _key long, at int"), "sampled-runs")
+    # written first, so that the joins below can split a run that very many places share
+    shared = saved(places.groupBy("run").agg(F.min("_doc").alias("lo"), F.max("_doc").alias("hi"))
+              .filter("lo < hi").select("run"), "shared-runs")
+    open_ = (places.join(shared, "run").join(about.filter("_copy").select("_key").distinct(), "_key", "left_anti")
              .groupBy("_key").agg(F.collect_set("at").alias("places")))
     texts = saved(own.join(open_, "_key").dropDuplicates(["_key"]), "shared-texts")
 
     deep = saved(texts.select("_doc", "_key", digests.alias("words"), "places").mapInArrow(
-        _deep_nodes, "a long, b long, _doc long, _key long, at int"), "deep-nodes")
+        _windows, "a long, b long, _doc long, _key long, at int"), "passage-windows")
     least = saved(deep.groupBy("a", "b").agg(F.min("_doc").alias("first"), F.max("_doc").alias("_last"))
-                  .filter("first < _last"), "repeated-nodes")
+                  .filter("first < _last"), "repeated-windows")
     found = (deep.join(least.drop("_last"), ["a", "b"]).filter("first < _doc")
              .groupBy("_key").agg(F.collect_set("at").alias("starts")))
     cut = texts.select("_key", "_text").join(found, "_key").mapInPandas(
