@@ -77,3 +77,33 @@ def test_short_lines_are_quarantined_not_fatal(spark, scratch):
     spark.createDataFrame(rows, schemas.LOG_LINES).write.parquet(f"{scratch}/in/conn_tsv_lines.parquet")
     assert [r["line_no"] for r in dataset_ingest(spark, f"{scratch}/in", f"{scratch}/out").collect()] == [3]
     assert [r["line_no"] for r in spark.read.parquet(f"{scratch}/out/ingest_quarantine").collect()] == [2]
+
+
+def test_clusters_of_symmetric_rows_are_not_empty(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (2.0,), (3.0,)], "z double")
+    fits = [an.fit_kmeans(df.repartition(n), ["z"])[0] for n in (1, 4, 8)]
+    assert fits[0] == fits[1] == fits[2]
+    sizes = an.assign_clusters(df, ["z"], fits[0]).groupBy("cluster").count().collect()
+    assert sorted(r["count"] for r in sizes) == [1, 3]
+
+
+def test_no_cluster_is_empty_while_rows_differ(spark):
+    rows = [(0.0, 0.0)] * 5 + [(0.0, 1.0)] * 3 + [(9.0, 9.0), (9.0, 8.0), (4.0, 4.0), (-7.0, 2.0)]
+    df = spark.createDataFrame(rows, "x double, y double")
+    for k in range(2, 7):
+        centres, _ = an.fit_kmeans(df, ["x", "y"], k)
+        found = an.assign_clusters(df, ["x", "y"], centres).groupBy("cluster").agg(F.avg("x"), F.avg("y")).collect()
+        assert sorted([list(r)[1:] for r in found]) == [[pytest.approx(v) for v in c] for c in centres]
+
+
+def test_log_tables_with_dotted_names_load_the_same_rows(spark, scratch):
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/conn_log.parquet")
+    dotted = stored.toDF(*[c.replace("id_", "id.", 1) if c.startswith("id_") else c for c in stored.columns])
+    dotted.write.parquet(f"{scratch}/conn_log.parquet")
+    mine = read_log_tables(spark, scratch, ("conn",))["conn"]
+    plain = read_log_tables(spark, data_dir("sf0.001"), ("conn",))["conn"]
+    assert mine.schema == plain.schema
+    assert mine.exceptAll(plain).isEmpty() and plain.exceptAll(mine).isEmpty()
+    dotted.withColumn("id_orig_h", F.lit("other")).write.parquet(f"{scratch}/both/conn_log.parquet")
+    with pytest.raises(ValueError, match="id_orig_h"):
+        read_log_tables(spark, f"{scratch}/both", ("conn",))

@@ -176,3 +176,16 @@ def test_json_line_stream_restart_keeps_every_line_once(spark, scratch):
     assert first < table.count() == parsed.where("reason IS NULL").count()
     assert table.select(keys).exceptAll(parsed.where("reason IS NULL").select(keys)).count() == 0
     assert bad.count() == parsed.where("reason IS NOT NULL").count() + 3 and bad.where("reason IS NULL").count() == 0
+
+
+def test_destinations_of_a_scanner_are_state_rows_of_their_own(spark, scratch):
+    schema = schemas.table_schema("conn")
+    rows = [{"ts": 1e9 + i % 7, "id_orig_h": "10.0.0.1", "id_resp_h": f"10.1.{i // 250}.{i % 250}", "orig_bytes": 1} for i in range(600)]
+    spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema).write.parquet(f"{scratch}/in/a")
+    streams = {lt: log_table_stream(spark, f"{scratch}/in/*", "conn").withColumn("query", F.lit(None).cast("string"))
+               for lt in ("conn", "http", "dns")}
+    rare = spark.createDataFrame([], "id_resp_p int")
+    query = sh.start_window_features(streams, rare, f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    held = [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert max(held) == 600

@@ -14,9 +14,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,22 +86,23 @@ def standardize_columns(cols: Sequence[str], means: Sequence[float], sds: Sequen
     return out
 
 
-def _start_centres(data: DataFrame, k: int) -> list[list[float]]:
-    """First centres by a fixed rule: the means of ``k`` bands of distance from the overall mean.
+def _farthest(data: DataFrame, vec_cols: Sequence[str], centres: Sequence[Sequence[float]]) -> tuple[float, list[float]]:
+    """Distance and values of the row farthest from its nearest centre; ties go to the greater values."""
+    row = first_row(assign_clusters(data, vec_cols, centres).agg(
+        F.max(F.struct("distance", F.array(*vec_cols).alias("point"))).alias("far")))["far"]
+    return row["distance"], [float(x) for x in row["point"]]
 
-    Bands are as wide as the mean distance; an empty one starts at the
-    farthest row.  Nothing depends on how the rows are partitioned.
+
+def _start_centres(data: DataFrame, vec_cols: Sequence[str], k: int) -> list[list[float]]:
+    """First centres: the row farthest from the mean, then always the one farthest from those chosen.
+
+    They differ as long as the rows do, and do not depend on how rows are partitioned.
     """
-    mean = first_row(data.agg(Summarizer.mean(F.col("features")).alias("m")))["m"]
-    point = vector_to_array("features")
-    gap = F.zip_with(point, F.array(*[F.lit(float(x)) for x in mean]), lambda x, m: (x - m) * (x - m))
-    away = F.sqrt(F.aggregate(gap, F.lit(0.0), lambda total, x: total + x))
-    rows = data.withColumn("away", away)
-    far = first_row(rows.agg(F.avg("away").alias("mean"), F.max(F.struct("away", point.alias("p"))).alias("last")))
-    band = F.least(F.floor(F.col("away") / F.lit(far["mean"] or 1.0)), F.lit(k - 1)).cast("int")
-    found = rows.groupBy(band.alias("band")).agg(Summarizer.mean(F.col("features")).alias("m")).collect()
-    means = {r["band"]: [float(x) for x in r["m"]] for r in found}
-    return [means.get(i, [float(x) for x in far["last"]["p"]]) for i in range(k)]
+    means = first_row(data.agg(*[F.avg(c).alias(c) for c in vec_cols]))
+    centres = [_farthest(data, vec_cols, [[float(means[c]) for c in vec_cols]])[1]]
+    while len(centres) < k:
+        centres.append(_farthest(data, vec_cols, centres)[1])
+    return centres
 
 
 def fit_kmeans(df: DataFrame, vec_cols: Sequence[str], k: int = KMEANS_K,
@@ -114,19 +112,23 @@ def fit_kmeans(df: DataFrame, vec_cols: Sequence[str], k: int = KMEANS_K,
     Starts from centres that the data alone decide, so the fit is the same
     however the rows are partitioned.  Each step is one aggregate with a row
     per cluster; steps end when the centres stand still, so every centre is
-    the mean of the rows nearest to it, or after ``max_iter``.
+    the mean of the rows nearest to it, or after ``max_iter``.  A cluster that
+    loses all its rows starts anew at the row farthest from its centre, so
+    none is empty while there are ``k`` different rows.
     """
-    data = (VectorAssembler(inputCols=list(vec_cols), outputCol="features")
-            .transform(df.select(*vec_cols)).persist(StorageLevel.MEMORY_AND_DISK))
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in vec_cols]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if data.isEmpty():
             return [[0.0] * len(vec_cols)] * k, 0
-        centres, steps, moved = _start_centres(data, k), 0, True
+        centres, steps, moved = _start_centres(data, vec_cols, k), 0, True
         while moved and steps < max_iter:
-            rows = (assign_clusters(data, vec_cols, centres).groupBy("cluster")
-                    .agg(Summarizer.mean(F.col("features")).alias("m")).collect())
-            means = {r["cluster"]: [float(x) for x in r["m"]] for r in rows}
-            new = [means.get(i, c) for i, c in enumerate(centres)]
+            rows = assign_clusters(data, vec_cols, centres).groupBy("cluster").agg(*[F.avg(c).alias(c) for c in vec_cols]).collect()
+            means = {r["cluster"]: [float(r[c]) for c in vec_cols] for r in rows}
+            new = [means.get(i) for i in range(k)]
+            for i in range(k):
+                if new[i] is None:
+                    gap, point = _farthest(data, vec_cols, [c for c in new if c is not None])
+                    new[i] = point if gap > 0 else centres[i]
             moved = any(abs(x - y) > 1e-9 for a, b in zip(new, centres) for x, y in zip(a, b))
             centres, steps = new, steps + 1
     finally:

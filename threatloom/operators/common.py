@@ -1,10 +1,27 @@
-"""Small helpers shared by operators: scalars and ranks within groups."""
+"""Small helpers shared by operators: scalars, steps of iterations and ranks within groups."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatloom.session import ensure_checkpoint_dir
+
+
+def stored_step(df: DataFrame, name: str) -> DataFrame:
+    """Write one step of an iteration as Parquet in the shared checkpoint folder and read it back.
+
+    Unlike ``checkpoint()``, the next step is planned by the real size of the rows.  A
+    checkpoint keeps the estimate of the plan behind it, which joins multiply round by
+    round until planning itself runs out of memory.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def first_row(df: DataFrame):
     """The single row of a one-row aggregate (a bounded driver read)."""
     rows = df.take(1)

@@ -147,6 +147,11 @@ def risk_topology(spark: SparkSession, tables: str) -> DataFrame:
     return gr.risk_topology(traffic_edges(spark, tables), latest_host_scores(spark, tables), _alerts(spark, tables))
 
 
+def traffic_hubs(spark: SparkSession, tables: str, rounds: int = gr.HUB_ROUNDS) -> DataFrame:
+    """Hub and authority scores and connected groups of the whole traffic graph."""
+    return gr.traffic_hubs(traffic_edges(spark, tables), rounds)
+
+
 def host_file_exposure(spark: SparkSession, tables: str) -> DataFrame:
     """Per host file exposure and risk."""
     return rp.host_file_exposure(_files_log(spark, tables), sc.latest_probabilities(_writes(spark, tables)),

@@ -18,6 +18,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threatloom.session import prepare_session, table_path
 from threatloom.sources import schemas
@@ -39,10 +40,23 @@ def read_table(spark: SparkSession, base: str, name: str, schema=None) -> DataFr
     return reader.parquet(table_path(base, name))
 
 
+def read_log_table(spark: SparkSession, base: str, logtype: str) -> DataFrame:
+    """A stored log table with its declared schema, whether its columns have dotted or underscore names.
+
+    Raises ``ValueError`` when it has a column under both names.
+    """
+    declared = schemas.table_schema(logtype)
+    table = read_table(spark, base, f"{logtype}_log")
+    stored = dict(zip(sanitize_columns(table).columns, table.columns))
+    names = [stored.get(f.name, f.name) for f in declared.fields]
+    schema = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, declared.fields)])
+    return read_table(spark, base, f"{logtype}_log", schema).toDF(*declared.names)
+
+
 def read_log_tables(spark: SparkSession, base: str,
                     logtypes: Iterable[str] = schemas.LOG_TYPES) -> dict[str, DataFrame]:
     """Stored log tables ``<logtype>_log`` with their declared schemas."""
-    return {lt: read_table(spark, base, f"{lt}_log", schemas.table_schema(lt)) for lt in logtypes}
+    return {lt: read_log_table(spark, base, lt) for lt in logtypes}
 
 
 def sanitize_columns(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threatloom.operators import anomaly as an
-from threatloom.operators.hosts import FEATURE_COLUMNS, WINDOW_WIDTH, host_log_rows
+from threatloom.operators.hosts import WINDOW_WIDTH, host_log_rows
 from threatloom.sources.logs import event_time
 
 #: Rows this late (by event time) still count; state is kept this far behind.
@@ -17,16 +17,14 @@ ALLOWED_LATENESS = "2 hours"
 
 
 def window_features(streams: Mapping[str, DataFrame], rare: DataFrame, lateness: str = ALLOWED_LATENESS,
-                    width: str = WINDOW_WIDTH, exact_distinct: bool = True) -> DataFrame:
+                    width: str = WINDOW_WIDTH) -> DataFrame:
     """Host feature windows over log streams, emitted once each window closes.
 
     ``rare`` is the frozen rare-port list of a batch run (port rarity is a
-    global property and cannot be decided from a stream prefix).  Distinct
-    destinations are counted from a per-window set, since streaming
-    aggregation has no exact distinct count; the set holds one host's
-    destinations within one window only.  ``exact_distinct=False`` keeps a
-    fixed-size HLL sketch per window instead (about 2% error), for hosts
-    whose fan-out within a window is too large to hold.
+    global property and cannot be decided from a stream prefix).  Rows are first
+    summed per window, host and destination, and these sums then per window and
+    host.  A destination is thus a state row of its own: a scanner's windows are
+    spread over all tasks, and no row grows with the number of its destinations.
     """
     # one watermark per log: the slowest of them decides when a window closes
     rows = host_log_rows({lt: df.withColumn("event_time", event_time(F.col("ts"))).withWatermark("event_time", lateness)
@@ -34,23 +32,27 @@ def window_features(streams: Mapping[str, DataFrame], rare: DataFrame, lateness:
     flags = rare.select(F.col("id_resp_p").alias("port"), F.lit(True).alias("rare_port"))
     flagged = (rows.where(F.col("ip").isNotNull()).join(flags, "port", "left")
                .withColumn("rare_port", F.coalesce(F.col("rare_port"), F.lit(False))))
-    agg = flagged.groupBy("ip", F.window("event_time", width).alias("w")).agg(
-        F.count(F.lit(1)).alias("conn_count"),
-        (F.size(F.collect_set("dst")) if exact_distinct
-         else F.approx_count_distinct("dst", 0.02)).cast("long").alias("unique_dest_ips"),
-        F.coalesce(F.sum("orig_bytes"), F.lit(0)).cast("double").alias("total_orig_bytes"),
-        F.coalesce(F.sum("resp_bytes"), F.lit(0)).cast("double").alias("total_resp_bytes"),
-        F.coalesce(F.avg(F.when(F.col("is_dns"), F.col("dns_entropy"))), F.lit(0.0)).alias("avg_dns_entropy"),
-        F.count_if(F.col("rare_port")).alias("rare_port_count"),
-        F.when(F.sum("label") * 2 >= F.count(F.lit(1)), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("label"))
-    return agg.select("ip", F.col("w.start").alias("time_window_start"), F.col("w.end").alias("time_window_end"),
-                      *FEATURE_COLUMNS, "label")
+    sums = ("rows", "orig_bytes", "resp_bytes", "entropy", "names", "rare_rows", "label_rows")
+    by_peer = flagged.groupBy("ip", "dst", F.window("event_time", width).alias("w")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("orig_bytes").alias("orig_bytes"), F.sum("resp_bytes").alias("resp_bytes"),
+        F.sum("dns_entropy").alias("entropy"), F.count("dns_entropy").alias("names"),
+        F.count_if(F.col("rare_port")).alias("rare_rows"), F.sum("label").alias("label_rows"))
+    by_host = by_peer.groupBy("ip", "w").agg(F.count("dst").alias("peers"), *[F.sum(c).alias(c) for c in sums])
+    none = F.lit(0)
+    return by_host.select(
+        "ip", F.col("w.start").alias("time_window_start"), F.col("w.end").alias("time_window_end"),
+        F.col("rows").alias("conn_count"), F.col("peers").alias("unique_dest_ips"),
+        F.coalesce("orig_bytes", none).cast("double").alias("total_orig_bytes"),
+        F.coalesce("resp_bytes", none).cast("double").alias("total_resp_bytes"),
+        F.when(F.col("names") > 0, F.col("entropy") / F.col("names")).otherwise(0.0).alias("avg_dns_entropy"),
+        F.col("rare_rows").alias("rare_port_count"),
+        F.when(F.col("label_rows") * 2 >= F.col("rows"), 1).otherwise(0).cast("int").alias("label"))
 
 
 def start_window_features(streams: Mapping[str, DataFrame], rare: DataFrame, table: str, checkpoint: str,
-                          available_now: bool = True, exact_distinct: bool = True) -> StreamingQuery:
+                          available_now: bool = True) -> StreamingQuery:
     """Append closed windows to ``table``; each window is written once."""
-    w = (window_features(streams, rare, exact_distinct=exact_distinct).writeStream.format("parquet").outputMode("append")
+    w = (window_features(streams, rare).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w
     return w.start(table)
