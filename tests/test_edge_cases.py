@@ -8,10 +8,11 @@ from threatloom.functions.columns import date_or_instant, iso_instant
 from threatloom.operators import anomaly as an
 from threatloom.operators.files import file_catalog
 from threatloom.operators.reports import _hex64
-from threatloom.operators.scores import upsert_scores
+from threatloom.operators.scores import read_scores, upsert_scores
 from threatloom.plans import hosts
 from threatloom.plans.ingest import dataset_ingest
-from threatloom.sources import schemas, sinks
+from threatloom.sources import schemas
+from threatloom.sources.buckets import BucketTable
 from threatloom.sources.logs import dataset_stats, read_log_tables
 
 
@@ -66,9 +67,40 @@ def test_ingest_twice_adds_nothing_and_bad_uploads_do_no_harm(spark, scratch):
 
 def test_upserting_the_same_scores_twice_changes_nothing(spark, scratch):
     writes = spark.read.parquet(f"{data_dir('sf0.001')}/score_writes.parquet")
-    first = upsert_scores(spark, writes, f"{scratch}/scores")
-    assert upsert_scores(spark, writes, f"{scratch}/scores").endswith(first)
-    assert sinks.read_snapshot(spark, f"{scratch}/scores").agg(F.sum("writes")).first()[0] == writes.count()
+    assert upsert_scores(spark, writes, f"{scratch}/scores")
+    assert not upsert_scores(spark, writes, f"{scratch}/scores")
+    assert read_scores(spark, f"{scratch}/scores").agg(F.sum("writes")).first()[0] == writes.count()
+
+
+def test_grown_write_log_counts_each_write_once(spark, scratch):
+    log = [("a", 0.5, None, "m1", 1.0), ("a", 0.5, None, "m1", 1.0), ("b", 0.2, None, None, 2.0), ("a", None, None, "m2", 3.0)]
+    table = f"{scratch}/scores"
+    for n in (1, 2, 3, 3, 4):
+        upsert_scores(spark, spark.createDataFrame(log[:n], schemas.SCORE_WRITES), table)
+    upsert_scores(spark, spark.createDataFrame(log[:1], schemas.SCORE_WRITES), table)
+    rows = {r["sha256"]: (r["malware_prob"], r["model_version"], r["timestamp"], r["writes"]) for r in read_scores(spark, table).collect()}
+    assert rows == {"a": (0.5, "m2", 3.0, 3), "b": (0.2, None, 2.0, 1)}
+
+
+def test_scoring_run_replaces_rows_as_a_whole(spark, scratch):
+    table, run = f"{scratch}/scores", lambda *rows: spark.createDataFrame(rows, schemas.SCORE_WRITES)
+    assert upsert_scores(spark, run(("a", 0.95, [(1, 0.5)], "old", 5.0), ("b", 0.1, None, "old", 5.0)), table, whole_rows=True)
+    assert upsert_scores(spark, run(("a", 0.10, None, "new", 5.0)), table, whole_rows=True)
+    assert not upsert_scores(spark, run(("a", 0.10, None, "new", 5.0)), table, whole_rows=True)
+    assert not upsert_scores(spark, run(("a", 0.99, None, "late", 4.0)), table, whole_rows=True)
+    rows = {r["sha256"]: tuple(r)[1:] for r in read_scores(spark, table).collect()}
+    assert rows == {"a": (0.10, None, "new", 5.0, 2), "b": (0.1, None, "old", 5.0, 1)}
+
+
+def test_upsert_writes_only_the_buckets_it_touches(spark, scratch):
+    table = f"{scratch}/scores"
+    writes = [(f"h{i}", 0.1, None, "m", 1.0) for i in range(300)]
+    upsert_scores(spark, spark.createDataFrame(writes, schemas.SCORE_WRITES), table)
+    before = BucketTable(spark, table).folders
+    upsert_scores(spark, spark.createDataFrame([("h7", 0.2, None, "m", 2.0)], schemas.SCORE_WRITES), table)
+    after = BucketTable(spark, table).folders
+    assert before.keys() == after.keys() and sum(before[k] != after[k] for k in after) == 2  # its scores and its writes
+    assert read_scores(spark, table).count() == 300
 
 
 def test_short_lines_are_quarantined_not_fatal(spark, scratch):

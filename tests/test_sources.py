@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from threatloom.operators import scores as sc
 from threatloom.plans import files, ingest, results
-from threatloom.sources import json_lines, logs, sinks, tsv
+from threatloom.sources import json_lines, logs, sinks, tsv, uploads
 
 
 def _write_lines(path, records):
@@ -214,3 +214,39 @@ def test_uploads_of_every_format_are_stored_once(spark, scratch):
     assert [len(t) for t in before] == [5, 7]
     ingest.ingest_upload(spark, f"{scratch}/full", f"{scratch}/out")
     assert tables() == before
+
+
+def test_large_csv_files_are_read_in_blocks(spark, scratch):
+    # records made up for the test: quoted line breaks, one across many blocks, columns in another order, a stray quote
+    os.makedirs(f"{scratch}/http.csv")
+    texts = {f"u{i}": 'say "hi",\n' * (i % 5) + ("é\r\nx" if i % 3 else "") for i in range(800)}
+    quoted = "".join('{},"{}",h{}\n'.format(u, t.replace('"', '""'), u[1:]) for u, t in texts.items())
+    files = {"a": "uid,uri,id.orig_h\n" + quoted, "b": "id.orig_h,uri,uid\r\ng1,,v1\r\ng2,v2\r\n",
+             "c": 'uid,uri\nlong,"' + "text\n" * 3000 + '"\nnext,"u"\n', "d": 'uid,uri\nx,5" disk\ny,"z"\n'}
+    for name, text in files.items():
+        with open(f"{scratch}/http.csv/{name}.csv", "w", newline="") as fh:
+            fh.write(text)
+    settings = {"spark.sql.files.maxPartitionBytes": "2KB", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = {r["uid"]: r for r in uploads.read_csv(spark, f"{scratch}/http.csv", "http").collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert all((rows[u]["uri"], rows[u]["id_orig_h"], rows[u]["reason"]) == (t, f"h{u[1:]}", None) for u, t in texts.items())
+    assert (rows["v1"]["id_orig_h"], rows["v1"]["uri"]) == ("g1", None)
+    assert rows["long"]["uri"] == "text\n" * 3000 and rows["next"]["uri"] == "u" and rows["x"]["uri"] == '5" disk'
+    assert len(rows) == len(texts) + 6 and sum(r["reason"] is not None for r in rows.values()) == 1
+
+
+def test_grown_upload_adds_its_new_records_only(spark, scratch):
+    os.makedirs(f"{scratch}/up")
+    text = "ts,uid,dataset\n1,C1,d\n1,C1,d\nbad,C2,d\n"
+    for more, rows in (("", 2), ("", 2), ("1,C1,d\n2,C3,d\nworse,C4,d\n", 4)):
+        text += more
+        with open(f"{scratch}/up/conn.csv", "w") as fh:
+            fh.write(text)
+        assert ingest.ingest_upload(spark, f"{scratch}/up", f"{scratch}/out").count() == rows
+    assert spark.read.parquet(f"{scratch}/out/upload_quarantine").count() == 2

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threatloom.functions.columns import anomaly_severity, normalize_hash
-from threatloom.operators.common import first_row
-from threatloom.sources import schemas, sinks
+from threatloom.operators.common import stored_step
+from threatloom.sources import schemas
+from threatloom.sources.buckets import BucketTable
 
 #: File-score fields merged field by field: the newest non-NULL value wins.
 SCORE_FIELDS = ("malware_prob", "shap_explanations", "model_version")
@@ -92,18 +94,62 @@ def latest_probabilities(writes: DataFrame, normalize: bool = False) -> DataFram
             .select("sha256", F.col("n.malware_prob").alias("malware_prob")))
 
 
-def upsert_scores(spark: SparkSession, writes: DataFrame, table: str) -> str:
-    """Merge score writes into the file-score snapshot table by sha256.
+#: The stored score table: merged scores, and how often each different write was applied.
+STORED_SCORES = T.StructType([
+    *[f for f in schemas.SCORE_WRITES.fields if f.name != "timestamp"], T.StructField("timestamp", T.DoubleType()),
+    T.StructField("field_times", T.StructType([T.StructField(f, T.DoubleType()) for f in SCORE_FIELDS]))])
+APPLIED_WRITES = "sha256 string, write string, times long"
 
-    The version is tagged with a digest of the writes, so applying the same
-    batch again changes nothing.
+
+def _numbered(writes: DataFrame) -> DataFrame:
+    """Each different write, told by a digest of all its fields, and how often it occurs."""
+    fields = F.struct(*SCORE_FIELDS, "timestamp")
+    return writes.groupBy("sha256", F.md5(F.to_json(fields)).alias("write")).agg(F.count(F.lit(1)).alias("times"))
+
+
+def upsert_scores(spark: SparkSession, writes: DataFrame, table: str, whole_rows: bool = False) -> bool:
+    """Merge score writes into the stored score table by sha256; returns whether it changed.
+
+    A write log is merged field by field: the newest value wins, and equal times go to
+    the greater value.  Applying a log again, also once it has grown, counts each of its
+    writes once; a write is known by all its fields, its time included.
+
+    With ``whole_rows`` the writes are the rows of one scoring run, one per hash: each
+    replaces the stored row altogether, unless that is of a later time.
+
+    Only the buckets of hashes that change are written anew.
     """
-    row = F.xxhash64(*[F.col(c) for c in sorted(writes.columns)]).cast("decimal(38,0)")
-    mark = first_row(writes.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row), F.lit(0)).alias("s")))
-    if not mark["n"] and (current := sinks.latest_version(spark, table)):
-        return current
-    tag = f"{mark['n']}x{abs(int(mark['s'])):x}"
-    done = sinks.tagged_version(spark, table, tag)
-    if done:
-        return done
-    return sinks.write_snapshot(merge_snapshot(sinks.read_snapshot(spark, table), writes), table, tag)
+    stored = BucketTable(spark, table)
+    writes = stored_step(writes.select(*schemas.SCORE_WRITES.names), "score-writes")
+    near = [r[0] for r in writes.select(stored.bucket("sha256")).distinct().collect()]
+    old, applied = stored.read("scores", STORED_SCORES, near), stored.read("writes", APPLIED_WRITES, near)
+    if whole_rows:
+        known = old.select("sha256", F.struct(*SCORE_FIELDS, "timestamp").alias("known"))
+        same = F.struct(*SCORE_FIELDS, "timestamp").eqNullSafe(F.col("known"))
+        fresh = writes.join(known, "sha256", "left").where(
+            F.col("known").isNull() | (~same & (F.col("timestamp") >= F.col("known.timestamp")))).drop("known")
+    else:
+        seen = applied.withColumnRenamed("times", "before")
+        fresh = _numbered(writes).join(seen, ["sha256", "write"], "left").where(F.col("times") > F.coalesce("before", F.lit(0)))
+    fresh = stored_step(fresh, "new-writes")
+    touched = [r[0] for r in fresh.select(stored.bucket("sha256")).distinct().collect()]
+    if not touched:
+        return False
+    old, applied = stored.read("scores", STORED_SCORES, touched), stored.read("writes", APPLIED_WRITES, touched)
+    new = score_snapshot(fresh if whole_rows else writes.join(fresh, "sha256", "left_semi"))
+    rows = old.withColumn("writes", F.lit(0).cast("long"))
+    if whole_rows:
+        merged = rows.join(fresh, "sha256", "left_anti").unionByName(new)
+        counts = applied.union(_numbered(fresh)).groupBy("sha256", "write").agg(F.sum("times").alias("times"))
+    else:
+        merged = merged_snapshots(rows.unionByName(new))
+        counts = applied.union(fresh.select(*applied.columns)).groupBy("sha256", "write").agg(F.max("times").alias("times"))
+    stored.replace({"scores": merged.select(*STORED_SCORES.names), "writes": counts}, "sha256", touched)
+    return True
+
+
+def read_scores(spark: SparkSession, table: str) -> DataFrame:
+    """The stored score table with the number of ``writes`` of each hash; empty before the first upsert."""
+    stored = BucketTable(spark, table)
+    counts = stored.read("writes", APPLIED_WRITES).groupBy("sha256").agg(F.sum("times").alias("writes"))
+    return public_snapshot(stored.read("scores", STORED_SCORES).join(counts, "sha256"))

@@ -30,7 +30,7 @@ def published_reports(spark: SparkSession, tables: str, root: str) -> dict[str,
         "top_hosts": rp.top_anomalous_hosts(sc.latest_host_scores(history), history),
         "file_report": rp.file_report(read_log_tables(spark, tables, ("files",))["files"],
                                       read_table(spark, tables, "extracted_files", schemas.EXTRACTED_FILES),
-                                      sinks.read_snapshot(spark, f"{root}/ml_scores")),
+                                      sc.read_scores(spark, f"{root}/ml_scores")),
         "recent_alerts": al.recent_alerts(alerts),
     }
 

@@ -157,7 +157,7 @@ def file_scoring_run(spark: SparkSession, tables: str, run_ts: float = DEFAULT_R
     scored.write.parquet(run)
     published = spark.read.parquet(run)
     sc.upsert_scores(spark, published.select("sha256", "malware_prob", "shap_explanations", "model_version",
-                                             "timestamp"), f"{root}/ml_scores")
+                                             "timestamp"), f"{root}/ml_scores", whole_rows=True)
     return published
 
 

@@ -75,17 +75,14 @@ def table_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def score_upsert(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the scorer's write log into the file-score table.
+    """Merge the scorer's write log into the file-score table and read it back.
 
-    The merged table is written as a new snapshot version (the version
-    being read is never overwritten) and read back.  Re-applying the same
-    writes to an empty table gives the same snapshot.
+    Without ``out_dir`` the table is a new one of this run.  Applying the same log again,
+    or a longer one, counts each write once.
     """
-    root = out_dir or warehouse_dir(spark)
-    path = new_run_dir(root, "score_upsert")
-    merged = sc.merge_snapshot(None, _writes(spark, tables))
-    version = sinks.write_snapshot(merged, path)
-    return sc.public_snapshot(spark.read.parquet(version))
+    table = f"{out_dir or new_run_dir(warehouse_dir(spark), 'score_upsert')}/ml_scores"
+    sc.upsert_scores(spark, _writes(spark, tables), table)
+    return sc.read_scores(spark, table)
 
 
 def recent_alerts(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:

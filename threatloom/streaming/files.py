@@ -40,7 +40,7 @@ def start_file_scoring(files: DataFrame, clf: cl.FileClassifier, known_hashes: D
                                    .alias("features"))
             part = sinks.write_snapshot(cl.score_files(clf, vectors, feats, run_ts), out, tag)
             feats.unpersist()
-        sc.upsert_scores(spark, spark.read.parquet(part).select("sha256", *sc.SCORE_FIELDS, "timestamp"), scores_table)
+        sc.upsert_scores(spark, spark.read.parquet(part).select("sha256", *sc.SCORE_FIELDS, "timestamp"), scores_table, whole_rows=True)
 
     w = files.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
