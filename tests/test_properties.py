@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threatloom.functions.columns import char_entropy
 from threatloom.operators import files as fo
+from threatloom.operators.classifier import exact_auc
 from threatloom.operators.common import rank_within_groups
 
 
@@ -59,3 +60,14 @@ def test_rank_within_groups_matches_a_sort(spark):
         ordered = sorted((h, k) for gg, h, k in rows if gg == g)
         for pos, (h, k) in enumerate(ordered, start=1):
             assert got[(g, k)] == pos
+
+
+def test_auc_of_many_groups_matches_pair_counts(spark):
+    rng = random.Random(6)
+    rows = [(g, rng.randint(0, 1) if g else 1, rng.randint(0, 30) / 4) for g in range(6) for _ in range(150)]
+    got = {r["g"]: r for r in exact_auc(spark.createDataFrame(rows, "g int, label int, score double"), ["g"]).collect()}
+    for g in range(6):
+        good, bad = ([s for k, y, s in rows if k == g and y == label] for label in (1, 0))
+        wins = sum((a > b) + (a == b) / 2 for a in good for b in bad)
+        assert (got[g]["positives"], got[g]["negatives"]) == (len(good), len(bad))
+        assert got[g]["auc"] == (pytest.approx(wins / len(good) / len(bad)) if bad else None)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import diff, spark_rows
 from tests.conftest import data_dir
 from threatloom.operators import hosts as ho
+from threatloom.operators import scores as sc
 from threatloom.plans import hosts, results
 from threatloom.sources import json_lines, schemas
 from threatloom.sources.logs import read_log_tables
@@ -129,7 +130,7 @@ def test_file_score_stream_scores_new_contents_once(spark, scratch):
     from threatloom.sources import sinks
     got = sinks.read_versions(spark, out).toPandas()
     assert sorted(got["sha256"]) == hashes[1:]
-    assert sinks.read_snapshot(spark, table).count() == len(hashes) - 1
+    assert sc.read_scores(spark, table).count() == len(hashes) - 1
 
 
 def test_json_log_stream_sets_malformed_lines_aside(spark, scratch):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threatloom.functions.columns import file_verdict, probability_override
-from threatloom.operators.common import first_row, rank_within_groups
+from threatloom.operators.common import first_row, rank_within_groups, stored_step
 from threatloom.operators.trees import (
     Ensemble, expected_value, margin, prefix_margins, read_mllib_ensemble, shap_values)
 
@@ -95,18 +95,21 @@ def stratified_split(samples: DataFrame, fraction: float = TEST_FRACTION, seed:
 def exact_auc(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
     """Exact ROC AUC per group (ties count half), with class counts.
 
-    Groups by (by, score) first, so the cumulative count of negatives runs
-    over distinct scores only; each group is one window partition, so this
-    suits many moderate groups (one per tree count, say).  A single global
-    AUC uses :func:`threatloom.operators.reports.roc_auc`.
+    Counts per (by, score) are range-partitioned in that order, all groups at once.
+    The negatives below a score are those below it in its partition plus those of the
+    same group in earlier partitions, so no group is ever sorted in one task.
     """
     keys = list(by)
     if not keys:
         raise ValueError("exact_auc needs grouping columns")
     g = df.groupBy(*keys, score).agg(F.count_if(F.col(label) == 1).alias("_p"),
                                      F.count_if(F.col(label) == 0).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    g = g.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    g = stored_step(g.repartitionByRange(*keys, score).withColumn("_part", F.spark_partition_id()), "score-counts")
+    parts = g.groupBy(*keys, "_part").agg(F.sum("_n").alias("_all"))
+    earlier = F.sum("_all").over(Window.partitionBy(*keys).orderBy("_part")) - F.col("_all")
+    w = Window.partitionBy(*keys, "_part").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    g = (g.withColumn("_here", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+         .join(parts.withColumn("_earlier", earlier), [*keys, "_part"]).withColumn("_below", F.col("_here") + F.col("_earlier")))
     agg = g.groupBy(*keys).agg(F.sum(F.col("_p") * (F.col("_below") + F.col("_n") / 2.0)).alias("_u"),
                                F.sum("_p").alias("positives"), F.sum("_n").alias("negatives"))
     return agg.select(*keys, F.when((F.col("positives") > 0) & (F.col("negatives") > 0),

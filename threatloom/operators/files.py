@@ -72,18 +72,21 @@ def content_identity(files: DataFrame) -> DataFrame:
         F.first("size").alias("size"), F.count(F.lit(1)).alias("copies"), F.min("path").alias("first_path"))
 
 
-def content_store(files: DataFrame) -> DataFrame:
-    """One row per distinct content, addressed as ``<sha256>.bin``.
+#: Up to this many paths are sent to all tasks to pick contents in the scan; beyond, they are joined by a shuffle.
+SENT_PATHS = 500_000
 
-    The partial aggregate keeps one copy of each content per map task, so
-    the shuffle carries each distinct content at most once per task.
+
+def contents_to_store(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(sha256, blob_name, size, content) for the ``wanted`` contents (sha256, size, first_path).
+
+    Only the file at a content's first path is read for it.  The paths are matched in
+    the scan while they fit all tasks, so that no content passes a sort or shuffle.
     """
-    ident = file_identity(files)
-    return (ident.groupBy("sha256").agg(
-        F.first("size").alias("size"), F.count(F.lit(1)).alias("copies"),
-        F.min("path").alias("first_path"), F.first("content").alias("content"))
-        .select("sha256", F.concat(F.col("sha256"), F.lit(".bin")).alias("blob_name"), "size", "copies",
-                "first_path", "content"))
+    paths = wanted.select("sha256", "size", F.col("first_path").alias("path"))
+    if paths.count() <= SENT_PATHS:
+        paths = F.broadcast(paths)
+    return files.select("path", "content").join(paths, "path").select(
+        "sha256", F.concat(F.col("sha256"), F.lit(".bin")).alias("blob_name"), "size", "content")
 
 
 def carved_fuid(path):

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from threatloom.operators import files as fo
 from threatloom.operators import intel as it
+from threatloom.operators.common import stored_step
 from threatloom.session import warehouse_dir
 from threatloom.sources import schemas, sinks
 from threatloom.sources.logs import read_log_tables, read_table
@@ -38,20 +38,19 @@ def string_statistics(spark: SparkSession, tables: str) -> DataFrame:
 def content_store(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Store each distinct content once, keyed by its SHA-256.
 
-    New contents are appended to the blob table ``<warehouse>/content_store``
-    only when their hash is not stored yet (an anti join on the stored
-    hashes, which reads no stored content), so reruns add nothing.
+    First every file is hashed where it is read and one path picked per hash; then only
+    the contents whose hash is not in the blob table ``<warehouse>/content_store`` yet
+    are read from these paths and appended, so reruns add nothing.
     """
-    root = out_dir or warehouse_dir(spark)
-    store = f"{root}/content_store"
+    store = f"{out_dir or warehouse_dir(spark)}/content_store"
     carved = _carved(spark, tables)
-    new = fo.content_store(carved)
+    found = stored_step(fo.content_identity(carved), "contents")
+    new = found
     if sinks.path_exists(spark, store):
-        new = new.join(spark.read.parquet(store).select("sha256"), "sha256", "left_anti")
-    new.select("sha256", "blob_name", "size", "content").write.mode("append").parquet(store)
+        new = found.join(spark.read.parquet(store).select("sha256"), "sha256", "left_anti")
+    fo.contents_to_store(carved, stored_step(new, "new-contents")).write.mode("append").parquet(store)
     stored = spark.read.parquet(store).select("sha256", "blob_name", "content")
-    return fo.content_identity(carved).join(stored, "sha256").select(
-        "sha256", "blob_name", "size", "copies", "first_path", "content")
+    return stored.join(found, "sha256").select("sha256", "blob_name", "size", "copies", "first_path", "content")
 
 
 def file_catalog(spark: SparkSession, tables: str) -> DataFrame:
