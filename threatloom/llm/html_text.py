@@ -12,6 +12,7 @@ one page, so that a text does not become boilerplate by being repeated.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -42,6 +43,19 @@ MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadc
          "newsletter-signup", "page-footer", "related-articles", "related-posts", "share-buttons", "side-bar", "site-footer",
          "site-nav", "site-navigation", "social-links", "social-share", "widget-area"}
 
+#: A name of several parts marks a part of the page when it ends in a mark, as reader-comments, or
+#: begins with one and ends in such a word, as advert-box; but not after a word on the layout.
+BOXES = {"area", "block", "box", "container", "form", "list", "panel", "section", "slot", "unit", "wrap", "wrapper"}
+LAYOUT = {"has", "hide", "left", "no", "right", "show", "with", "without"}
+
+
+def is_mark(name: str) -> bool:
+    """Whether a class name, id or role tells of something beside the main text."""
+    parts = name.split("-")
+    return name in MARKS or len(parts) > 1 and parts[0] not in LAYOUT and (
+        parts[-1] in MARKS or parts[0] in MARKS and parts[-1] in BOXES)
+
+
 #: Elements that marks never leave out, as they hold the page or its main text.
 HOLDERS = {"html", "body"} | MAIN
 
@@ -57,6 +71,7 @@ class PageReader(HTMLParser):
         self.blocks: list[tuple[str, bool]] = []
         self.text: list[str] = []
         self.open: list[tuple[str, bool, bool]] = []  # element, left out, in the main element
+        self.names = [Counter()]  # names of open elements: outside main elements, then in each from its own on
 
     def state(self) -> tuple[bool, bool]:
         return self.open[-1][1:] if self.open else (False, False)
@@ -71,18 +86,21 @@ class PageReader(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             if self.open and self.open[-1][0] == "p":
-                self.open.pop()
+                self.leave()
         elif tag == "br":
             self.text.append(" ")
         if tag in EMPTY:
             return
         named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("_", "-").split()}
         out, main = self.state()
-        marked = tag in ASIDE or tag not in HOLDERS and bool(named & MARKS) or tag == "header" and not main
+        marked = tag in ASIDE or tag not in HOLDERS and any(map(is_mark, named)) or tag == "header" and not main
         if marked or tag not in INLINE:
             if marked and tag in INLINE:
                 self.end_block()
             self.open.append((tag, out or marked, main or tag in MAIN and not out))
+            if tag in MAIN:
+                self.names.append(Counter())
+            self.names[-1][tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -91,14 +109,20 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                if tag in INLINE:
-                    self.end_block()
-                del self.open[i:]
-                return
-            if self.open[i][0] in MAIN:  # nothing inside ends the main element but its own end
-                return
+        # nothing inside a main element ends it but its own end
+        if self.names[-1][tag]:
+            if tag in INLINE:
+                self.end_block()
+            while self.leave() != tag:
+                pass
+
+    def leave(self) -> str:
+        """Close the innermost element and return its name."""
+        tag = self.open.pop()[0]
+        self.names[-1][tag] -= 1
+        if tag in MAIN:
+            self.names.pop()
+        return tag
 
     def handle_data(self, data: str) -> None:
         if not self.state()[0]:

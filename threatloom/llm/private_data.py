@@ -5,7 +5,8 @@ numbers, long hexadecimal keys) are the seeds.  The words around them are lexica
 patterns.  Patterns and the identifiers found in them form a graph, scored in
 rounds: a pattern is as good as the share of its identifiers that are known, and
 an identifier is as sure as its patterns make it.  Identifiers of unknown form in
-high-confidence patterns are then taken over with the pattern's kind.
+high-confidence patterns, such as names and numbers written in groups, are then taken
+over with the pattern's kind.
 
 Every step is a native Spark expression or aggregate.
 """
@@ -32,15 +33,22 @@ KINDS = tuple(FORMS)
 #: Texts without these cannot hold a seed of the kind.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 
-#: Text that may name a person, account or secret: one word with at least six
-#: digits, not counting quotes and punctuation around it.
-IDENTIFIER = r"(?<![A-Za-z0-9@._+-])(?=(?:[A-Za-z@._+-]*+[0-9]){6})[A-Za-z0-9@._+-]*[A-Za-z0-9]"
+#: Text that may name a person, account or secret: one word with at least six digits, not
+#: counting quotes and punctuation around it; digits in groups; or two to four capitalised words.
+IDENTIFIER = (
+    r"(?<![A-Za-z0-9@._+-])(?=(?:[A-Za-z@._+-]*+[0-9]){6})[A-Za-z0-9@._+-]*[A-Za-z0-9]"
+    r"|(?<![\p{L}0-9@._+-])[0-9]++(?:[\x20()/-]{1,2}[0-9]++)++"
+    r"|(?<![\p{L}\p{N}'-])\p{Lu}[\p{L}'-]*+(?:\x20\p{Lu}[\p{L}'-]*+){1,3}")
+LONGEST = 200
 SECRET = r"^(?=.*[a-fA-F])[0-9a-fA-F]{32,}$"
 
 #: A pattern counts when at least this many distinct known identifiers stand in
 #: it and at least this share of all its identifiers is known.
 SUPPORT, CONFIDENCE, ROUNDS = 3, 0.8, 3
 
+#: Lengths are summed up in portions of this many, so that long texts take time in proportion.
+PORTION = 64
+
 SPAN = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
@@ -49,21 +57,29 @@ def matches(text: Column, form: str) -> Column:
 
     The text between matches gives their positions, in code points.
     """
-    def place(pieces: Column, values: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
+    def total(lengths: Column) -> Column:
+        return F.aggregate(lengths, F.lit(0), lambda a, n: a + n)
+
+    def place(pieces: Column, values: Column, lengths: Column, starts: Column) -> Column:
+        def one(i: Column) -> Column:
+            at = F.floor(i / PORTION).cast("int")
+            begin = F.get(starts, at) + total(F.slice(lengths, at * PORTION + 1, i % PORTION)) + F.length(F.get(pieces, i))
+            return F.struct(begin.alias("start"), (begin + F.length(F.get(values, i))).alias("end"), F.get(values, i).alias("value"),
+                            F.substring(F.get(pieces, i), -40, 40).alias("before"), F.substring(F.get(pieces, i + 1), 1, 40).alias("after"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(values) - 1), one).cast(SPAN)
 
-        def step(acc: Column, i: Column) -> Column:
-            begin = acc["at"] + F.length(F.get(pieces, i))
-            end = begin + F.length(F.get(values, i))
-            one = F.struct(begin.alias("start"), end.alias("end"), F.get(values, i).alias("value"),
-                           F.substring(F.get(pieces, i), -40, 40).alias("before"),
-                           F.substring(F.get(pieces, i + 1), 1, 40).alias("after"))
-            return F.struct(end.alias("at"), F.concat(acc["found"], F.array(one)).cast(SPAN).alias("found"))
+    def placed(pieces: Column, values: Column) -> Column:
+        def portions(lengths: Column) -> Column:
+            sums = F.transform(F.sequence(F.lit(1), F.size(values), F.lit(PORTION)), lambda k: total(F.slice(lengths, k, F.lit(PORTION))))
+            return F.aggregate(sums, F.array(F.lit(0)).cast("array<int>"), lambda a, n: F.concat(
+                a, F.array(F.element_at(a, -1) + n)).cast("array<int>"))
 
+        lengths = F.zip_with(F.slice(pieces, F.lit(1), F.size(values)), values, lambda p, v: F.length(p) + F.length(v))
         return F.when(F.size(values) == 0, F.array().cast(SPAN)).otherwise(
-            F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), start, step, lambda acc: acc["found"]))
+            let(lengths, lambda n: let(portions(n), lambda starts: place(pieces, values, n, starts))))
 
-    return let(F.split(text, form), lambda p: let(F.regexp_extract_all(text, F.lit(form), 0), lambda v: place(p, v)))
+    return let(F.split(text, form), lambda p: let(F.regexp_extract_all(text, F.lit(form), 0), lambda v: placed(p, v)))
 
 
 def _digits(value: Column) -> Column:
@@ -93,7 +109,9 @@ def with_seeds(docs: DataFrame, text: str) -> DataFrame:
     none = F.array().cast(SPAN)
     found = {f"_{k}": F.when(t.rlike(HINTS[k]), F.filter(matches(t, FORMS[k]), partial(_valid, k)))
              .otherwise(none) for k in KINDS}
-    found["_other"] = F.when(t.rlike("[0-9]"), matches(t, IDENTIFIER)).otherwise(none)
+    # what lies too close together to be told apart, as in a table of numbers, is no identifier
+    found["_other"] = F.filter(matches(t, IDENTIFIER), lambda m: (F.length(m["value"]) <= LONGEST) & (
+        m["value"].rlike("^[^0-9]+$") | (F.length(_digits(m["value"])) >= 6)))
     return docs.withColumns(found)
 
 
@@ -112,13 +130,15 @@ def _instances(seeded: DataFrame) -> DataFrame:
     near = F.regexp_extract(shape(F.col("before")), r"(\S+\s*)$", 1)
     kind = F.when(F.col("kind") != "other", F.col("kind")).when(F.col("value").rlike(SECRET), "secret")
     # what has a seed's form but failed its test is known to be something else
-    refuted = kind.isNull() & F.col("value").rlike("^(?:" + "|".join(FORMS.values()) + ")$")
-    # a pattern speaks only for identifiers made of the same sorts of characters
+    refuted = kind.isNull() & F.col("value").rlike("^(?:" + "|".join(FORMS.values()) + ")$") & (
+        F.col("value").rlike("[^0-9\\x20-]") | (F.length(_digits(F.col("value"))) >= 16))
+    # what stands before an identifier speaks only for those made of the same sorts of characters;
+    # what stands on both sides speaks for all, names included
     make = F.when(F.col("value").contains("@"), "@").when(F.col("value").rlike("[A-Za-z]"), "x").otherwise("9")
     return rows.select(
         "_doc", "start", "end", F.md5("value").alias("value"), kind.alias("kind"), refuted.alias("refuted"),
         F.explode(F.array(F.concat(F.lit("L"), make, left),
-                          F.concat(F.lit("B"), make, near, F.lit(" _ "), right))).alias("pattern"))
+                          F.concat(F.lit("B"), near, F.lit(" _ "), right))).alias("pattern"))
 
 
 def sure_patterns(instances: DataFrame) -> DataFrame:
@@ -158,13 +178,16 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     seeded = saved(with_seeds(rows, "_text").drop("_text"), "private-seeds")
     found = saved(_instances(seeded.dropDuplicates(["_doc"]).filter(" OR ".join(
         f"size(_{k}) > 0" for k in (*KINDS, "other")))), "private-instances")
-    taken = Window.partitionBy("_doc").orderBy("start", F.col("kind").isNull(), F.desc("end"))
+    in_text = Window.partitionBy("_doc")
+    taken = in_text.orderBy("start", F.col("kind").isNull(), F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    # the rows after each, read backwards: frames that reach to the end are worked out anew for every row
+    later = in_text.orderBy(F.desc("start"), F.col("kind").isNotNull(), "end").rowsBetween(Window.unboundedPreceding, -1)
     fresh = (found.join(sure_patterns(found), "pattern", "left")
              .groupBy("_doc", "start", "end", "refuted").agg(F.max("kind").alias("kind"), F.max("found_kind").alias("found_kind"))
              .withColumn("_until", F.max(F.when(F.col("kind").isin(*KINDS), F.col("end")))
-                         .over(taken.rowsBetween(Window.unboundedPreceding, -1)))
+                         .over(taken))
              .withColumn("_next", F.min(F.when(F.col("kind").isin(*KINDS), F.col("start")))
-                         .over(taken.rowsBetween(1, Window.unboundedFollowing)))
+                         .over(later))
              .filter("kind IS NULL AND NOT refuted AND found_kind IS NOT NULL OR kind = 'secret'")
              .filter("(_until IS NULL OR _until <= start) AND (_next IS NULL OR _next >= end)"))
     added = fresh.groupBy("_doc").agg(F.sort_array(F.collect_set(F.struct(
