@@ -10,6 +10,7 @@ from tests.conftest import data_dir
 from threatloom.operators import scores as sc
 from threatloom.plans import files, ingest, results
 from threatloom.sources import json_lines, logs, sinks, tsv, uploads
+from threatloom.sources.files import read_result_table
 
 
 def _write_lines(path, records):
@@ -127,7 +128,7 @@ def test_json_export_replaces(spark, scratch):
     sinks.export_json(spark.range(3), path)
     newest = sinks.export_json(spark.range(2), path)
     assert sinks.latest_version(spark, path).endswith(newest.rsplit("/", 1)[-1])
-    assert spark.read.json(sinks.latest_version(spark, path)).count() == 2
+    assert spark.read.json(sinks.latest_version(spark, path)).count() == read_result_table(spark, path, "json").count() == 2
 
 
 def test_binary_file_scan_reads_nested_files(spark, scratch):
@@ -149,8 +150,6 @@ def test_binary_file_scan_reads_nested_files(spark, scratch):
 
 
 def test_result_tables_round_trip_in_any_format(spark, scratch):
-    from threatloom.sources.files import read_result_table
-
     path = os.path.join(scratch, "anomalies")
     rows = spark.createDataFrame([("10.0.0.1", 0.5, 1.0)], "ip string, anomaly_score double, timestamp double")
     sinks.append_table(rows, path, fmt="json")
@@ -250,3 +249,10 @@ def test_grown_upload_adds_its_new_records_only(spark, scratch):
             fh.write(text)
         assert ingest.ingest_upload(spark, f"{scratch}/up", f"{scratch}/out").count() == rows
     assert spark.read.parquet(f"{scratch}/out/upload_quarantine").count() == 2
+
+
+def test_published_alerts_are_those_last_published(spark, scratch):
+    tables = data_dir("sf0.001")
+    first = results.published_alerts(spark, tables, scratch)
+    sinks.write_snapshot(first.limit(1), f"{scratch}/alerts")
+    assert results.published_alerts(spark, tables, scratch).count() == 1

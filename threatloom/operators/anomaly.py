@@ -186,6 +186,21 @@ def score_with_model(features: DataFrame, model: HostModel, keep: Sequence[str]
     return scored.withColumn("severity", anomaly_severity(F.col("anomaly_score")))
 
 
+def baseline_deviation(features: DataFrame, model: HostModel) -> DataFrame:
+    """Add ``deviation`` from the model's means, in its standard deviations, and the ``top_feature`` that departs most.
+
+    The scores need no other row, so a host's deviation does not depend on who else was
+    captured.  Equal departures go to the first feature.
+    """
+    z = F.array(*standardize_columns(model.features, model.means, model.sds))
+    names = F.array(*[F.lit(c) for c in model.features])
+    return (features.withColumn("_z", z)
+            .withColumn("deviation", F.sqrt(F.aggregate("_z", F.lit(0.0), lambda total, x: total + x * x)))
+            .withColumn("_size", F.transform("_z", F.abs))
+            .withColumn("top_feature", F.get(names, (F.array_position("_size", F.array_max("_size")) - 1).cast("int")))
+            .drop("_z", "_size"))
+
+
 def label_centroid_distance(z: DataFrame, vec_cols: Sequence[str], centres: Mapping[int, Sequence[float]],
                             label_col: str = "label") -> DataFrame:
     """Distance to the centre of the row's own label, and the nearer label.

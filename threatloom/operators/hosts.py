@@ -12,7 +12,7 @@ two-level aggregate keyed first by (host, destination).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +34,11 @@ FEATURE_COLUMNS = ("conn_count", "unique_dest_ips", "total_orig_bytes", "total_r
                    "avg_dns_entropy", "rare_port_count")
 
 
-def host_log_rows(logs: Mapping[str, DataFrame], logtypes=FEATURE_LOGTYPES) -> DataFrame:
+def host_log_rows(logs: Mapping[str, DataFrame], logtypes=FEATURE_LOGTYPES, keep: Sequence[str] = ()) -> DataFrame:
     """Bag union of the feature logs, projected to the feature inputs.
 
     Columns: ip, dst, port, orig_bytes, resp_bytes (conn only), label,
-    is_dns, dns_entropy (DNS rows only), ts, and event_time where the logs have it.  NULL-host rows are kept: they
+    is_dns, dns_entropy (DNS rows only), ts, event_time where the logs have it, and ``keep``.  NULL-host rows are kept: they
     count towards port rarity.
     """
     frames = []
@@ -56,7 +56,7 @@ def host_log_rows(logs: Mapping[str, DataFrame], logtypes=FEATURE_LOGTYPES) -> D
             F.lit(is_dns).alias("is_dns"),
             (char_entropy(F.col("query")) if is_dns else F.lit(None).cast("double")).alias("dns_entropy"),
             F.col("ts").alias("ts"),
-            *([F.col("event_time")] if "event_time" in df.columns else []),
+            *([F.col("event_time")] if "event_time" in df.columns else []), *keep,
         ))
     out = frames[0]
     for f in frames[1:]:
@@ -114,6 +114,12 @@ def host_features(rows: DataFrame, threshold: int = RARE_PORT_THRESHOLD) -> Data
     return flagged.groupBy("ip").agg(*_feature_aggs())
 
 
+def capture_host_features(rows: DataFrame, threshold: int = RARE_PORT_THRESHOLD) -> DataFrame:
+    """Host features per capture (``dataset``), with port rarity over all captures."""
+    flagged = with_rare_flag(rows.where(F.col("ip").isNotNull()), rare_ports(rows, threshold))
+    return flagged.groupBy("dataset", "ip").agg(*_feature_aggs())
+
+
 def windowed_host_features(rows: DataFrame, threshold: int = RARE_PORT_THRESHOLD,
                            width: str = WINDOW_WIDTH) -> DataFrame:
     """Host features per tumbling window of the row's own time (late rows included).

@@ -1,4 +1,4 @@
-"""Threat hunting over the logs: beaconing, DNS tunnels and incident timelines.
+"""Threat hunting over the logs: beaconing, DNS tunnels, incident timelines, scans and outbreaks.
 
 Busy hosts are measured day by day first, so that the events of one host are never
 sorted in a single task.
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatloom.functions.columns import char_entropy, iso_instant
+from threatloom.functions.columns import FAILED_CONN_STATES, char_entropy, iso_instant
+from threatloom.operators.common import stored_step
 from threatloom.operators.scores import latest_probabilities
 from threatloom.sources.logs import event_time
 
@@ -99,3 +100,118 @@ def incident_timeline(alerts: DataFrame, history: DataFrame, files_log: DataFram
     return dated.withColumn("today", today).join(before, ["ip", "day"], "left").select(
         "ip", "event_time", "kind", "sha256", "fuid", "score",
         F.when(F.col("event_time").isNotNull(), F.col("before") + F.col("today")).cast("long").alias("earlier_events"))
+
+
+#: Longest pause within a scanning episode, and the slices of time in which a host's attempts are sorted.
+EPISODE_GAP_S, SLICE_S = 600, 3600
+
+
+def scan_episodes(conn: DataFrame, gap_s: float = EPISODE_GAP_S) -> DataFrame:
+    """Bursts of failed connections per host, with how many hosts and ports each tried.
+
+    Attempts belong to one episode while each follows the one before within ``gap_s``
+    seconds.  They are sorted hour by hour, and the bursts of a host's hours are then put
+    together, so that a scanner's whole history never meets in one task.
+    """
+    tried = (conn.where(F.col("conn_state").isin(*FAILED_CONN_STATES) & F.col("id_orig_h").isNotNull())
+             .select("uid", "id_orig_h", "id_resp_h", "id_resp_p", "ts").dropDuplicates(["uid"])
+             .withColumn("slice", F.floor(F.col("ts") / SLICE_S)))
+    hour = Window.partitionBy("id_orig_h", "slice").orderBy("ts")
+    begins = F.coalesce(F.col("ts") - F.lag("ts").over(hour) > gap_s, F.lit(True))
+    tried = stored_step(tried.withColumn("_begins", begins.cast("int")).withColumn("burst", F.sum("_begins").over(hour)).drop(
+        "_begins", "uid"), "attempts")
+    key = ["id_orig_h", "slice", "burst"]
+    bursts = tried.groupBy(*key).agg(F.min("ts").alias("from"), F.max("ts").alias("to"))
+    of_host = Window.partitionBy("id_orig_h").orderBy("from")
+    apart = F.coalesce(F.col("from") - F.lag("to").over(of_host) > gap_s, F.lit(True))
+    episodes = bursts.withColumn("_apart", apart.cast("int")).withColumn("episode", F.sum("_apart").over(of_host)).select(*key, "episode")
+    pairs = tried.join(episodes, key).groupBy("id_orig_h", "episode", "id_resp_h", "id_resp_p").agg(
+        F.count(F.lit(1)).alias("attempts"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    episode = ["id_orig_h", "episode"]
+    targets = pairs.groupBy(*episode, "id_resp_h").agg(
+        F.count("id_resp_p").alias("ports"), F.sum("attempts").alias("attempts"), F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts")).groupBy(*episode).agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("attempts").alias("attempts"),
+        F.count("id_resp_h").alias("targets"), F.max("ports").alias("ports_on_one_host"))
+    ports = (pairs.where(F.col("id_resp_p").isNotNull()).groupBy(*episode, "id_resp_p").agg(F.count("id_resp_h").alias("hosts"))
+             .groupBy(*episode).agg(F.count(F.lit(1)).alias("ports"), F.max("hosts").alias("hosts_on_one_port")))
+    none = F.lit(0).cast("long")
+    return targets.join(ports, episode, "left").select(
+        "id_orig_h", "first_ts", "last_ts", "attempts", "targets", F.coalesce("ports", none).alias("ports"),
+        F.coalesce("hosts_on_one_port", none).alias("hosts_on_one_port"), "ports_on_one_host")
+
+
+def malicious_hashes(writes: DataFrame, intel: DataFrame) -> DataFrame:
+    """(sha256, flagged_at): hashes that the classifier's latest score or an intel feed calls malicious, and since when."""
+    def risky(prob: str):
+        return (F.col(prob) > EVIDENCE) & ~F.isnan(prob)
+
+    listed = intel.where("known_malicious").select(F.lower(F.trim("sha256")).alias("sha256"), "timestamp")
+    scored = writes.where(risky("malware_prob")).select("sha256", "timestamp")
+    judged = latest_probabilities(writes).where(risky("malware_prob")).select("sha256").union(listed.select("sha256")).distinct()
+    since = listed.union(scored).groupBy("sha256").agg(F.min("timestamp").alias("flagged_at"))
+    return judged.join(since, "sha256")
+
+
+def outbreak_trace(files_log: DataFrame, writes: DataFrame, intel: DataFrame) -> DataFrame:
+    """How each malicious file spread: who had it first, who passed it to whom, and when it was recognised.
+
+    A host got a file from the least sender of its first transfer, or is an origin
+    (generation 0) when it sent the file itself by then.  Generations are counted by
+    doubling: each round looks twice as many senders back, so a long chain takes few.
+    """
+    flagged = malicious_hashes(writes, intel)
+    rows = files_log.join(flagged.select("sha256"), "sha256", "left_semi").select("sha256", "ts", "tx_hosts", "rx_hosts").distinct()
+    sent = rows.select("sha256", "ts", F.explode("tx_hosts").alias("ip")).where("ip IS NOT NULL")
+    got = rows.select("sha256", "ts", F.array_min("tx_hosts").alias("sender"), F.explode("rx_hosts").alias("ip")).where("ip IS NOT NULL")
+    # among rows of one time a sent one wins, then the least sender
+    seen = sent.select("sha256", "ip", "ts", F.lit(0).alias("received"), F.lit(None).cast("string").alias("sender")).union(
+        got.select("sha256", "ip", "ts", F.lit(1).alias("received"), "sender"))
+    first = seen.groupBy("sha256", "ip", "ts").agg(F.min("received").alias("received"), F.min("sender").alias("sender")).groupBy(
+        "sha256", "ip").agg(F.min(F.struct("ts", "received", "sender")).alias("f")).select(
+        "sha256", "ip", F.col("f.ts").alias("first_seen"), F.when(F.col("f.received") == 1, F.col("f.sender")).alias("source_ip"))
+    first = stored_step(first, "first-seen")
+    back = first.select("sha256", "ip", F.col("source_ip").alias("ancestor"), F.col("source_ip").isNotNull().cast("int").alias("generation"))
+    while not back.where("ancestor IS NOT NULL").isEmpty():
+        above = back.select("sha256", F.col("ip").alias("ancestor"), F.col("ancestor").alias("_next"), F.col("generation").alias("_more"))
+        back = stored_step(back.join(above, ["sha256", "ancestor"], "left").select(
+            "sha256", "ip", F.col("_next").alias("ancestor"),
+            (F.col("generation") + F.coalesce("_more", F.lit(0))).alias("generation")), "generations")
+    passed = (rows.select("sha256", "rx_hosts", F.explode("tx_hosts").alias("ip")).select("sha256", "ip", F.explode("rx_hosts").alias("to"))
+              .where("ip <> to").distinct().groupBy("sha256", "ip").agg(F.count(F.lit(1)).alias("passed_to")))
+    return first.join(back.select("sha256", "ip", "generation"), ["sha256", "ip"]).join(flagged, "sha256").join(
+        passed, ["sha256", "ip"], "left").select(
+        "sha256", "ip", "first_seen", "flagged_at", "source_ip", "generation", F.coalesce("passed_to", F.lit(0).cast("long")).alias("passed_to"))
+
+
+def indicator_feed(files_log: DataFrame, http: DataFrame, writes: DataFrame, intel: DataFrame) -> DataFrame:
+    """A block list: hashes, senders, domains and URLs that delivered malicious files.
+
+    Each indicator has its victims and its other transfers, which tell what blocking it
+    would break.  A transfer counts once per indicator, however many requests it took.
+    """
+    bad = malicious_hashes(writes, intel).select("sha256", F.lit(True).alias("bad"))
+    transfers = files_log.dropDuplicates(["fuid"]).select("fuid", "uid", "sha256", "ts", "tx_hosts", "rx_hosts").join(
+        bad, "sha256", "left").withColumn("bad", F.coalesce("bad", F.lit(False)))
+    domain = F.regexp_replace(F.lower("host"), r"\.\z", "")
+    requests = (http.join(transfers.select("uid").distinct(), "uid", "left_semi").select("uid", domain.alias("domain"), "uri")
+                .where("domain <> ''").select("uid", "domain", F.concat("domain", "uri").alias("url")).distinct())
+    kept = ["fuid", "sha256", "ts", "bad", "rx_hosts"]
+
+    def named(rows: DataFrame, kind: str, value) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), value.alias("value"), *kept)
+
+    asked = transfers.join(requests, "uid")
+    found = (named(transfers, "sha256", F.col("sha256")).union(named(transfers, "ip", F.explode(F.array_distinct("tx_hosts"))))
+             .union(named(asked.dropDuplicates(["fuid", "domain"]), "domain", F.col("domain"))).union(named(asked, "url", F.col("url")))
+             .where("value IS NOT NULL"))
+    key = ["kind", "value"]
+    totals = found.groupBy(*key).agg(
+        F.count_if("bad").alias("deliveries"), F.count_distinct(F.when(F.col("bad"), F.col("sha256"))).alias("malicious_files"),
+        F.min(F.when(F.col("bad"), F.col("ts"))).alias("first_seen"), F.max(F.when(F.col("bad"), F.col("ts"))).alias("last_seen"),
+        F.count_if(~F.col("bad")).alias("other_transfers")).where("deliveries > 0")
+    victims = found.where("bad").select(*key, F.explode("rx_hosts").alias("victim")).groupBy(*key).agg(
+        F.count_distinct("victim").alias("victims"))
+    return totals.join(victims, key, "left").select(
+        *key, "deliveries", "malicious_files", F.coalesce("victims", F.lit(0).cast("long")).alias("victims"),
+        "first_seen", "last_seen", "other_transfers")

@@ -177,6 +177,21 @@ def windowed_host_scores(spark: SparkSession, tables: str, out_dir: str | None =
     return scored.select("ip", "time_window_start", "anomaly_score", "severity", "cluster")
 
 
+def baseline_deviation_run(spark: SparkSession, tables: str, baseline: str = "baseline", out_dir: str | None = None) -> DataFrame:
+    """How far every host of the other captures departs from the hosts of the baseline capture.
+
+    Saves the baseline's means and deviations under ``<warehouse>/models/baseline`` to
+    score later captures with.
+    """
+    rows = ops.host_log_rows(src.read_log_tables(spark, tables, ops.FEATURE_LOGTYPES), keep=["dataset"])
+    feats = ops.capture_host_features(rows).checkpoint(eager=True)
+    normal = feats.where(F.col("dataset") == baseline)
+    model = an.HostModel(list(ops.FEATURE_COLUMNS), *an.fit_scaler(normal), version="baseline-1")
+    model.save(spark, f"{out_dir or warehouse_dir(spark)}/models/baseline")
+    known = normal.select("ip", F.lit(True).alias("in_baseline"))
+    return an.baseline_deviation(feats.where(F.col("dataset") != baseline), model).join(known, "ip", "left").select(
+        "dataset", "ip", "deviation", "top_feature", F.coalesce("in_baseline", F.lit(False)).alias("in_baseline"))
+
 
 def isolation_forest(spark: SparkSession, tables: str, trees: int = 100, sample_size: int = 256,
                      seed: int = 42) -> DataFrame:

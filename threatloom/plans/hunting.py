@@ -26,3 +26,22 @@ def incident_timeline(spark: SparkSession, tables: str) -> DataFrame:
         read_table(spark, tables, "network_anomalies", schemas.NETWORK_ANOMALIES),
         read_log_tables(spark, tables, ("files",))["files"],
         read_table(spark, tables, "score_writes", schemas.SCORE_WRITES))
+
+
+def scan_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Bursts of failed connections per host, with how many hosts and ports each burst tried."""
+    return hu.scan_episodes(read_log_tables(spark, tables, ("conn",))["conn"])
+
+
+def outbreak_trace(spark: SparkSession, tables: str) -> DataFrame:
+    """How each malicious file spread from host to host, and when it was recognised."""
+    return hu.outbreak_trace(
+        read_log_tables(spark, tables, ("files",))["files"], read_table(spark, tables, "score_writes", schemas.SCORE_WRITES),
+        read_table(spark, tables, "intel_feed", schemas.INTEL_FEED))
+
+
+def indicator_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Hashes, senders, domains and URLs that delivered malicious files, with victims and other use."""
+    logs = read_log_tables(spark, tables, ("files", "http"))
+    return hu.indicator_feed(logs["files"], logs["http"], read_table(spark, tables, "score_writes", schemas.SCORE_WRITES),
+                             read_table(spark, tables, "intel_feed", schemas.INTEL_FEED))

@@ -16,6 +16,7 @@ from threatloom.operators import scores as sc
 from threatloom.plans.hosts import host_features
 from threatloom.session import new_run_dir, warehouse_dir
 from threatloom.sources import schemas, sinks
+from threatloom.sources.files import read_result_table
 from threatloom.sources.logs import read_log_tables, read_table
 
 #: Default run time stamped on published rows (2026-03-09T00:00:00Z).
@@ -119,6 +120,16 @@ def host_alerts(spark: SparkSession, tables: str, run_ts: float = DEFAULT_RUN_TS
     return spark.read.parquet(version) if version else alerts
 
 
+def published_alerts(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """The alerts table as last published, read by its own path; without one, alerts are raised first."""
+    root = out_dir or new_run_dir(warehouse_dir(spark), "published_alerts")
+    if sinks.latest_version(spark, f"{root}/alerts") is None:
+        alerts = host_alerts(spark, tables, out_dir=root)
+        if sinks.latest_version(spark, f"{root}/alerts") is None:
+            return alerts
+    return read_result_table(spark, f"{root}/alerts")
+
+
 def correlated_alerts(spark: SparkSession, tables: str, side: str = "src", min_score: float = 0.5,
                       run_ts: float = DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
     """Weighted threat scores per (host, file), published when any pass the cut."""

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatloom.sources.sinks import latest_version
+
+#: Formats of tables that are folders of files and may keep versions.
+FILE_FORMATS = ("parquet", "json", "csv", "orc")
+
 
 def binary_file_scan(spark: SparkSession, folder: str, glob: str | None = None,
                      max_bytes: int | None = None) -> DataFrame:
@@ -28,7 +33,10 @@ def binary_file_scan(spark: SparkSession, folder: str, glob: str | None = None,
 
 def read_result_table(spark: SparkSession, location: str, fmt: str = "parquet", schema=None,
                       **options) -> DataFrame:
-    """A published result table in any Spark data source format.
+    """A published result table in any Spark data source format, by its own path.
+
+    Of a table or export that keeps versions below its path, the newest finished one is
+    read.  Spark's own reader does it, so filters and columns are passed down to the files.
 
     Parquet by default; a document store or another catalogue is a format
     name plus its options (for example a connector's ``collection``).
@@ -36,4 +44,5 @@ def read_result_table(spark: SparkSession, location: str, fmt: str = "parquet",
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(location) if location else reader.load()
+    return reader.load(latest_version(spark, location) or location) if location and fmt in FILE_FORMATS else (
+        reader.load(location) if location else reader.load())
