@@ -1,15 +1,15 @@
 WITH rows AS (
   SELECT id_orig_h AS ip, id_resp_h AS dst, id_resp_p AS port, orig_bytes, resp_bytes,
          CASE WHEN dataset = 'malicious' THEN 1 ELSE 0 END AS label, FALSE AS is_dns,
-         CAST(NULL AS VARCHAR) AS query, ts
+         CAST(NULL AS VARCHAR) AS query, ts, dataset
   FROM conn_log
   UNION ALL
   SELECT id_orig_h, id_resp_h, id_resp_p, NULL, NULL, CASE WHEN dataset = 'malicious' THEN 1 ELSE 0 END,
-         FALSE, NULL, ts
+         FALSE, NULL, ts, dataset
   FROM http_log
   UNION ALL
   SELECT id_orig_h, id_resp_h, id_resp_p, NULL, NULL, CASE WHEN dataset = 'malicious' THEN 1 ELSE 0 END,
-         TRUE, query, ts
+         TRUE, query, ts, dataset
   FROM dns_log
 ),
 rare AS (

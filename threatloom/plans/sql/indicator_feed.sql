@@ -1,3 +1,4 @@
+-- Indicators that delivered malicious files, with their victims and their other transfers.
 WITH latest AS (
   SELECT sha256, arg_max(malware_prob, ("timestamp", malware_prob)) AS prob FROM score_writes WHERE malware_prob IS NOT NULL GROUP BY sha256
 ), bad AS (

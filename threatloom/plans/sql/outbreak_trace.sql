@@ -1,3 +1,4 @@
+-- How each malicious file spread from host to host.
 WITH RECURSIVE latest AS (
   SELECT sha256, max(malware_prob) AS prob FROM score_writes w WHERE malware_prob IS NOT NULL AND timestamp = (
     SELECT max(timestamp) FROM score_writes x WHERE x.sha256 = w.sha256 AND x.malware_prob IS NOT NULL) GROUP BY sha256

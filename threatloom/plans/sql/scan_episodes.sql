@@ -1,3 +1,4 @@
+-- Bursts of failed connections per host, with how many hosts and ports each tried.
 WITH tried AS (
   SELECT DISTINCT uid, id_orig_h, id_resp_h, id_resp_p, ts FROM conn_log
   WHERE conn_state IN ('S0', 'REJ', 'RSTOS0', 'RSTRH', 'SH', 'SHR') AND id_orig_h IS NOT NULL
