@@ -1,6 +1,13 @@
-"""Names in known contexts, parts of pages told by their names, and long inputs that once took quadratic time."""
+"""Names in known contexts, scores whatever the partitions, parts of pages told by their names, and long inputs that once took quadratic time."""
 
-from threatloom.llm import html_text, private_data
+import random
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tests.llm.conftest import prose
+from threatloom.llm import html_text, language_model, private_data
 
 
 def test_names_and_grouped_numbers_are_found_where_numbers_are_known_to_stand(spark):
@@ -31,3 +38,22 @@ def test_parts_of_a_page_are_told_by_their_names():
     page = ('<body class="no-sidebar"><div class="advert-box">buy</div><div id="reader_comments">nice</div>'
             '<div class="right-sidebar">the text</div><p class="share-price">rises</p><ul class="main-menu"><li>home</ul></body>')
     assert html_text.page_blocks(page) == (["the text", "rises"], False)
+
+
+def test_text_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(i, prose(rng, 150)) for i in range(60)], "doc_id long, text string")
+    scores = [{r["doc_id"]: r["score"] for r in language_model.log_probabilities(
+        docs.repartition(n, "text"), F.col("doc_id") % 7 == 2).collect()} for n in (1, 5)]
+    assert len(scores[0]) == 60 and scores[1] == {i: pytest.approx(s) for i, s in scores[0].items()}
+
+
+def test_tables_are_opened_at_the_given_odds():
+    customers, keys = np.repeat([2.0, 10.0, 300.0], 20_000), np.arange(60_000, dtype=np.uint64)
+    rng, pull, discount = np.random.default_rng(1), 0.7, 0.4
+    tables = language_model.seat(customers, np.full(60_000, pull), discount, keys).reshape(3, -1)
+    for n, mine in zip((2, 10, 300), tables):
+        plain = np.ones(4_000)
+        for seated in range(1, n):
+            plain += rng.random(4_000) < pull / (pull + seated - discount * plain)
+        assert mine.mean() == pytest.approx(plain.mean(), rel=0.06) and mine.std() == pytest.approx(plain.std(), rel=0.12)
