@@ -86,6 +86,11 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _all_differ(parts: Column) -> Column:
+    """Whether no word occurs twice, as none does in a name but in text that repeats itself."""
+    return F.size(F.array_distinct(parts)) == F.size(parts)
+
+
 def _valid(kind: str, match: Column) -> Column:
     """Whether a match of the form is one of the kind."""
     value = match["value"]
@@ -111,7 +116,7 @@ def with_seeds(docs: DataFrame, text: str) -> DataFrame:
              .otherwise(none) for k in KINDS}
     # what lies too close together to be told apart, as in a table of numbers, is no identifier
     found["_other"] = F.filter(matches(t, IDENTIFIER), lambda m: (F.length(m["value"]) <= LONGEST) & (
-        m["value"].rlike("^[^0-9]+$") | (F.length(_digits(m["value"])) >= 6)))
+        F.when(m["value"].rlike("[0-9]"), F.length(_digits(m["value"])) >= 6).otherwise(_all_differ(F.split(m["value"], " ")))))
     return docs.withColumns(found)
 
 
