@@ -256,3 +256,12 @@ def test_published_alerts_are_those_last_published(spark, scratch):
     first = results.published_alerts(spark, tables, scratch)
     sinks.write_snapshot(first.limit(1), f"{scratch}/alerts")
     assert results.published_alerts(spark, tables, scratch).count() == 1
+
+
+def test_text_of_records_is_kept_for_malformed_ones_only(spark, scratch):
+    with open(f"{scratch}/conn.csv", "w") as f:
+        f.write("ts,uid,id.orig_h\n1.0,C1,10.0.0.1\nnoon,C2,10.0.0.2\n")
+    with open(f"{scratch}/dns.json", "w") as f:
+        f.write('{"ts": 2.0, "uid": "C3"}\n')
+    got = {r["uid"]: r["record"] for r in uploads.read_upload(spark, scratch).collect()}
+    assert got == {"C1": None, "C2": "noon,C2,10.0.0.2", "C3": None}
