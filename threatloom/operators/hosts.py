@@ -75,11 +75,11 @@ def rare_ports(rows: DataFrame, threshold: int = RARE_PORT_THRESHOLD) -> DataFra
 def with_rare_flag(rows: DataFrame, rare: DataFrame) -> DataFrame:
     """Add boolean ``rare_port`` to each row by joining the rare-port list.
 
-    The list holds at most one row per distinct port; Spark broadcasts it
-    when its size allows and shuffle-joins it otherwise.
+    Ports are 16-bit numbers, so the list has at most 65,536 rows and is sent to all
+    tasks.  A join by port would gather all rows of a busy port, such as 443, in one task.
     """
     flags = rare.select(F.col("id_resp_p").alias("port"), F.lit(True).alias("rare_port"))
-    return (rows.join(flags, on="port", how="left")
+    return (rows.join(F.broadcast(flags), on="port", how="left")
             .withColumn("rare_port", F.coalesce(F.col("rare_port"), F.lit(False))))
 
 
