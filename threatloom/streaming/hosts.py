@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threatloom.operators import anomaly as an
-from threatloom.operators.hosts import WINDOW_WIDTH, host_log_rows
+from threatloom.operators.hosts import WINDOW_WIDTH, host_log_rows, with_rare_flag
 from threatloom.sources.logs import event_time
 
 #: Rows this late (by event time) still count; state is kept this far behind.
@@ -29,9 +29,7 @@ def window_features(streams: Mapping[str, DataFrame], rare: DataFrame, lateness:
     # one watermark per log: the slowest of them decides when a window closes
     rows = host_log_rows({lt: df.withColumn("event_time", event_time(F.col("ts"))).withWatermark("event_time", lateness)
                           for lt, df in streams.items()})
-    flags = rare.select(F.col("id_resp_p").alias("port"), F.lit(True).alias("rare_port"))
-    flagged = (rows.where(F.col("ip").isNotNull()).join(flags, "port", "left")
-               .withColumn("rare_port", F.coalesce(F.col("rare_port"), F.lit(False))))
+    flagged = with_rare_flag(rows.where(F.col("ip").isNotNull()), rare)
     sums = ("rows", "orig_bytes", "resp_bytes", "entropy", "names", "rare_rows", "label_rows")
     by_peer = flagged.groupBy("ip", "dst", F.window("event_time", width).alias("w")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("orig_bytes").alias("orig_bytes"), F.sum("resp_bytes").alias("resp_bytes"),
