@@ -2,10 +2,12 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from threatloom.functions import columns as fc
+from threatloom.functions.bytes import byte_histogram
 from threatloom.operators import alerts as al
 from threatloom.operators import anomaly as an
 from threatloom.operators import classifier as cl
@@ -74,6 +76,12 @@ def test_char_entropy(spark, text, want):
     assert got == pytest.approx(want, abs=1e-6)
 
 
+def test_byte_histograms_of_a_batch_share_one_block():
+    shares = byte_histogram.func(pa.array([b"aab", None, b""], pa.binary()))
+    assert shares.nbytes < 3 * 256 * 8 + 100
+    assert shares[0].as_py()[97:99] == [2 / 3, 1 / 3] and shares[1].as_py() is None and shares[2].as_py() == [0.0] * 256
+
+
 def test_byte_histogram_and_entropy(spark):
     rows = [("all", bytes(range(256))), ("one", b"\x07" * 50), ("empty", b"")]
     df = spark.createDataFrame(rows, "path string, content binary")

@@ -1,7 +1,7 @@
 """Byte-level file features.
 
 Counting the 256 byte values of a file has no built-in Spark expression, so
-the histogram is an Arrow-batched pandas UDF using ``numpy.bincount``; it
+the histogram is an Arrow UDF using ``numpy.bincount``; it
 runs inside the scan's tasks with no shuffle.  Everything derived from the
 histogram (entropy, the feature vector) is a native expression again.
 """
@@ -9,7 +9,7 @@ histogram (entropy, the feature vector) is a native expression again.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,20 +18,19 @@ from pyspark.sql import types as T
 BYTE_VALUES = 256
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def byte_histogram(content: pd.Series) -> pd.Series:
-    """Share of each byte value 0..255 in the content; all zeros when empty."""
-    out = []
-    for b in content:
-        if b is None:
-            out.append(None)
-            continue
-        arr = np.frombuffer(b, dtype=np.uint8)
-        if arr.size == 0:
-            out.append(np.zeros(BYTE_VALUES))
-        else:
-            out.append(np.bincount(arr, minlength=BYTE_VALUES) / float(arr.size))
-    return pd.Series(out)
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def byte_histogram(content: pa.Array) -> pa.Array:
+    """Share of each byte value 0..255 in the content; all zeros when empty.
+
+    Contents are read in place and all shares of a batch share one block of memory.
+    """
+    shares = np.zeros((len(content), BYTE_VALUES))
+    for row, data in zip(shares, content, strict=True):
+        if data.is_valid and len(data.as_buffer()):
+            found = np.frombuffer(data.as_buffer(), dtype=np.uint8)
+            np.divide(np.bincount(found, minlength=BYTE_VALUES), found.size, out=row)
+    starts = pa.array(np.arange(len(content) + 1, dtype=np.int32) * BYTE_VALUES)
+    return pa.ListArray.from_arrays(starts, pa.array(shares.ravel()), mask=content.is_null())
 
 
 def histogram_entropy(hist: Column) -> Column:
