@@ -3,6 +3,7 @@
 import math
 import random
 
+from threatloom.operators import graph
 from threatloom.operators.graph import LEAST_SCORE, connected_groups, traffic_hubs
 
 
@@ -53,3 +54,18 @@ def test_long_chains_are_one_group(spark):
 
 def test_no_traffic_has_no_hubs(spark):
     assert traffic_hubs(spark.createDataFrame([], "src_ip string, dst_ip string"), 2).collect() == []
+
+
+def test_no_round_sends_links_or_scores_through_the_driver(spark, monkeypatch):
+    plans, write = [], graph.stored_step
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(graph, "stored_step", noted)
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("d", "c")], "src_ip string, dst_ip string")
+    graph.hub_scores(edges, 2)
+    graph.connected_groups(edges)
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)

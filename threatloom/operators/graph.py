@@ -63,16 +63,16 @@ def hub_scores(edges: DataFrame, rounds: int = HUB_ROUNDS) -> DataFrame:
     Each round sums authorities over the links of their sources, then hubs over
     those of their destinations; the squares of each score sum to 1.
 
-    Half a round is one join and one partial aggregate, so a host with very many
-    links is summed up in many tasks.  Each round's result is written out, which keeps
-    the plan short and lets a lost executor repeat one round only.
+    Half a round is one join and one partial aggregate.  The join is a shuffle: scores
+    sent to all tasks would pass through the driver forty times.  Each round's result is
+    written out, which keeps the plan short and lets a lost executor repeat one round only.
     """
     links = stored_step(edges.select("src_ip", "dst_ip").distinct(), "links")
     # no round lets the scores grow by more than this, so they stay in range until they are scaled at the end
     growth = math.sqrt(links.count() or 1)
 
     def spread(scores: DataFrame, source: str, target: str) -> DataFrame:
-        return (links.join(scores.withColumnRenamed("ip", source), source).groupBy(F.col(target).alias("ip"))
+        return (links.join(scores.withColumnRenamed("ip", source).hint("shuffle_hash"), source).groupBy(F.col(target).alias("ip"))
                 .agg((F.sum("score") / growth).alias("score")))
 
     authority = links.select(F.col("dst_ip").alias("ip")).distinct().withColumn("score", F.lit(1.0))
@@ -97,16 +97,17 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """(ip, group_ip): the least node that each one can reach over links in either direction.
 
     In each round a node takes the least group among its own and its neighbours', then
-    that group's own group, so that long chains shrink by half or more.
+    that group's own group, so that long chains shrink by half or more.  Links and groups
+    are joined by a shuffle, so neither passes through the driver.
     """
     ways = edges.select("src_ip", "dst_ip").union(edges.select("dst_ip", "src_ip")).distinct().toDF("ip", "peer")
     ways = stored_step(ways, "links")
     groups = stored_step(ways.groupBy("ip").agg(F.least("ip", F.min("peer")).alias("group_ip")), "groups")
     while True:
-        near = ways.join(groups.withColumnRenamed("ip", "peer"), "peer").groupBy("ip").agg(F.min("group_ip").alias("near"))
-        closer = groups.join(near, "ip").select("ip", F.col("group_ip").alias("old"), F.least("group_ip", "near").alias("group_ip"))
+        near = ways.join(groups.withColumnRenamed("ip", "peer").hint("shuffle_hash"), "peer").groupBy("ip").agg(F.min("group_ip").alias("near"))
+        closer = groups.join(near.hint("shuffle_hash"), "ip").select("ip", F.col("group_ip").alias("old"), F.least("group_ip", "near").alias("group_ip"))
         jump = groups.select(F.col("ip").alias("group_ip"), F.col("group_ip").alias("next"))
-        step = stored_step(closer.join(jump, "group_ip").select("ip", "old", F.least("group_ip", "next").alias("group_ip")), "groups")
+        step = stored_step(closer.join(jump.hint("shuffle_hash"), "group_ip").select("ip", "old", F.least("group_ip", "next").alias("group_ip")), "groups")
         groups = step.select("ip", "group_ip")
         if step.where(F.col("old") != F.col("group_ip")).isEmpty():
             return groups
