@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 from threatloom.operators import anomaly as an
 from threatloom.operators import classifier as cl
 from threatloom.operators import iforest
+from threatloom.operators.files import VECTOR_WIDTH
 from threatloom.operators.hosts import FEATURE_COLUMNS
 from threatloom.operators.trees import Ensemble, Tree, expected_value, margin, shap_values
 from threatloom.plans import hosts, models
@@ -265,3 +266,16 @@ def _check_live_run(spark, tables, scratch, batch_rows):
         assert scored.count() == scored.select("sha256").distinct().count()
     finally:
         state.MERGE_AFTER = merge_after
+
+
+def test_training_rows_are_split_without_sending_the_matrix_to_all_tasks(spark):
+    rows = spark.createDataFrame([("a", 0, [1.0, 2.0]), ("b", 1, [3.0, 4.0])], "sample_id string, label int, features array<float>")
+    split = spark.createDataFrame([("a", "train"), ("b", "test")], "sample_id string, side string")
+    sided = models.with_side(rows, split)
+    assert {tuple(r) for r in sided.select("sample_id", "label", "side").collect()} == {("a", 0, "train"), ("b", 1, "test")}
+    assert "Broadcast" not in sided._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_partition_of_training_rows_fits_a_task():
+    # a double for the fit and the float it comes from, for every feature of a row
+    assert cl.ROWS_PER_PARTITION * VECTOR_WIDTH * (8 + 4) <= 100_000_000

@@ -40,7 +40,7 @@ MAX_DEPTH = 5
 TEST_FRACTION = 0.2
 
 #: Training rows per partition when fitting (a row is about 19 KB of features).
-ROWS_PER_PARTITION = 10_000
+ROWS_PER_PARTITION = 2_500
 
 #: Number of contributions kept per explanation.
 TOP_K = 5

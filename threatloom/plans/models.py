@@ -72,18 +72,27 @@ def _model_root(spark: SparkSession, tables: str, out_dir: str | None) -> str:
     return f"{root}/models/file_classifier/{fp}"
 
 
+def with_side(rows: DataFrame, split: DataFrame) -> DataFrame:
+    """Add each sample's ``side`` of the split to its features.
+
+    The two are joined by a shuffle: arrays are taken for small when a join is
+    planned, and the whole matrix would be sent to all tasks through the driver.
+    """
+    return rows.join(split.select("sample_id", "side").hint("shuffle_hash"), "sample_id")
+
+
 def _split_rows(samples: DataFrame):
     """Labelled rows with their side, materialised once; then train, test,
     and the fit and validation parts of the train side."""
     matrix, names = cl.training_matrix(samples)
     split = cl.stratified_split(samples)
-    rows = matrix.join(split.select("sample_id", "side"), "sample_id").checkpoint(eager=True)
+    rows = with_side(matrix, split).checkpoint(eager=True)
     train = rows.where(F.col("side") == "train").drop("side")
     test = rows.where(F.col("side") == "test").drop("side")
     inner = cl.stratified_split(train.select("sample_id", "label"), seed=cl.SEED + 1)
-    tv = train.join(inner.select("sample_id", F.col("side").alias("inner")), "sample_id")
-    fit = tv.where(F.col("inner") == "train").drop("inner")
-    valid = tv.where(F.col("inner") == "test").drop("inner")
+    tv = with_side(train, inner)
+    fit = tv.where(F.col("side") == "train").drop("side")
+    valid = tv.where(F.col("side") == "test").drop("side")
     return names, train, test, fit, valid
 
 
