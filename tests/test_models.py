@@ -140,6 +140,25 @@ def test_best_tree_count_patience():
     assert cl.best_tree_count([0.5, 0.6, 0.7], patience=5) == (3, False)
 
 
+def test_training_fits_once_and_keeps_the_first_trees(spark, scratch, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(240, 3))
+    rows = [(f"s{i}", int(v[0] + 0.3 * v[1] > 0), v.tolist()) for i, v in enumerate(x)]
+    data = spark.createDataFrame(rows, "sample_id string, label int, features array<float>").checkpoint()
+    fits, fit = [], cl._fit
+    monkeypatch.setattr(cl, "_fit", lambda train, trees, *rest: fits.append((train, trees, rest)) or fit(train, trees, *rest))
+    monkeypatch.setattr(cl, "validation_prefix_auc", lambda ensemble, valid: [0.6, 0.7, 0.9, 0.8, 0.8, 0.8])
+    clf = cl.train_classifier(data, data, scratch, ["a", "b", "c"], max_trees=6, depth=3)
+    assert clf.trees == 3 and [trees for _, trees, _ in fits] == [6]
+
+    def scores(classifier):
+        return [r["raw_prob"] for r in cl.predict_raw(classifier, data).orderBy("sample_id").collect()]
+
+    train, _, rest = fits[0]
+    again = cl.FileClassifier("", clf.feature_names, "", 3, fit(train, 3, *rest))
+    assert scores(clf) == scores(cl.FileClassifier.load(spark, clf.path)) == pytest.approx(scores(again), abs=1e-12)
+
+
 def test_isolation_forest_ranks_a_planted_outlier_first(spark):
     rows = [(f"h{i}", float(i % 7), float(i % 5)) for i in range(300)] + [("odd", 500.0, 900.0), ("twin", 1.0, 1.0)]
     df = spark.createDataFrame(rows, "ip string, a double, b double")

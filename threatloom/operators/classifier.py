@@ -3,9 +3,8 @@
 Training uses MLlib's gradient-boosted trees.  Early stopping on validation
 AUC (keep the tree count with the best AUC, stop after ``patience`` trees
 without gain) is done by fitting a batch of trees once, scoring every prefix
-of the ensemble on the validation rows in one Spark job, and refitting with
-the best count -- boosting without subsampling is deterministic, so the
-refit reproduces the first trees exactly.
+of the ensemble on the validation rows in one Spark job, and keeping the
+best number of first trees -- a boosted tree depends on earlier ones only.
 """
 
 from __future__ import annotations
@@ -158,6 +157,18 @@ def _fit(train: DataFrame, trees: int, seed: int, depth: int, rate: float) -> GB
     return gbt.fit(train)
 
 
+def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The fitted model with its first ``count`` trees only, as if no more had been fitted."""
+    context = SparkSession.active().sparkContext
+    ml, fitted = context._jvm.org.apache.spark.ml, model._java_obj
+    trees = context._gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+    weights = context._gateway.new_array(context._jvm.double, count)
+    for i, (tree, weight) in enumerate(zip(list(fitted.trees())[:count], model.treeWeights)):
+        trees[i], weights[i] = tree, weight
+    cut = GBTClassificationModel(ml.classification.GBTClassificationModel(fitted.uid(), trees, weights))
+    return model._copyValues(cut, {model.maxIter: count})
+
+
 def validation_prefix_auc(ens: Ensemble, valid: DataFrame) -> list[float]:
     """Validation AUC after each number of trees (1..T), in one Spark job."""
     t = len(ens.trees)
@@ -212,7 +223,7 @@ def train_classifier(train: DataFrame, valid: DataFrame, path: str, feature_name
             break
         # doubling keeps all fits together within about twice the last one
         batch = min(max_trees, 2 * batch)
-    final = model if best_k == batch else _fit(fit_rows, best_k, seed, depth, rate)
+    final = model if best_k == batch else first_trees(model, best_k)
     final.save(f"{path}/gbt")
     clf = FileClassifier(path, list(feature_names), f"gbt-{best_k}-{uuid.uuid4().hex[:8]}", best_k, final)
     clf.save_metadata(spark)
