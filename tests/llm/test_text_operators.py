@@ -195,6 +195,31 @@ def test_personal_data_seeds_match_plain_patterns(spark):
             assert [(m["start"], m["end"]) for m in r[f"_{kind}"]] == want
 
 
+def test_personal_data_is_searched_for_only_where_it_can_be(spark, monkeypatch):
+    # names and numbers made up for the test
+    rng = random.Random(21)
+    parts = ["Ann", "Bo-Lee", "ÉVA", "x", "@", ".", "+", "-", " ", " ", "(", "/", "'", "12", "3456789", "10.0.0.7", "4111 1111 1111 1111",
+             "a@b.example", "+1 499 555 6503", "é", "\n"]
+    rows = [(i, "".join(rng.choices(parts, k=rng.randint(1, 9)))) for i in range(3000)]
+    rows += [(-1, None), (-2, ""), (-3, "In 2024 one of 3.5 met Ann, twice."), (-3, "In 2024 one of 3.5 met Ann, twice.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").cache()
+    kinds = (*private_data.KINDS, "other")
+    searched = docs.filter("doc_id = -3").select(*[private_data.may_hold(F.col("text"), k) for k in kinds]).collect()
+    assert not any(any(r) for r in searched)
+
+    quick = private_data.with_seeds(docs, "text")
+    monkeypatch.setattr(private_data, "may_hold", lambda text, kind: F.lit(True))
+    whole = private_data.with_seeds(docs, "text")
+    assert quick.exceptAll(whole).count() == 0 and quick.count() == whole.count()
+    assert all(quick.filter(F.size(f"_{k}") > 0).count() > 9 for k in kinds)
+
+    word = r"(?<![A-Za-z0-9@._+-])(?=(?:[A-Za-z@._+-]*+[0-9]){6})[A-Za-z0-9@._+-]*[A-Za-z0-9]"
+    groups = r"(?<![\p{L}0-9@._+-])[0-9]++(?:[\x20()/-]{1,2}[0-9]++)++"
+    name = r"(?<![\p{L}\p{N}'-])\p{Lu}[\p{L}'-]*+(?:\x20\p{Lu}[\p{L}'-]*+){1,3}"
+    found, plain = (F.regexp_extract_all("text", F.lit(form), 0) for form in (private_data.IDENTIFIER, f"{word}|{groups}|{name}"))
+    assert docs.filter(~found.eqNullSafe(plain)).count() == 0
+
+
 def test_personal_data_in_known_context_is_discovered(spark):
     # keys made up for the test; the last has no known form, but stands where the others do
     known = [(i, f'the word token = "{hashlib.sha1(str(i).encode()).hexdigest()}" follows') for i in range(9)]

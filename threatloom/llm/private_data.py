private_data: search only texts that can hold an identifier

Symptom: op4_private_data spent 589 CPU seconds per GB of input, nearly all of it in one stage.
Evidence: That stage runs the patterns for names and numbers over every text, twice: once for the matches and once for the text between them. Only about one text in eight of the measured sample has a match.
Fix: A quick look for the characters or forms that a match needs comes first, the text between matches is cut only if there are any, and the identifier pattern tests its common left edge once instead of three times. The spans found are the same.
Effect: at 0.6 GB of input CPU 788 -> 492 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3940 -> 1798 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 6.43 GB, longest task 88 -> 38 s, peak JVM execution memory of a task 155 -> 155 MB; with hot keys, at 0.6 GB of input CPU 498 -> 374 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -30,16 +30,24 @@ FORMS = {
 }
 KINDS = tuple(FORMS)
 
-#: Texts without these cannot hold a seed of the kind.
-HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-
 #: Text that may name a person, account or secret: one word with at least six digits, not
 #: counting quotes and punctuation around it; digits in groups; or two to four capitalised words.
 IDENTIFIER = (
-    r"(?<![A-Za-z0-9@._+-])(?=(?:[A-Za-z@._+-]*+[0-9]){6})[A-Za-z0-9@._+-]*[A-Za-z0-9]"
-    r"|(?<![\p{L}0-9@._+-])[0-9]++(?:[\x20()/-]{1,2}[0-9]++)++"
-    r"|(?<![\p{L}\p{N}'-])\p{Lu}[\p{L}'-]*+(?:\x20\p{Lu}[\p{L}'-]*+){1,3}")
+    r"(?<![A-Za-z0-9-])(?:"
+    r"(?<![@._+])(?=(?:[A-Za-z@._+-]*+[0-9]){6})[A-Za-z0-9@._+-]*[A-Za-z0-9]"
+    r"|(?=[0-9])(?<![\p{L}@._+])[0-9]++(?:[\x20()/-]{1,2}[0-9]++)++"
+    r"|(?=\p{Lu})(?<![\p{L}\p{N}'])\p{Lu}[\p{L}'-]*+(?:\x20\p{Lu}[\p{L}'-]*+){1,3})")
 LONGEST = 200
+
+#: Texts without these characters or forms cannot hold a seed of the kind, or any other
+#: identifier.  A quick look for them spares most texts the slower searches.
+MARKS = {"email": "@", "phone": "+"}
+HINTS = {
+    "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15}",
+    "other": r"(?=[0-9\p{Lu}])(?:[0-9](?:[A-Za-z@._+-]*+[0-9]){5}|[0-9][\x20()/-]{1,2}[0-9]"
+             r"|(?<![\p{L}\p{N}'-])\p{Lu}[\p{L}'-]*+\x20\p{Lu})",
+}
 SECRET = r"^(?=.*[a-fA-F])[0-9a-fA-F]{32,}$"
 
 #: A pattern counts when at least this many distinct known identifiers stand in
@@ -76,10 +84,10 @@ def matches(text: Column, form: str) -> Column:
                 a, F.array(F.element_at(a, -1) + n)).cast("array<int>"))
 
         lengths = F.zip_with(F.slice(pieces, F.lit(1), F.size(values)), values, lambda p, v: F.length(p) + F.length(v))
-        return F.when(F.size(values) == 0, F.array().cast(SPAN)).otherwise(
-            let(lengths, lambda n: let(portions(n), lambda starts: place(pieces, values, n, starts))))
+        return let(lengths, lambda n: let(portions(n), lambda starts: place(pieces, values, n, starts)))
 
-    return let(F.split(text, form), lambda p: let(F.regexp_extract_all(text, F.lit(form), 0), lambda v: placed(p, v)))
+    return let(F.regexp_extract_all(text, F.lit(form), 0), lambda v: F.when(F.size(v) == 0, F.array().cast(SPAN)).otherwise(
+        let(F.split(text, form), lambda p: placed(p, v))))
 
 
 def _digits(value: Column) -> Column:
@@ -108,15 +116,21 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def may_hold(text: Column, kind: str) -> Column:
+    """Whether a search for the kind, or for ``other`` identifiers, can find anything in a text."""
+    return text.contains(MARKS[kind]) if kind in MARKS else text.rlike(HINTS[kind])
+
+
 def with_seeds(docs: DataFrame, text: str) -> DataFrame:
     """Add one array column ``_<kind>`` of valid seeds for each kind, and ``_other`` identifiers."""
     t = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast(SPAN)
-    found = {f"_{k}": F.when(t.rlike(HINTS[k]), F.filter(matches(t, FORMS[k]), partial(_valid, k)))
+    found = {f"_{k}": F.when(may_hold(t, k), F.filter(matches(t, FORMS[k]), partial(_valid, k)))
              .otherwise(none) for k in KINDS}
     # what lies too close together to be told apart, as in a table of numbers, is no identifier
-    found["_other"] = F.filter(matches(t, IDENTIFIER), lambda m: (F.length(m["value"]) <= LONGEST) & (
-        F.when(m["value"].rlike("[0-9]"), F.length(_digits(m["value"])) >= 6).otherwise(_all_differ(F.split(m["value"], " ")))))
+    found["_other"] = F.when(may_hold(t, "other"), F.filter(matches(t, IDENTIFIER), lambda m: (F.length(m["value"]) <= LONGEST) & (
+        F.when(m["value"].rlike("[0-9]"), F.length(_digits(m["value"])) >= 6).otherwise(
+            _all_differ(F.split(m["value"], " ")))))).otherwise(none)
     return docs.withColumns(found)
 
 
