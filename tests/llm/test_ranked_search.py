@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
 from threatloom.llm import ranked_search
@@ -63,3 +64,18 @@ def test_search_of_nothing(spark, no_documents):
     items = spark.createDataFrame([(1, "a word")], "item_id long, text string")
     assert ranked_search.search(grids, n, items).collect() == []
     assert ranked_search.search(grids, n, items.limit(0)).collect() == []
+
+
+def test_search_with_broken_characters_missing_ids_and_unknown_terms(spark, monkeypatch):
+    # texts made up for the test; bytes that are no UTF-8 all count as the same character
+    monkeypatch.setattr(ranked_search, "RANGE_DOCS", 2)
+    texts = [(1, b"\xff pear"), (1, b"\xff pear"), (None, b"\xfe\x00\xff fig"), (3, b""), (4, None), (5, b"plum"), (6, b"plum plum"), (7, b"date")]
+    docs = spark.createDataFrame(texts, "doc_id long, text binary")
+    items = spark.createDataFrame([(1, b"\xfe"), (2, b"PLUM nowhere"), (3, b"nowhere")], "item_id long, text binary")
+    as_text = F.col("text").cast("string")
+    grids, n = ranked_search.term_grids(docs.withColumn("text", as_text))
+    rows = ranked_search.search(grids, n, items.withColumn("text", as_text)).collect()
+    assert n == 6
+    assert sorted((r["item_id"], r["rank"], r["doc_id"]) for r in rows if r["item_id"] == 2) == [(2, 1, 6), (2, 2, 5)]
+    assert sorted((r["rank"], r["doc_id"]) for r in rows if r["item_id"] == 1) == [(1, None), (2, 1), (3, 1)]
+    assert len(rows) == 5

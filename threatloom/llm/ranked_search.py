@@ -20,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,22 +67,21 @@ def build_grid(ids: list, counts: list[Counter], all_docs: int, all_terms: int)
     """The quadtree of one range of documents, given the terms of each and the size of the whole collection."""
     lengths = np.array([c.total() for c in counts], np.int64)
     order = np.argsort(lengths, kind="stable")  # like lengths side by side keep the maxima close
-    numbers: dict[bytes, int] = {}
-    row = np.array([numbers.setdefault(t, len(numbers)) for i in order for t in counts[i]], np.int64)
+    terms = pa.array([t for i in order for t in counts[i]], pa.large_binary()).dictionary_encode()
+    row, names = terms.indices.to_numpy(), terms.dictionary.to_numpy(zero_copy_only=False)
     times = np.array([n for i in order for n in counts[i].values()], np.int64)
     column = np.repeat(np.arange(len(order)), [len(counts[i]) for i in order])
-    found = np.bincount(row, minlength=len(numbers))
+    found = np.bincount(row, minlength=len(names))
     by_use = np.argsort(-found, kind="stable")
     place = np.empty_like(by_use)
     place[by_use] = np.arange(len(by_use))
-    names = list(numbers)
 
     length = 100 - 25 + 25 * lengths[order][column] * all_docs // all_terms
     impact = 1_000_000_000 * times // (1000 * times + 12 * length)
     where = _spread(place[row]) << np.uint64(1) | _spread(column)
     by_place = np.argsort(where)
     where, impacts = where[by_place], impact[by_place]
-    depth = max(len(numbers) - 1, len(ids) - 1, 1).bit_length()
+    depth = max(len(names) - 1, len(ids) - 1, 1).bit_length()
     cells, filled, maxima, top = [len(where)], [], [], -(-impacts // STEP)
     for _ in range(depth):
         quadrant, where = np.uint8(1) << (where & np.uint64(3)).astype(np.uint8), where >> np.uint64(2)
@@ -93,7 +93,7 @@ def build_grid(ids: list, counts: list[Counter], all_docs: int, all_terms: int)
         cells.append(len(where))
     bits = np.concatenate(filled[::-1])
     bits = np.r_[bits, np.zeros(len(bits) % 2, np.uint8)]
-    return {"docs": [ids[i] for i in order], "terms": [names[i].decode("utf-8", "replace") for i in by_use],
+    return {"docs": [ids[i] for i in order], "terms": [t.decode("utf-8", "replace") for t in names[by_use]],
             "term_docs": found[by_use], "cells": cells[::-1], "filled": (bits[::2] | bits[1::2] << 4).tobytes(),
             "maxima": np.concatenate(maxima[::-1]).tobytes(), "impacts": impacts.astype(np.int32).tobytes()}
 
@@ -178,7 +178,9 @@ class Frontier:
 
     def only(self, kept: np.ndarray) -> Frontier:
         """The ranges marked in ``kept``, with their paths."""
-        paths = kept[self.owner]
+        if kept.all():
+            return self
+        paths = np.flatnonzero(kept[self.owner])
         return Frontier(self.level, self.item[kept], self.column[kept], self.bound[kept],
                         (np.cumsum(kept) - 1)[self.owner[paths]], self.cell[paths], self.row[paths], self.weight[paths])
 
@@ -226,14 +228,15 @@ def search_grid(grid: dict, items: np.ndarray, rows: np.ndarray, weights: np.nda
             wave *= 8
             continue
         f = opened(f)
-        f = f.only(f.bound >= found.least[f.item])
-        order = np.lexsort((-f.bound, f.item))
-        now = np.zeros(len(order), bool)
+        able = f.bound >= found.least[f.item]
+        order = np.flatnonzero(able)
+        order = order[np.lexsort((-f.bound[order], f.item[order]))]
+        now = np.zeros(len(able), bool)
         now[order[_ranks(f.item[order]) < wave]] = True
         if len(f.owner) > MOST_PATHS:  # the first half of the ranges, the others later
             now[np.flatnonzero(now)[-(-now.sum() // 2):]] = False
-        if not now.all():
-            waiting.append(f.only(~now))
+        if len(order) > now.sum():
+            waiting.append(f.only(able & ~now))
         waiting.append(f.only(now))
 
 
@@ -259,11 +262,14 @@ def _candidates(grids: DataFrame, weights: list, best: int) -> DataFrame:
     names = list(numbers)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Found(len(names), best)
+        found, terms, uses = Found(len(names), best), pa.array(wanted, pa.string()), list(wanted.values())
         for batch in batches:
             for k in range(batch.num_rows):
-                grid = {c: batch.column(c)[k].as_py() for c in batch.schema.names}
-                paths = [(i, row, w) for row, t in enumerate(grid["terms"]) for i, w in wanted.get(t, ())]
+                # a range has many more terms than are searched for: Arrow finds those without making objects of all
+                places = pc.index_in(batch.column("terms")[k].values, terms)
+                rows = np.flatnonzero(places.is_valid())
+                paths = [(i, row, w) for row, n in zip(rows, places.drop_null().to_pylist(), strict=True) for i, w in uses[n]]
+                grid = {c: batch.column(c)[k].as_py() for c in batch.schema.names if c != "terms"}
                 if paths:
                     search_grid(grid, *np.array(paths, np.int64).T, found)
         yield pa.RecordBatch.from_pydict({
